@@ -1,0 +1,166 @@
+"""Gradient-boosted regression trees for one small series, in NumPy.
+
+Used inside a grouped pandas function, one fit per series, when no boosting
+library is installed. Squared loss, exact greedy splits grown level by level,
+L2-regularised leaf weights (lambda = 1), shrinkage ``learning_rate``; the
+start value is the mean target. There is no sampling, so fits are
+deterministic and ``seed`` is accepted only for interface parity.
+
+Each level evaluates every feature and every node at once on a
+(features x rows) array, so a tree costs a few dozen array operations.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class BoostedTrees:
+    """A fitted ensemble of depth-limited regression trees stored as heap arrays."""
+
+    def __init__(self, n_estimators: int = 100, learning_rate: float = 0.1, max_depth: int = 5,
+                 reg_lambda: float = 1.0, min_child_weight: float = 1.0, seed: int = 42):
+        self.n_estimators = n_estimators
+        self.learning_rate = learning_rate
+        self.max_depth = max_depth
+        self.reg_lambda = reg_lambda
+        self.min_child_weight = min_child_weight
+        self.seed = seed
+        self.base_score = 0.0
+        slots = 2 ** (max_depth + 1) - 1
+        self.feature = np.zeros((0, slots), dtype=np.int64)
+        self.threshold = np.zeros((0, slots))
+        self.is_leaf = np.zeros((0, slots), dtype=bool)
+        self.value = np.zeros((0, slots))
+
+    # ------------------------------------------------------------------ fitting
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> "BoostedTrees":
+        X = np.asarray(X, dtype=np.float64)
+        y = np.asarray(y, dtype=np.float64)
+        n = len(y)
+        self.base_score = float(y.mean()) if n else 0.0
+        pred = np.full(n, self.base_score)
+        XT = np.ascontiguousarray(X.T)
+        orders = np.argsort(XT, axis=1, kind="stable")
+        trees = []
+        for _ in range(self.n_estimators):
+            tree, leaf_of = self._grow(XT, pred - y, orders)
+            trees.append(tree)
+            pred = pred + tree[3][leaf_of]
+        if trees:
+            self.feature, self.threshold, self.is_leaf, self.value = (np.stack(a) for a in zip(*trees))
+        return self
+
+    def _grow(self, XT, grad, orders):
+        d, n = XT.shape
+        slots = 2 ** (self.max_depth + 1) - 1
+        feature = np.zeros(slots, dtype=np.int64)
+        threshold = np.zeros(slots)
+        is_leaf = np.zeros(slots, dtype=bool)
+        value = np.zeros(slots)
+        node_of = np.zeros(n, dtype=np.int64)
+        active = np.ones(n, dtype=bool)
+        lam, mcw = self.reg_lambda, self.min_child_weight
+        rows = np.arange(d)[:, None]
+        for depth in range(self.max_depth + 1):
+            m = int(active.sum())
+            if m == 0:
+                break
+            g_node = np.bincount(node_of[active], weights=grad[active], minlength=slots)
+            h_node = np.bincount(node_of[active], minlength=slots).astype(np.float64)
+            live = np.flatnonzero(h_node > 0)
+            if depth == self.max_depth:
+                self._close(live, g_node, h_node, is_leaf, value)
+                break
+            sel = orders[active[orders]].reshape(d, m)
+            nd_all = node_of[sel]
+            p = np.argsort(nd_all, axis=1, kind="stable")
+            idx = np.take_along_axis(sel, p, axis=1)
+            nd = nd_all[0, p[0]]
+            xs = XT[rows, idx]
+            cg = np.cumsum(grad[idx], axis=1)
+            ch = np.arange(1, m + 1, dtype=np.float64)
+            starts = np.r_[0, np.flatnonzero(nd[1:] != nd[:-1]) + 1]
+            seg = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, m]))
+            base_g = np.concatenate([np.zeros((d, 1)), cg], axis=1)[:, starts][:, seg]
+            base_h = np.r_[0.0, ch][starts][seg]
+            gl = cg - base_g
+            hl = ch - base_h
+            gn = g_node[nd]
+            hn = h_node[nd]
+            gr = gn - gl
+            hr = hn - hl
+            same_next = np.r_[nd[1:] == nd[:-1], False]
+            differs = np.concatenate([xs[:, 1:] != xs[:, :-1], np.zeros((d, 1), dtype=bool)], axis=1)
+            ok = same_next & differs & (hl >= mcw) & (hr >= mcw)
+            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - gn * gn / (hn + lam)
+            gain = np.where(ok, gain, -np.inf)
+            seg_max = np.maximum.reduceat(gain, starts, axis=1)
+            pos = np.arange(m, dtype=np.float64)
+            at_max = np.isfinite(gain) & (gain == seg_max[:, seg])
+            first = -np.maximum.reduceat(np.where(at_max, -pos, -np.inf), starts, axis=1)
+            best_feat = np.argmax(seg_max, axis=0)
+            best_gain = seg_max[best_feat, np.arange(len(starts))]
+            seg_nodes = nd[starts]
+            splits = best_gain > 1e-12
+            self._close(seg_nodes[~splits], g_node, h_node, is_leaf, value)
+            if not splits.any():
+                break
+            s_nodes = seg_nodes[splits]
+            s_feat = best_feat[splits]
+            s_pos = first[s_feat, np.flatnonzero(splits)].astype(np.int64)
+            feature[s_nodes] = s_feat
+            threshold[s_nodes] = 0.5 * (xs[s_feat, s_pos] + xs[s_feat, s_pos + 1])
+            splitting = np.zeros(slots, dtype=bool)
+            splitting[s_nodes] = True
+            moving = active & splitting[node_of]
+            r = np.flatnonzero(moving)
+            go_left = XT[feature[node_of[r]], r] < threshold[node_of[r]]
+            node_of[r] = np.where(go_left, 2 * node_of[r] + 1, 2 * node_of[r] + 2)
+            active = moving
+        return (feature, threshold, is_leaf, value), node_of
+
+    def _close(self, nodes, g_node, h_node, is_leaf, value):
+        if len(nodes):
+            is_leaf[nodes] = True
+            value[nodes] = -self.learning_rate * g_node[nodes] / (h_node[nodes] + self.reg_lambda)
+
+    # ------------------------------------------------------------------ prediction
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        """Predictions for the rows of ``X``, walking all trees at once."""
+        X = np.atleast_2d(np.asarray(X, dtype=np.float64))
+        n_trees = self.feature.shape[0]
+        out = np.full(X.shape[0], self.base_score)
+        if n_trees == 0:
+            return out
+        t = np.arange(n_trees)[:, None]
+        node = np.zeros((n_trees, X.shape[0]), dtype=np.int64)
+        cols = np.arange(X.shape[0])[None, :]
+        for _ in range(self.max_depth + 1):
+            inner = ~self.is_leaf[t, node]
+            if not inner.any():
+                break
+            f = self.feature[t, node]
+            left = X[cols, f] < self.threshold[t, node]
+            node = np.where(inner, np.where(left, 2 * node + 1, 2 * node + 2), node)
+        return out + self.value[t, node].sum(axis=0)
+
+    @property
+    def n_trees(self) -> int:
+        return int(self.feature.shape[0])
+
+    @property
+    def n_leaves(self) -> int:
+        return int(self.is_leaf.sum())
+
+
+def make_regressor(n_estimators: int = 100, learning_rate: float = 0.1, max_depth: int = 5, seed: int = 42):
+    """The boosted-tree regressor for one series: XGBoost when installed, else ``BoostedTrees``."""
+    try:
+        from xgboost import XGBRegressor
+    except ImportError:
+        return BoostedTrees(n_estimators=n_estimators, learning_rate=learning_rate, max_depth=max_depth, seed=seed)
+    return XGBRegressor(n_estimators=n_estimators, learning_rate=learning_rate, max_depth=max_depth,
+                        random_state=seed, n_jobs=1)

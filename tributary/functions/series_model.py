@@ -1,0 +1,60 @@
+"""The per-series model step run inside Python workers.
+
+This module and ``boosted_trees`` are pickled by value with the task, so
+executors need only NumPy and pandas, not this package.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from tributary.functions.boosted_trees import make_regressor
+
+
+def fit_and_forecast(pdf: pd.DataFrame, features: list[str], keys: list[str], horizon: int, n_lags: int,
+                     params: dict) -> pd.DataFrame:
+    """Fit on non-holdout rows, score the holdout, then forecast ``horizon`` steps recursively.
+
+    Step 1 predicts from the last row's own features; each next step shifts
+    the lags, lag 1 taking the previous unclamped prediction; the other
+    features stay as they are.
+    """
+    pdf = pdf.sort_values("feature_num")
+    X = pdf[features].to_numpy(dtype=np.float64)
+    y = pdf["saidas"].to_numpy(dtype=np.float64)
+    test = pdf["is_holdout"].to_numpy(dtype=bool)
+    model = make_regressor(**params).fit(X[~test], y[~test])
+    err = float(np.mean(np.abs(y[test] - model.predict(X[test])))) if test.any() else 0.0
+    x = X[-1].copy()
+    preds = []
+    for _ in range(horizon):
+        p = float(model.predict(x[None, :])[0])
+        preds.append(p)
+        x[1:n_lags] = x[0:n_lags - 1]
+        x[0] = p
+    out = {k: [pdf[k].iloc[0]] * horizon for k in keys}
+    out.update(
+        {
+            "semana_numero": list(range(1, horizon + 1)),
+            "previsao": preds,
+            "erro": [err] * horizon,
+            "n_treino": [int((~test).sum())] * horizon,
+            "n_teste": [int(test.sum())] * horizon,
+            "n_arvores": [int(getattr(model, "n_trees", params.get("n_estimators", 0)))] * horizon,
+            "n_folhas": [int(getattr(model, "n_leaves", 0))] * horizon,
+        }
+    )
+    return pd.DataFrame(out)
+
+
+def ship_by_value() -> None:
+    """Pickle this module and the tree model with the task instead of importing them on executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tributary.functions import boosted_trees
+
+    for module in (boosted_trees, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
