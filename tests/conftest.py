@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -91,19 +92,33 @@ def duck(sql: str, data_dir: str):
     return cols, cur.fetchall()
 
 
-def rows_of(df, columns=None):
+def _json(v):
+    if v is None:
+        return None
+    try:
+        return json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+    except ValueError:
+        return v
+
+
+def rows_of(df, columns=None, json_columns=()):
     cols = columns or df.columns
-    return [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    return [tuple(_json(r[c]) if c in json_columns else _norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+
 
+def assert_same_rows(df, sql: str, data_dir: str, columns=None, json_columns=()):
+    """The Spark result and the DuckDB result hold the same rows, in any order.
 
-def assert_same_rows(df, sql: str, data_dir: str, columns=None):
-    """The Spark result and the DuckDB result hold the same rows, in any order."""
+    Values of ``json_columns`` are compared as parsed JSON.
+    """
     cols, expected = duck(sql, data_dir)
     use = columns or cols
     assert set(use) <= set(df.columns), (use, df.columns)
-    got = Counter(rows_of(df, use))
+    got = Counter(rows_of(df, use, json_columns))
     idx = [cols.index(c) for c in use]
-    want = Counter(tuple(_norm(r[i]) for i in idx) for r in expected)
+    want = Counter(
+        tuple(_json(r[i]) if c in json_columns else _norm(r[i]) for c, i in zip(use, idx)) for r in expected
+    )
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
