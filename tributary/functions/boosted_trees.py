@@ -6,8 +6,10 @@ L2-regularised leaf weights (lambda = 1), shrinkage ``learning_rate``; the
 start value is the mean target. There is no sampling, so fits are
 deterministic and ``seed`` is accepted only for interface parity.
 
-Each level evaluates every feature and every node at once on a
-(features x rows) array, so a tree costs a few dozen array operations.
+Each feature's distinct values are its bins; a tree level builds one gradient
+histogram per node and feature with a single ``bincount`` and scores every
+split of every node at once, so a tree costs a few dozen array operations.
+Thresholds are midpoints between adjacent values present in the node.
 """
 
 from __future__ import annotations
@@ -38,93 +40,102 @@ class BoostedTrees:
     def fit(self, X: np.ndarray, y: np.ndarray) -> "BoostedTrees":
         X = np.asarray(X, dtype=np.float64)
         y = np.asarray(y, dtype=np.float64)
-        n = len(y)
+        n, d = X.shape
         self.base_score = float(y.mean()) if n else 0.0
+        # Each feature's sorted distinct values are its bins, laid end to end;
+        # a split between two adjacent bins is an exact split between two values.
+        uniq = [np.unique(X[:, j]) for j in range(d)]
+        sizes = np.array([len(u) for u in uniq], dtype=np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if d else np.zeros(0, np.int64)
+        bins = (
+            np.stack([starts[j] + np.searchsorted(uniq[j], X[:, j]) for j in range(d)], axis=1)
+            if d else np.zeros((n, 0), np.int64)
+        )
+        layout = (
+            np.concatenate(uniq) if d else np.zeros(0),
+            np.repeat(np.arange(d), sizes),
+            np.repeat(starts, sizes),
+            np.repeat(starts + sizes - 1, sizes),
+        )
         pred = np.full(n, self.base_score)
-        XT = np.ascontiguousarray(X.T)
-        orders = np.argsort(XT, axis=1, kind="stable")
         trees = []
         for _ in range(self.n_estimators):
-            tree, leaf_of = self._grow(XT, pred - y, orders)
+            tree, leaf_of = self._grow(bins, layout, pred - y)
             trees.append(tree)
             pred = pred + tree[3][leaf_of]
         if trees:
             self.feature, self.threshold, self.is_leaf, self.value = (np.stack(a) for a in zip(*trees))
         return self
 
-    def _grow(self, XT, grad, orders):
-        d, n = XT.shape
+    def _grow(self, bins, layout, grad):
+        """One tree, level by level; a level is scored with one histogram per node and feature."""
+        values, feat_of_bin, first_bin, last_bin = layout
+        n, d = bins.shape
+        total_bins = len(values)
         slots = 2 ** (self.max_depth + 1) - 1
         feature = np.zeros(slots, dtype=np.int64)
         threshold = np.zeros(slots)
         is_leaf = np.zeros(slots, dtype=bool)
         value = np.zeros(slots)
-        node_of = np.zeros(n, dtype=np.int64)
-        active = np.ones(n, dtype=bool)
-        lam, mcw = self.reg_lambda, self.min_child_weight
-        rows = np.arange(d)[:, None]
+        lam, mcw, lr = self.reg_lambda, self.min_child_weight, self.learning_rate
+        rows = np.arange(n)
+        node = np.zeros(n, dtype=np.int64)  # position of each active row within its level
+        leaf_of = np.zeros(n, dtype=np.int64)
+        first_slot = 0
+        bin_pos = np.arange(total_bins)
         for depth in range(self.max_depth + 1):
-            m = int(active.sum())
-            if m == 0:
+            width = 1 << depth
+            g = grad[rows]
+            gn = np.bincount(node, weights=g, minlength=width)
+            hn = np.bincount(node, minlength=width).astype(np.float64)
+            if depth == self.max_depth or d == 0:
+                live = np.flatnonzero(hn > 0)
+                is_leaf[first_slot + live] = True
+                value[first_slot + live] = -lr * gn[live] / (hn[live] + lam)
+                leaf_of[rows] = first_slot + node
                 break
-            g_node = np.bincount(node_of[active], weights=grad[active], minlength=slots)
-            h_node = np.bincount(node_of[active], minlength=slots).astype(np.float64)
-            live = np.flatnonzero(h_node > 0)
-            if depth == self.max_depth:
-                self._close(live, g_node, h_node, is_leaf, value)
+            key = (node[:, None] * total_bins + bins[rows]).ravel()
+            size = width * total_bins
+            G = np.bincount(key, weights=np.repeat(g, d), minlength=size).reshape(width, total_bins)
+            H = np.bincount(key, minlength=size).reshape(width, total_bins).astype(np.float64)
+            GC = np.cumsum(G, axis=1)
+            HC = np.cumsum(H, axis=1)
+            # Left sums within each feature: the running sum minus the sum before the feature's first bin.
+            before = first_bin - 1
+            GL = GC - np.where(before >= 0, GC[:, np.maximum(before, 0)], 0.0)
+            HL = HC - np.where(before >= 0, HC[:, np.maximum(before, 0)], 0.0)
+            GN = gn[:, None]
+            HN = hn[:, None]
+            GR = GN - GL
+            HR = HN - HL
+            gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - GN * GN / (HN + lam)
+            gain = np.where((HL >= mcw) & (HR >= mcw), gain, -np.inf)
+            best = np.argmax(gain, axis=1)
+            best_gain = gain[np.arange(width), best]
+            split = (hn > 0) & (best_gain > 1e-12)
+            leaf = np.flatnonzero((hn > 0) & ~split)
+            is_leaf[first_slot + leaf] = True
+            value[first_slot + leaf] = -lr * gn[leaf] / (hn[leaf] + lam)
+            s = np.flatnonzero(split)
+            if len(s):
+                # The threshold is the midpoint between the two adjacent values present in the node.
+                b = best[s]
+                above = (H[s] > 0) & (bin_pos[None, :] > b[:, None]) & (bin_pos[None, :] <= last_bin[b][:, None])
+                upper = np.argmax(above, axis=1)
+                feature[first_slot + s] = feat_of_bin[b]
+                threshold[first_slot + s] = 0.5 * (values[b] + values[upper])
+            moving = split[node]
+            stop = ~moving
+            leaf_of[rows[stop]] = first_slot + node[stop]
+            rows = rows[moving]
+            node = node[moving]
+            if len(rows) == 0:
                 break
-            sel = orders[active[orders]].reshape(d, m)
-            nd_all = node_of[sel]
-            p = np.argsort(nd_all, axis=1, kind="stable")
-            idx = np.take_along_axis(sel, p, axis=1)
-            nd = nd_all[0, p[0]]
-            xs = XT[rows, idx]
-            cg = np.cumsum(grad[idx], axis=1)
-            ch = np.arange(1, m + 1, dtype=np.float64)
-            starts = np.r_[0, np.flatnonzero(nd[1:] != nd[:-1]) + 1]
-            seg = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, m]))
-            base_g = np.concatenate([np.zeros((d, 1)), cg], axis=1)[:, starts][:, seg]
-            base_h = np.r_[0.0, ch][starts][seg]
-            gl = cg - base_g
-            hl = ch - base_h
-            gn = g_node[nd]
-            hn = h_node[nd]
-            gr = gn - gl
-            hr = hn - hl
-            same_next = np.r_[nd[1:] == nd[:-1], False]
-            differs = np.concatenate([xs[:, 1:] != xs[:, :-1], np.zeros((d, 1), dtype=bool)], axis=1)
-            ok = same_next & differs & (hl >= mcw) & (hr >= mcw)
-            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - gn * gn / (hn + lam)
-            gain = np.where(ok, gain, -np.inf)
-            seg_max = np.maximum.reduceat(gain, starts, axis=1)
-            pos = np.arange(m, dtype=np.float64)
-            at_max = np.isfinite(gain) & (gain == seg_max[:, seg])
-            first = -np.maximum.reduceat(np.where(at_max, -pos, -np.inf), starts, axis=1)
-            best_feat = np.argmax(seg_max, axis=0)
-            best_gain = seg_max[best_feat, np.arange(len(starts))]
-            seg_nodes = nd[starts]
-            splits = best_gain > 1e-12
-            self._close(seg_nodes[~splits], g_node, h_node, is_leaf, value)
-            if not splits.any():
-                break
-            s_nodes = seg_nodes[splits]
-            s_feat = best_feat[splits]
-            s_pos = first[s_feat, np.flatnonzero(splits)].astype(np.int64)
-            feature[s_nodes] = s_feat
-            threshold[s_nodes] = 0.5 * (xs[s_feat, s_pos] + xs[s_feat, s_pos + 1])
-            splitting = np.zeros(slots, dtype=bool)
-            splitting[s_nodes] = True
-            moving = active & splitting[node_of]
-            r = np.flatnonzero(moving)
-            go_left = XT[feature[node_of[r]], r] < threshold[node_of[r]]
-            node_of[r] = np.where(go_left, 2 * node_of[r] + 1, 2 * node_of[r] + 2)
-            active = moving
-        return (feature, threshold, is_leaf, value), node_of
-
-    def _close(self, nodes, g_node, h_node, is_leaf, value):
-        if len(nodes):
-            is_leaf[nodes] = True
-            value[nodes] = -self.learning_rate * g_node[nodes] / (h_node[nodes] + self.reg_lambda)
+            chosen = best[node]
+            go_left = bins[rows, feat_of_bin[chosen]] <= chosen
+            node = 2 * node + np.where(go_left, 0, 1)
+            first_slot += width
+        return (feature, threshold, is_leaf, value), leaf_of
 
     # ------------------------------------------------------------------ prediction
 

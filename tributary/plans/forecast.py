@@ -163,7 +163,12 @@ def model_forecasts(features: DataFrame) -> DataFrame:
         return fit_and_forecast(pdf, feats, keys, HORIZON, N_LAGS, params)
 
     cols = [*SERIES, "feature_num", "saidas", *FEATURES, "is_holdout"]
-    return features.select(*cols).groupBy(*SERIES).applyInPandas(fit, MODEL_OUTPUT)
+    # Model fitting is CPU-bound on small inputs; an explicit partition count
+    # keeps adaptive execution from coalescing all series into a few tasks.
+    spark = features.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = features.select(*cols).repartition(parts, *SERIES)
+    return spread.groupBy(*SERIES).applyInPandas(fit, MODEL_OUTPUT)
 
 
 def all_forecasts(hist: DataFrame) -> DataFrame:

@@ -360,6 +360,19 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     )
 
 
+def spread(snapshots: DataFrame) -> DataFrame:
+    """Spread snapshots over the cluster's cores when the scan yields fewer splits.
+
+    A snapshot row carries a whole polled document, so a few large files can
+    hold all the work; hashing rows by path gives every core documents to
+    flatten. A scan that already has enough splits is left as it is.
+    """
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= cores:
+        return snapshots
+    return snapshots.repartition(cores, "file_path")
+
+
 def snapshots_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshot table of a data folder."""
-    return read_snapshot_table(spark, f"{data_dir.rstrip('/')}/position_snapshots.parquet")
+    return spread(read_snapshot_table(spark, f"{data_dir.rstrip('/')}/position_snapshots.parquet"))
