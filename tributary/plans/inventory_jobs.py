@@ -140,11 +140,10 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = _stored(spark, star.weekly(), f"{star.folder}/fact_estoque_semanal")
     current = _stored(spark, star.current(), f"{star.folder}/fact_estoque_atual")
     alerts = inv.build_alerts(current, weekly, star.dim_lot, AS_OF, ntz(NOW))
+    inv.check_alerts(alerts)
     path = f"{star.folder}/fact_alerta_estoque"
     alerts.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    inv.check_alerts(stored)
-    return stored
+    return spark.read.parquet(path)
 
 
 def build_fact_alerta_estoque(spark: SparkSession, data_dir: str) -> DataFrame:
