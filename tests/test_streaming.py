@@ -36,7 +36,7 @@ def test_stream_in_waves_equals_full_rebuild(spark, tmp_path):
     assert _rows(spark.read.parquet(silver)) == _rows(full)
     # The late ping landed in its own capture day.
     assert "data_captura=2026-06-01" in os.listdir(silver)
-    activity = spark.read.parquet(f"{gold}/veiculos_ativos_por_linha_hora")
+    activity = tl.read_activity(spark, gold)
     assert Counter(tuple(r) for r in activity.collect()) == Counter(tuple(r) for r in tl.active_per_hour(full).collect())
 
 

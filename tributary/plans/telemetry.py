@@ -349,15 +349,34 @@ def top_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """Recompute both Gold tables in full from stored Silver and replace them."""
+ACTIVITY_TABLE = "veiculos_ativos_por_linha_hora"
+INTERVAL_TABLE = "intervalo_atualizacao_por_veiculo"
+ACTIVITY_COLUMNS = ["codigo_linha", "letreiro_linha", "data_hora", "qtd_veiculos_ativos"]
+
+
+def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, days: Sequence | None = None) -> None:
+    """Recompute the Gold tables from stored Silver and replace them.
+
+    The activity table is stored by UTC day of its hour. Hours never cross
+    days, so with ``days`` (the capture days a batch touched) only those Silver
+    partitions are read and only those activity days are rewritten. Reporting
+    gaps chain across days per vehicle, so the interval table is recomputed
+    in full.
+    """
     silver = spark.read.parquet(silver_path)
-    ordered_activity(active_per_hour(silver)).write.mode("overwrite").parquet(
-        f"{gold_path}/veiculos_ativos_por_linha_hora"
-    )
-    ordered_intervals(reporting_intervals(silver)).write.mode("overwrite").parquet(
-        f"{gold_path}/intervalo_atualizacao_por_veiculo"
-    )
+    touched = silver if days is None else read_silver(spark, silver_path, days)
+    activity = active_per_hour(touched).withColumn("dia", F.to_date("data_hora"))
+    writer = ordered_activity(activity).write.partitionBy("dia")
+    if days is None:
+        writer.mode("overwrite").parquet(f"{gold_path}/{ACTIVITY_TABLE}")
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{gold_path}/{ACTIVITY_TABLE}")
+    ordered_intervals(reporting_intervals(silver)).write.mode("overwrite").parquet(f"{gold_path}/{INTERVAL_TABLE}")
+
+
+def read_activity(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The stored activity table, in hour then route order."""
+    return ordered_activity(spark.read.parquet(f"{gold_path}/{ACTIVITY_TABLE}").select(*ACTIVITY_COLUMNS))
 
 
 def spread(snapshots: DataFrame) -> DataFrame:

@@ -126,8 +126,7 @@ def _gold(spark: SparkSession, data_dir: str) -> str:
 
 def active_vehicles_per_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold activity table, recomputed in full from Silver and replaced."""
-    gold = _gold(spark, data_dir)
-    return tl.ordered_activity(spark.read.parquet(f"{gold}/veiculos_ativos_por_linha_hora"))
+    return tl.read_activity(spark, _gold(spark, data_dir))
 
 
 def vehicle_report_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ their age (no watermark) and land in their own capture day. A replayed batch
 adds nothing, because its rows are already stored.
 
 After the merge the Gold tables are recomputed from Silver, so late pings
-correct earlier hours and intervals; distinct counts over an unbounded
-history are not supported as streaming state, and a full recompute of Gold
-is exact.
+correct earlier hours and intervals: the activity of the touched capture days
+is rewritten, and the intervals, whose gaps chain across days, in full.
+Distinct counts over an unbounded history are not supported as streaming
+state, and this recompute is exact.
 """
 
 from __future__ import annotations
@@ -64,9 +65,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, silver_path: str, bronz
         return
     if bronze_path is not None:
         tl.land_snapshots(batch, bronze_path)
-    tl.merge_by_day(spark, tl.clean_batch(batch), silver_path)
-    if gold_path is not None:
-        tl.refresh_gold(spark, silver_path, gold_path)
+    days = tl.merge_by_day(spark, tl.clean_batch(batch), silver_path)
+    if gold_path is not None and days:
+        tl.refresh_gold(spark, silver_path, gold_path, days)
 
 
 def start(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str, *,
