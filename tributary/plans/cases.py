@@ -279,6 +279,23 @@ def movements(latest: DataFrame) -> DataFrame:
     )
 
 
+def status_history(statuses: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per known case: statuses logged, first and last query time, null and unparsable payloads.
+
+    A monitoring view of the collect step; an aggregate per case, so a case
+    with a long log is combined map-side.
+    """
+    known = statuses.join(cases.select(F.col("id").alias("processo_id")), "processo_id", "left_semi")
+    parses = F.json_object_keys("payload_bruto").isNotNull()
+    return known.groupBy("processo_id").agg(
+        F.count(F.lit(1)).alias("qtd_status"),
+        F.min("data_consulta").alias("primeira_consulta"),
+        F.max("data_consulta").alias("ultima_consulta"),
+        F.count_if(F.col("payload_bruto").isNull()).alias("qtd_sem_payload"),
+        F.count_if(F.col("payload_bruto").isNotNull() & ~parses).alias("qtd_payload_invalido"),
+    )
+
+
 # --------------------------------------------------------------------------- dashboard
 
 

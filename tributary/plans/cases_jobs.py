@@ -74,6 +74,12 @@ def _latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return cases, cs.latest_status(read_table(spark, data_dir, "case_statuses"), cases)
 
 
+def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known case, the size and quality of its status log."""
+    cases = _read(spark, data_dir, "court_cases")
+    return cs.status_history(read_table(spark, data_dir, "case_statuses"), cases)
+
+
 def latest_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest non-null status payload of each known case."""
     return _latest(spark, data_dir)[1]
