@@ -306,6 +306,24 @@ def active_per_hour(silver: DataFrame) -> DataFrame:
     )
 
 
+def route_daily_activity(silver: DataFrame) -> DataFrame:
+    """Per route, sign and UTC capture day: pings, distinct vehicles, first and last capture.
+
+    A daily coverage view of the feed; rows with a null route or sign are
+    left out, as in the hourly activity table.
+    """
+    return (
+        silver.filter(F.col("codigo_linha").isNotNull() & F.col("letreiro_linha").isNotNull())
+        .groupBy("codigo_linha", "letreiro_linha", F.to_date("timestamp_captura").alias("data_captura"))
+        .agg(
+            F.count(F.lit(1)).alias("qtd_capturas"),
+            F.count_distinct("prefixo_veiculo").alias("qtd_veiculos"),
+            F.min("timestamp_captura").alias("primeira_captura"),
+            F.max("timestamp_captura").alias("ultima_captura"),
+        )
+    )
+
+
 def gap_seconds(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Fractional seconds since the key's previous row by ``ts``; null for its first row."""
     w = Window.partitionBy(key).orderBy(ts)

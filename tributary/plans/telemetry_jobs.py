@@ -55,6 +55,12 @@ def silver_capture_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pings, vehicles and capture span per route and sign of the written Silver."""
+    _, silver = _written_silver(spark, data_dir)
+    return tl.route_daily_activity(silver)
+
+
 def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row audit of a full Silver load."""
     return tl.load_audit(_snapshots(spark, data_dir))
