@@ -27,8 +27,9 @@ from tributary.llm.shared import materialise, scan_texts
 SAMPLE_ROWS = 40_000
 #: Words with a score, at most: those with the clearest log-odds.
 LEXICON_WORDS = 20_000
-PRIOR_WORDS = 1_000.0
-CLEAR = 4.0
+#: Weight of the prior against the counts, and how many standard errors a word's log-odds must be from zero.
+PRIOR_SHARE = 0.1
+CLEAR = 3.5
 DRIFT = 0.25
 
 
@@ -79,24 +80,52 @@ def _features(n_words: int, segments: list[tuple[int, int, float]], model: Toxic
     return float(np.clip(max(surprise, default=-chance), -20, 50)), float(np.log1p(sum(x for x in surprise if x > 0)))
 
 
-def _word_counts(docs: DataFrame, text: str) -> DataFrame:
-    """Per word: number of toxic and of other documents that use it. ``docs`` has ``toxic`` beside the text."""
+def _word_counts(sample: DataFrame, words: frozenset[bytes] | None = None) -> DataFrame:
+    """Per word: the number of toxic and of other texts that use it, as ``in_toxic`` and ``in_other``.
+
+    With ``words`` only those are counted, once per different word before
+    them, so that the copies of one text count as one.
+    """
     import pyarrow as pa
 
+    def uses(text: bytes) -> set[tuple[bytes, bytes]]:
+        found = text.translate(WORD_BYTES).split()
+        if words is None:
+            return {(word, b"") for word in set(found)}
+        return {(word, before) for before, word in zip([b"", *found], found) if word in words}
+
     def count(batches):
         for batch in batches:
-            found = {0: Counter(), 1: Counter()}
+            seen = {0: Counter(), 1: Counter()}
             for toxic, body in zip(batch.column("toxic").to_pylist(), batch.column("text")):
-                found[toxic].update(set(body.as_py().translate(WORD_BYTES).split()))
-            for toxic, words in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.keys(), pa.binary()), pa.array([toxic] * len(words), pa.int32()),
-                     pa.array(words.values(), pa.int64())], ["word", "toxic", "n"])
-
-    ready = docs.select("toxic", F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+                seen[toxic].update(uses(body.as_py()))
+            for toxic, found in seen.items():
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(c, pa.binary()) for c in zip(*found)), pa.array([toxic] * len(found), pa.int32()),
+                         pa.array(found.values(), pa.int64())], ["word", "before", "toxic", "n"])
+
+    ready = sample.select("toxic", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    counts = ready.mapInArrow(count, "word binary, before binary, toxic int, n bigint")
+    if words is not None:
+        counts = counts.select("word", "before", "toxic").distinct().withColumn("n", F.lit(1))
     hit = lambda label: F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("n"))), F.lit(0))
-    return ready.mapInArrow(count, "word binary, toxic int, n bigint").groupBy("word").agg(
-        hit(1).alias("in_toxic"), hit(0).alias("in_other"))
+    return counts.groupBy("word").agg(hit(1).alias("in_toxic"), hit(0).alias("in_other"))
+
+
+def _clear_words(words: DataFrame, toxic: int, other: int) -> dict[bytes, float]:
+    """Words whose log-odds of toxic against other use are clearly positive, with their log-odds.
+
+    ``toxic`` and ``other`` are the sums of all words' counts. The prior is
+    Dirichlet, in proportion to each word's overall use.
+    """
+    prior = F.lit(PRIOR_SHARE) * (F.col("in_toxic") + F.col("in_other"))
+    whole = PRIOR_SHARE * (toxic + other)
+    odds = lambda y, n: F.log((F.col(y) + prior) / (F.lit(n + whole) - F.col(y) - prior))
+    delta = odds("in_toxic", toxic) - odds("in_other", other)
+    clear = delta / F.sqrt(1 / (F.col("in_toxic") + prior) + 1 / (F.col("in_other") + prior))
+    top = words.select("word", delta.alias("delta"), clear.alias("clear")).where(F.col("clear") >= CLEAR)
+    return {bytes(r["word"]): r["delta"] for r in top.orderBy(F.desc("clear"), "word").limit(LEXICON_WORDS).collect()}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -115,17 +144,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     sample = materialise(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(
         known, "doc_id").select("toxic", "text"), "toxicity-sample")
 
-    words = materialise(_word_counts(sample, "text").where("in_toxic + in_other >= 3"), "toxicity-words")
+    words = materialise(_word_counts(sample), "toxicity-words")
     n1, n0 = words.agg(F.sum("in_toxic"), F.sum("in_other")).first()
     if not n1 or not n0:
         return ToxicityModel({})
-    prior = F.lit(PRIOR_WORDS) * (F.col("in_toxic") + F.col("in_other")) / F.lit(float(n1 + n0))
-    odds = lambda y, n: F.log((F.col(y) + prior) / (F.lit(n + PRIOR_WORDS) - F.col(y) - prior))
-    delta = odds("in_toxic", n1) - odds("in_other", n0)
-    clear = delta / F.sqrt(1 / (F.col("in_toxic") + prior) + 1 / (F.col("in_other") + prior))
-    top = words.select("word", delta.alias("delta"), clear.alias("clear")).where(F.col("clear") >= CLEAR).orderBy(
-        F.desc("clear"), "word").limit(LEXICON_WORDS)
-    scores = {bytes(r["word"]): r["delta"] for r in top.collect()}
+    scores = _clear_words(_word_counts(sample, frozenset(_clear_words(words, n1, n0))), n1, n0)
 
     # Best segments of the sample: one small row per document.
     fields = T.StructType([T.StructField("n_words", T.LongType()), T.StructField(
