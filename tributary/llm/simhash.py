@@ -87,7 +87,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray | None, distance: int) ->
     ``right`` is None. Each member is visited once and compared with those
     not yet reached.
     """
-    values = left if right is None else np.concatenate([left, right])
+    values = (left if right is None else np.concatenate([left, right])).view(np.uint64)
     side = np.zeros(len(values), bool) if right is None else np.arange(len(values)) >= len(left)
     waiting = np.ones(len(values), bool)
     links = []
@@ -102,7 +102,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray | None, distance: int) ->
             near = others[np.bitwise_count(values[others] ^ values[one]) <= distance]
             waiting[near] = False
             reached.extend(near.tolist())
-            links.extend(zip(repeat(int(values[one])), values[near].tolist()))
+            signed = values.view(np.int64)
+            links.extend(zip(repeat(int(signed[one])), signed[near].tolist()))
     return links
 
 
