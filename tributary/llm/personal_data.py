@@ -70,15 +70,19 @@ def passes_luhn(number: Column) -> Column:
     return total % 10 == 0
 
 
+SPANS = "array<struct<start:int,kind:int,end:int,word:string,value:string>>"
+
+
 def _span(kind: str, found: Column) -> Column:
     return F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end")))
+        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
+        F.lower(F.regexp_extract(m["gap"], BEFORE, 1)).alias("word"), m["value"].alias("value")))
 
 
 def known_formats(text: Column) -> dict[str, Column]:
-    """Spans (start, kind, end) of each known format; matches that fail its check are dropped."""
+    """Spans of each known format, with the word before them; matches that fail the format's check are dropped."""
     has_digit = text.rlike("[0-9]")
-    empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    empty = F.expr(f"cast(array() as {SPANS})")
     octets = lambda v: F.forall(F.split(v, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(
         F.split(v, r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(0)) <= 255)
     n_digits = lambda v: F.length(digits(v))
@@ -135,28 +139,27 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     read = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), body.alias("body"))
-    strings = F.when(F.col("body").rlike("[0-9]"), F.transform(places(F.col("body"), TOKEN), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-        F.lower(F.regexp_extract(m["gap"], BEFORE, 1)).alias("word"))))
+    strings = F.when(F.col("body").rlike("[0-9]"), _span("id", places(F.col("body"), TOKEN)))
     marked = materialise(read.select(
         "doc_id", *[c.alias(k) for k, c in known_formats(F.col("body")).items()], strings.alias("strings"),
         F.monotonically_increasing_id().alias("at")), "personal-data")
 
-    found = marked.where(F.size("strings") > 0).select(
-        "at", F.concat("email", "ip", "card", "phone").alias("base"), F.explode("strings").alias("s"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (b["end"] > F.col("s.start")))
-    listed = found.select("at", "s.start", "s.end", "s.word", F.lower("s.value").alias("value"),
-                          inside.alias("base"), (inside | F.col("s.value").rlike(KEY)).alias("seed"))
-    # How often a word is used at all, over the documents that hold any such string.
-    words = read.where(F.col("body").rlike(TOKEN)).select(
+    # Strings inside a known format are part of it, and not strings of their own.
+    base = F.concat("email", "ip", "card", "phone")
+    apart = F.filter(F.coalesce("strings", F.expr(f"cast(array() as {SPANS})")), lambda s: ~F.exists(
+        base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    listed = marked.select("at", F.explode(F.concat(base, apart)).alias("s")).select(
+        "at", "s.start", "s.kind", "s.end", "s.word", F.lower("s.value").alias("value"),
+        ((F.col("s.kind") < KINDS.index("id")) | F.col("s.value").rlike(KEY)).alias("seed"))
+    # How often a word is used at all, over the documents that can hold such strings.
+    words = read.where(F.col("body").rlike("[0-9@]")).select(
         F.explode(F.split(F.lower("body"), r"[^\p{L}]+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     sure = confident_values(listed.where("word <> ''").select("word", "value", "seed"), words)
-    added = listed.where("not base").join(sure, ["word", "value"], "left").where(
+    added = listed.where(F.col("kind") == KINDS.index("id")).join(sure, ["word", "value"], "left").where(
         F.col("seed") | (F.col("sure") >= SURE)).groupBy("at").agg(F.collect_list(F.struct(
-            "start", F.lit(KINDS.index("id")).alias("kind"), "end")).alias("more"))
+            "start", "kind", "end", "word", "value")).alias("more"))
 
-    base = F.concat("email", "ip", "card", "phone")
-    every = F.concat(base, F.coalesce("more", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")))
+    every = F.concat(base, F.coalesce("more", F.expr(f"cast(array() as {SPANS})")))
     return marked.join(added, "at", "left").select(
         "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in KINDS[:4]],
         F.coalesce(F.size("more"), F.lit(0)).cast("bigint").alias("n_id"),
