@@ -6,8 +6,11 @@ Snapshot documents here are small invented examples built by the tests.
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
+import pytest
+
 from tests.test_telemetry import frame, route, snapshot, vehicle
 from tributary.plans import telemetry as tl
 from tributary.streaming import snapshots as stream
@@ -58,3 +61,43 @@ def test_replayed_rows_change_nothing(spark, tmp_path):
     frame(spark, FILES[:2]).coalesce(1).write.mode("append").parquet(source)
     stream.run_available(spark, source, silver, ckpt)
     assert _rows(spark.read.parquet(silver)) == first
+
+
+def test_files_of_any_age_are_read(spark, tmp_path):
+    source, silver, ckpt = (str(tmp_path / n) for n in ("landing", "silver", "ckpt"))
+    frame(spark, FILES[:1]).coalesce(1).write.mode("append").parquet(source)
+    stream.run_available(spark, source, silver, ckpt)
+    seen = set(os.listdir(source))
+    frame(spark, FILES[2:3]).coalesce(1).write.mode("append").parquet(source)
+    old = time.time() - 10 * 86400
+    for name in set(os.listdir(source)) - seen:
+        os.utime(f"{source}/{name}", (old, old))
+    stream.run_available(spark, source, silver, ckpt)
+    assert _rows(spark.read.parquet(silver)) == _rows(tl.build_silver(frame(spark, [FILES[0], FILES[2]])))
+
+
+def test_a_batch_that_failed_after_landing_lands_once(spark, tmp_path, monkeypatch):
+    source, silver, ckpt, bronze = (str(tmp_path / n) for n in ("landing", "silver", "ckpt", "bronze"))
+    frame(spark, FILES).coalesce(1).write.mode("append").parquet(source)
+
+    def fail(*_):
+        raise RuntimeError("merge failed")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tl, "merge_by_day", fail)
+        with pytest.raises(Exception, match="merge failed"):
+            stream.run_available(spark, source, silver, ckpt, bronze_path=bronze)
+    assert tl.read_bronze(spark, bronze).count() == 3
+    stream.run_available(spark, source, silver, ckpt, bronze_path=bronze)
+    assert sorted(r.file_path for r in tl.read_bronze(spark, bronze).collect()) == [f["file_path"] if isinstance(f, dict) else f[0] for f in FILES[:3]]
+
+
+def test_first_batches_without_usable_pings(spark, tmp_path):
+    source, silver, ckpt, gold = (str(tmp_path / n) for n in ("landing", "silver", "ckpt", "gold"))
+    empty = snapshot("bronze/data=2026-07-10/e.json", [])
+    tl.write_silver(tl.build_silver(frame(spark, [empty])), silver)
+    tl.refresh_gold(spark, silver, gold)
+    assert tl.read_silver(spark, silver).count() == tl.read_activity(spark, gold).count() == tl.read_intervals(spark, gold).count() == 0
+    frame(spark, FILES[:1]).coalesce(1).write.parquet(source)
+    stream.run_available(spark, source, silver, ckpt, gold_path=gold)
+    assert tl.read_silver(spark, silver).count() == 2 and tl.read_activity(spark, gold).count() == 1

@@ -32,15 +32,15 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
-TWO = [vehicle("12345", "2026-07-10T12:00:05-03:00", "-23.5", "-46.6"),
-       vehicle("67890", "2026-07-10T12:00:10-03:00", "-23.6", "-46.7")]
+TWO = [vehicle("41807", "2026-07-10T12:00:05-03:00", "-23.5", "-46.6"),
+       vehicle("52913", "2026-07-10T12:00:10-03:00", "-23.6", "-46.7")]
 
 
 def test_flatten_keeps_order_and_route_code(spark):
-    snaps = frame(spark, [snapshot("bronze/data=2026-07-10/a.json", [route("33736", "8000-10", TWO)])])
+    snaps = frame(spark, [snapshot("bronze/data=2026-07-10/a.json", [route("30518", "4420-31", TWO)])])
     rows = tl.flatten_positions(snaps).orderBy(*tl.PING_ORDER).collect()
-    assert [r["p"] for r in rows] == ["12345", "67890"]
-    assert {r["cl"] for r in rows} == {"33736"}
+    assert [r["p"] for r in rows] == ["41807", "52913"]
+    assert {r["cl"] for r in rows} == {"30518"}
 
 
 def test_empty_route_list_and_empty_vehicles_give_no_rows(spark):
@@ -52,10 +52,10 @@ def test_empty_route_list_and_empty_vehicles_give_no_rows(spark):
 
 
 def test_missing_coordinate_is_rejected(spark):
-    vs = [TWO[0], vehicle("67890", "2026-07-10T12:00:10-03:00", py=None)]
-    snaps = frame(spark, [snapshot("a", [route("33736", "8000-10", vs)])])
+    vs = [TWO[0], vehicle("52913", "2026-07-10T12:00:10-03:00", py=None)]
+    snaps = frame(spark, [snapshot("a", [route("30518", "4420-31", vs)])])
     silver = tl.build_silver(snaps)
-    assert [r["prefixo_veiculo"] for r in silver.collect()] == ["12345"]
+    assert [r["prefixo_veiculo"] for r in silver.collect()] == ["41807"]
     assert [r["reason"] for r in tl.rejected_pings(tl.type_pings(tl.flatten_positions(snaps))).collect()] == ["latitude"]
 
 
@@ -68,12 +68,12 @@ def test_nan_time_only_and_empty_values_are_rejected_in_field_order(spark):
 
 
 def test_duplicates_keep_the_first_in_landing_order(spark):
-    first = [vehicle("12345", "2026-07-10T12:00:05-03:00", py="-23.5"), vehicle("67890", "2026-07-10T12:00:10-03:00")]
-    again = [vehicle("12345", "2026-07-10T12:00:05-03:00", py="-23.9")]
+    first = [vehicle("41807", "2026-07-10T12:00:05-03:00", py="-23.5"), vehicle("52913", "2026-07-10T12:00:10-03:00")]
+    again = [vehicle("41807", "2026-07-10T12:00:05-03:00", py="-23.9")]
     snaps = frame(spark, [snapshot("bronze/data=2026-07-10/b.json", [route("1", "x", again)]),
                           snapshot("bronze/data=2026-07-10/a.json", [route("1", "x", first)])])
     silver = {r["prefixo_veiculo"]: r["latitude"] for r in tl.build_silver(snaps).collect()}
-    assert silver == {"12345": -23.5, "67890": -23.5}
+    assert silver == {"41807": -23.5, "52913": -23.5}
 
 
 def test_null_vehicles_with_equal_time_are_one_key(spark):
@@ -93,7 +93,7 @@ def test_casts(spark):
 
 
 def test_activity_per_hour_counts_distinct_vehicles(spark):
-    snaps = frame(spark, [snapshot("a", [route("33736", "8000-10", TWO + [vehicle(None, "2026-07-10T12:00:20-03:00")])])])
+    snaps = frame(spark, [snapshot("a", [route("30518", "4420-31", TWO + [vehicle(None, "2026-07-10T12:00:20-03:00")])])])
     rows = tl.active_per_hour(tl.build_silver(snaps)).collect()
     assert [(r["data_hora"], r["qtd_veiculos_ativos"]) for r in rows] == [(dt.datetime(2026, 7, 10, 15), 2)]
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,12 @@ SILVER_COLUMNS = [
     "latitude", "longitude",
 ]
 
+SILVER_SCHEMA = (
+    "ingestion_timestamp_utc timestamp, hora_referencia_api string, codigo_linha bigint, letreiro_linha string, "
+    "sentido int, qtd_veiculos_linha int, prefixo_veiculo string, acessivel boolean, timestamp_captura timestamp, "
+    "latitude double, longitude double"
+)
+
 # Landing order of a ping: file, then route and vehicle position in the file.
 PING_ORDER = ["file_path", "route_pos", "vehicle_pos"]
 PING_KEY = ["prefixo_veiculo", "timestamp_captura"]
@@ -83,19 +90,21 @@ def bronze_records(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def land_snapshots(snapshots: DataFrame, bronze_path: str) -> None:
+def land_snapshots(snapshots: DataFrame, bronze_path: str, batch_id: int | None = None) -> None:
     """Append the valid bodies, untouched, as JSON partitioned by UTC ingestion day.
 
     Append mode writes new uniquely named files, so an existing file is never
-    overwritten; a file landed twice under two paths is kept twice.
+    overwritten; a file landed twice under two paths is kept twice. With a
+    ``batch_id`` the rows go to folders of that batch, and running the batch
+    again replaces them.
     """
-    (
-        bronze_records(snapshots)
-        .write.mode("append")
-        .option("ignoreNullFields", "false")
-        .partitionBy("ingest_date")
-        .json(bronze_path)
-    )
+    records = bronze_records(snapshots)
+    if batch_id is None:
+        writer = records.write.mode("append").partitionBy("ingest_date")
+    else:
+        writer = records.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id", "ingest_date")
+    writer.option("ignoreNullFields", "false").json(bronze_path)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -218,7 +227,7 @@ def write_silver(silver: DataFrame, path: str) -> None:
 
 def read_silver(spark: SparkSession, path: str, days: Sequence | None = None) -> DataFrame:
     """Silver rows, optionally only of ``days`` (pruned to those partitions)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(f"{SILVER_SCHEMA}, data_captura date").parquet(path)
     if days is not None:
         df = df.filter(F.col("data_captura").isin(list(days)))
     return df
@@ -239,8 +248,8 @@ def merge_by_day(spark: SparkSession, batch: DataFrame, silver_path: str) -> lis
         return []
     try:
         stored = read_silver(spark, silver_path, days)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         stored = None
     if stored is not None:
@@ -362,13 +371,11 @@ def ordered_intervals(gold: DataFrame) -> DataFrame:
     return gold.orderBy(F.asc_nulls_last("intervalo_medio_segundos"), "prefixo_veiculo", "codigo_linha")
 
 
-def top_rows(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of an ordered table, for a quick look."""
-    return df.limit(n)
-
-
 ACTIVITY_TABLE = "veiculos_ativos_por_linha_hora"
 INTERVAL_TABLE = "intervalo_atualizacao_por_veiculo"
+ACTIVITY_SCHEMA = "codigo_linha bigint, letreiro_linha string, data_hora timestamp, qtd_veiculos_ativos bigint"
+INTERVAL_SCHEMA = ("prefixo_veiculo string, codigo_linha bigint, intervalo_medio_segundos double, "
+                   "qtd_intervalos_calculados bigint, qtd_capturas_total bigint")
 ACTIVITY_COLUMNS = ["codigo_linha", "letreiro_linha", "data_hora", "qtd_veiculos_ativos"]
 
 
@@ -381,7 +388,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, days: Se
     gaps chain across days per vehicle, so the interval table is recomputed
     in full.
     """
-    silver = spark.read.parquet(silver_path)
+    silver = read_silver(spark, silver_path)
     touched = silver if days is None else read_silver(spark, silver_path, days)
     activity = active_per_hour(touched).withColumn("dia", F.to_date("data_hora"))
     writer = ordered_activity(activity).write.partitionBy("dia")
@@ -394,7 +401,13 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, days: Se
 
 def read_activity(spark: SparkSession, gold_path: str) -> DataFrame:
     """The stored activity table, in hour then route order."""
-    return ordered_activity(spark.read.parquet(f"{gold_path}/{ACTIVITY_TABLE}").select(*ACTIVITY_COLUMNS))
+    stored = spark.read.schema(f"{ACTIVITY_SCHEMA}, dia date").parquet(f"{gold_path}/{ACTIVITY_TABLE}")
+    return ordered_activity(stored.select(*ACTIVITY_COLUMNS))
+
+
+def read_intervals(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The stored interval table, by mean gap."""
+    return ordered_intervals(spark.read.schema(INTERVAL_SCHEMA).parquet(f"{gold_path}/{INTERVAL_TABLE}"))
 
 
 def spread(snapshots: DataFrame) -> DataFrame:
@@ -410,6 +423,22 @@ def spread(snapshots: DataFrame) -> DataFrame:
     return snapshots.repartition(cores, "file_path")
 
 
+def gold_preview(spark: SparkSession, gold_path: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each sorted Gold table, numbered by ``posicao``."""
+    # The few rows kept are numbered in one task; the tables themselves are not.
+    shown = []
+    for name, rows, order in (
+        (ACTIVITY_TABLE, read_activity(spark, gold_path), ["data_hora", "codigo_linha", "letreiro_linha"]),
+        (INTERVAL_TABLE, read_intervals(spark, gold_path),
+         [F.asc_nulls_last("intervalo_medio_segundos"), "prefixo_veiculo", "codigo_linha"]),
+    ):
+        place = F.row_number().over(Window.orderBy(*order)).cast("int")
+        shown.append(rows.limit(n).select(F.lit(name).alias("tabela"), place.alias("posicao"), "*"))
+    return shown[0].unionByName(shown[1], allowMissingColumns=True).select(
+        "tabela", "posicao", *ACTIVITY_COLUMNS, "prefixo_veiculo", "intervalo_medio_segundos",
+        "qtd_intervalos_calculados", "qtd_capturas_total")
+
+
 def snapshots_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshot table of a data folder."""
     return spread(read_snapshot_table(spark, f"{data_dir.rstrip('/')}/position_snapshots.parquet"))

@@ -38,7 +38,7 @@ def _written_silver(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]
     snaps = _snapshots(spark, data_dir)
     path = session.run_folder(spark, "silver")
     tl.write_silver(tl.build_silver(snaps), path)
-    return path, spark.read.parquet(path)
+    return path, tl.read_silver(spark, path)
 
 
 def build_silver_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,7 @@ def build_silver_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_capture_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct vehicles per capture-day partition of the written Silver."""
     _, silver = _written_silver(spark, data_dir)
-    return silver.groupBy("data_captura").agg(
-        F.count(F.lit(1)).alias("linhas"), F.count_distinct("prefixo_veiculo").alias("veiculos")
-    )
+    return tl.capture_day_counts(silver)
 
 
 def route_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +136,9 @@ def active_vehicles_per_route_hour(spark: SparkSession, data_dir: str) -> DataFr
 def vehicle_report_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold interval table, recomputed in full from Silver and replaced."""
     gold = _gold(spark, data_dir)
-    return tl.ordered_intervals(spark.read.parquet(f"{gold}/intervalo_atualizacao_por_veiculo"))
+    return tl.read_intervals(spark, gold)
+
+
+def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short look at both Gold tables after a load: the first five rows of each."""
+    return tl.gold_preview(spark, _gold(spark, data_dir))

@@ -27,22 +27,22 @@ from tributary.plans import telemetry as tl
 from tributary.sources.snapshots import ENVELOPE, SNAPSHOT_SCHEMA
 
 DEFAULT_TRIGGER = "300 seconds"
+ANY_AGE = "36500d"
 
 
 def snapshot_stream(spark: SparkSession, source_dir: str, file_format: str = "parquet",
-                    max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """Streaming DataFrame of landed snapshots.
 
     ``parquet`` reads files that hold snapshot rows (path, envelope, body,
     corrupt text); ``json`` reads raw snapshot files, one document per file,
-    taking the path from the file. ``max_file_age`` widens the window of files
-    considered on the first run, for backfills.
+    taking the path from the file. After the first batch, files older than the
+    newest one by more than ``max_file_age`` are never read; by default there
+    is no such limit in practice, so backfilled files are read whenever they land.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     if file_format == "parquet":
         return reader.schema(SNAPSHOT_SCHEMA).parquet(source_dir)
     raw = (
@@ -59,12 +59,15 @@ def snapshot_stream(spark: SparkSession, source_dir: str, file_format: str = "pa
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, silver_path: str, bronze_path: str | None = None,
-                  gold_path: str | None = None) -> None:
-    """One flow step: land valid snapshots, merge Silver, then refresh Gold."""
+                  gold_path: str | None = None, batch_id: int | None = None) -> None:
+    """One flow step: land valid snapshots, merge Silver, then refresh Gold.
+
+    A batch that is run again under its ``batch_id`` replaces what it landed before.
+    """
     if batch.isEmpty():
         return
     if bronze_path is not None:
-        tl.land_snapshots(batch, bronze_path)
+        tl.land_snapshots(batch, bronze_path, batch_id)
     days = tl.merge_by_day(spark, tl.clean_batch(batch), silver_path)
     if gold_path is not None and days:
         tl.refresh_gold(spark, silver_path, gold_path, days)
@@ -79,7 +82,7 @@ def start(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: st
     stream = snapshot_stream(spark, source_dir, file_format, max_files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch.sparkSession, batch, silver_path, bronze_path, gold_path)
+        process_batch(batch.sparkSession, batch, silver_path, bronze_path, gold_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
