@@ -7,7 +7,6 @@ import decimal
 
 import numpy as np
 
-from tributary.functions.boosted_trees import BoostedTrees
 from tributary.functions.parsing import ntz
 from tributary.plans import forecast as fc
 
@@ -58,12 +57,27 @@ def test_model_forecast_invariants(spark):
     assert {r["data_previsao"] for r in rows} == {last + dt.timedelta(days=7 * k) for k in range(1, 13)}
 
 
-def test_booster_fits_a_step_function():
-    X = np.arange(40, dtype=float)[:, None].repeat(2, axis=1)
-    y = np.where(X[:, 0] < 20, 5.0, 25.0)
-    model = BoostedTrees(n_estimators=100, learning_rate=0.3).fit(X, y)
-    assert np.abs(model.predict(X) - y).max() < 0.1
-    assert abs(model.predict(np.array([[19.4, 19.4]]))[0] - 5.0) < 0.1
+def test_holdout_error_is_the_mean_gap_of_the_last_rows(spark):
+    # A steady series is predicted exactly in training, so the error is the holdout rows' distance from it.
+    outflows = [50] * 24 + [50, 50, 50, 62]
+    hist = fc.history(weekly(spark, {(1, 1): outflows}), "2026-07-01")
+    features = fc.training_features(hist)
+    row = fc.holdout_errors(fc.fit_model(features), features).first()
+    assert (row["n_treino"], row["n_teste"]) == (19, 5)
+    assert abs(row["erro"] - 12 / 5) < 1e-6
+
+
+def test_no_long_series_gives_no_model_rows(spark):
+    hist = fc.history(weekly(spark, {(1, 1): [10, 20, 30, 40, 50]}), "2026-07-01")
+    assert fc.model_forecasts(fc.training_features(hist)).count() == 0
+    assert fc.all_forecasts(hist).count() == 12
+
+
+def test_forecast_dates_follow_the_last_week(spark):
+    hist = fc.history(weekly(spark, {(1, 1): [10, 20, 30, 40]}), "2026-07-01")
+    last = fc.last_week(hist)
+    assert [r[0] for r in fc.forecast_calendar(hist).collect()] == [last + dt.timedelta(days=7 * k) for k in range(1, 13)]
+    assert fc.forecast_calendar(hist.limit(0)).count() == 0
 
 
 def test_forecast_joins_every_earlier_recommendation(spark):

@@ -47,10 +47,9 @@ def test_no_row_python_or_cartesian_products(builders, name):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
-def test_only_the_model_fit_runs_pandas(builders):
-    assert "FlatMapGroupsInPandas" in plan_of(builders["forecast"])
-    for name in ("silver", "weekly", "alerts", "ledger", "refresh"):
-        assert "Pandas" not in plan_of(builders[name])
+def test_no_plan_runs_python(builders):
+    for plan in map(plan_of, builders.values()):
+        assert "Pandas" not in plan and "Python" not in plan
 
 
 def test_ledger_scan_reads_only_needed_columns(spark, sf001):

@@ -2,26 +2,22 @@
 
 A series is the weekly-fact rows of one (sala_key, medicamento_key) in the
 training window, ordered by week then lot. Its rows (not calendar weeks) give
-four outflow lags. Series with enough lagged rows get a boosted-tree model,
-fitted on the first 80% and scored on the rest; shorter series get a flat mean
-forecast. Models are fitted in parallel, one pandas group per series: a
-series is bounded by the weeks of the window times the lots of a week, not by
-the size of the ledger.
+four outflow lags. Series with enough lagged rows are forecast by one boosted-tree
+model, fitted on the first 80% of each series and scored on the rest; shorter
+series get a flat mean forecast.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
+from pyspark.ml import Model, Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tributary.functions import stock
 from tributary.functions.calendar import day_of_week_from_sunday
 from tributary.functions.parsing import day
-from tributary.functions.series_model import fit_and_forecast, ship_by_value
 from tributary.operators.keys import assign_keys, max_key
 
 SERIES = ["sala_key", "medicamento_key"]
@@ -33,7 +29,6 @@ N_LAGS = 4
 HOLDOUT_SHARE = 0.2
 HORIZON = 12
 BAND_WIDTH = 1.5          # bands are forecast +/- 1.5 x holdout error
-MODEL = {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5, "seed": 42}
 FEATURES = ["lag_1", "lag_2", "lag_3", "lag_4", "dia_semana", "mes", "trimestre"]
 
 PREVISAO_COLUMNS = [
@@ -47,21 +42,6 @@ RECOMENDACAO_COLUMNS = [
     "recomendacao", "data_criacao",
 ]
 
-# Output of the per-series model function: one row per forecast step.
-MODEL_OUTPUT = T.StructType(
-    [
-        T.StructField("sala_key", T.LongType()),
-        T.StructField("medicamento_key", T.LongType()),
-        T.StructField("semana_numero", T.IntegerType()),
-        T.StructField("previsao", T.DoubleType()),
-        T.StructField("erro", T.DoubleType()),
-        T.StructField("n_treino", T.IntegerType()),
-        T.StructField("n_teste", T.IntegerType()),
-        T.StructField("n_arvores", T.IntegerType()),
-        T.StructField("n_folhas", T.IntegerType()),
-    ]
-)
-
 
 def training_end(as_of: str) -> Column:
     """Last week date a run may train on: 13 weeks before the run date."""
@@ -144,8 +124,24 @@ def mean_forecasts(hist: DataFrame) -> DataFrame:
         F.lit(0.0).alias("erro"),
         F.lit(None).cast("int").alias("n_treino"),
         F.lit(None).cast("int").alias("n_teste"),
-        F.lit(None).cast("int").alias("n_arvores"),
-        F.lit(None).cast("int").alias("n_folhas"),
+    )
+
+
+def fit_model(features: DataFrame) -> Model:
+    """One boosted-tree demand model over the non-holdout rows of all series."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    booster = GBTRegressor(featuresCol="features", labelCol="saidas", predictionCol="previsao", maxIter=100,
+                           maxDepth=5, stepSize=0.1, seed=42)
+    return Pipeline(stages=[assembler, booster]).fit(features.filter(~F.col("is_holdout")).select("saidas", *FEATURES))
+
+
+def holdout_errors(model: Model, features: DataFrame) -> DataFrame:
+    """Per series: training and holdout rows, and the mean absolute one-step error on the holdout rows."""
+    gap = F.when(F.col("is_holdout"), F.abs(F.col("saidas") - F.col("previsao")))
+    return model.transform(features).groupBy(*SERIES).agg(
+        F.count_if(~F.col("is_holdout")).cast("int").alias("n_treino"),
+        F.count_if("is_holdout").cast("int").alias("n_teste"),
+        F.coalesce(F.avg(gap), F.lit(0.0)).alias("erro"),
     )
 
 
@@ -154,21 +150,22 @@ def model_forecasts(features: DataFrame) -> DataFrame:
 
     Step 1 predicts from the last feature row's own features; each next step
     shifts the lags, lag_1 taking the previous prediction; calendar features
-    stay frozen. One pandas group per series, fitted in parallel.
+    stay frozen. Every series is one row, and every step adds a column to it.
     """
-    ship_by_value()
-    keys, feats, params = list(SERIES), list(FEATURES), dict(MODEL)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_and_forecast(pdf, feats, keys, HORIZON, N_LAGS, params)
-
-    cols = [*SERIES, "feature_num", "saidas", *FEATURES, "is_holdout"]
-    # Model fitting is CPU-bound on small inputs; an explicit partition count
-    # keeps adaptive execution from coalescing all series into a few tasks.
-    spark = features.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = features.select(*cols).repartition(parts, *SERIES)
-    return spread.groupBy(*SERIES).applyInPandas(fit, MODEL_OUTPUT)
+    if features.filter(~F.col("is_holdout")).isEmpty():
+        return features.limit(0).select(
+            *SERIES, F.lit(0).alias("semana_numero"), F.lit(0.0).alias("previsao"), F.lit(0.0).alias("erro"),
+            F.lit(0).alias("n_treino"), F.lit(0).alias("n_teste"))
+    model = fit_model(features)
+    last = features.groupBy(*SERIES).agg(F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*")
+    for step in range(1, HORIZON + 1):
+        predicted = model.transform(last).drop("features").withColumnRenamed("previsao", f"passo_{step}")
+        shifted = {f"lag_{k}": F.col(f"lag_{k - 1}") for k in range(2, N_LAGS + 1)}
+        last = predicted.withColumns({**shifted, "lag_1": F.col(f"passo_{step}")})
+    steps = F.posexplode(F.array(*[f"passo_{k}" for k in range(1, HORIZON + 1)])).alias("_at", "previsao")
+    return last.join(holdout_errors(model, features), SERIES).select(
+        *SERIES, steps, "erro", "n_treino", "n_teste").select(
+        *SERIES, (F.col("_at") + 1).alias("semana_numero"), "previsao", "erro", "n_treino", "n_teste")
 
 
 def all_forecasts(hist: DataFrame) -> DataFrame:
@@ -281,8 +278,14 @@ def forecast_fact(forecasts: DataFrame, recs: DataFrame, calendar: DataFrame) ->
     )
 
 
-def run_profile(weekly: DataFrame, hist: DataFrame, forecasts: DataFrame, stats: DataFrame, as_of: str,
-                last) -> DataFrame:
+def forecast_calendar(hist: DataFrame) -> DataFrame:
+    """The dates every series is forecast for, one row each; none without history."""
+    last = hist.agg(F.max("semana_referencia").alias("last")).filter(F.col("last").isNotNull())
+    return last.select(F.explode(F.sequence(
+        F.date_add("last", 7), F.date_add("last", 7 * HORIZON), F.expr("interval 7 days"))).alias("data_previsao"))
+
+
+def run_profile(weekly: DataFrame, hist: DataFrame, stats: DataFrame, as_of: str) -> DataFrame:
     """One-row profile of a run, from one-row aggregates combined by union and sum."""
     window = weekly.filter(F.col("semana_referencia").between(day(HISTORY_START), training_end(as_of)))
     a = window.agg(
@@ -293,7 +296,7 @@ def run_profile(weekly: DataFrame, hist: DataFrame, forecasts: DataFrame, stats:
     b = hist.select(*SERIES).distinct().agg((F.count(F.lit(1)) * HORIZON).alias("linhas_previsao"))
     tiers = {"ALTA": "pares_alta", "MEDIA": "pares_media", "BAIXA": "pares_baixa", "MUY BAIXA": "pares_muy_baixa"}
     c = stats.agg(*[F.count_if(F.col("nivel_previsibilidade") == k).alias(v) for k, v in tiers.items()])
-    d = forecast_rows(forecasts, last).agg(
+    d = forecast_calendar(hist).agg(
         F.min("data_previsao").alias("primeira_previsao"), F.max("data_previsao").alias("ultima_previsao")
     )
     parts = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True).unionByName(
@@ -322,8 +325,3 @@ def forecast_vs_actual(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:
             "dentro_faixa"
         ),
     )
-
-
-def ceil_share(m: int) -> int:
-    """Holdout rows of a series with ``m`` lagged rows."""
-    return math.ceil(HOLDOUT_SHARE * m)

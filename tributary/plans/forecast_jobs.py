@@ -1,8 +1,8 @@
 """Runnable forecast jobs: each takes a session and the folder of input tables.
 
-A run reads the weekly fact, fits every series once and stores its output in
-the run folder; forecasts and recommendations are both derived from that
-stored output, so no model is fitted twice within a run.
+A run reads the weekly fact, fits one model and stores its output in the run
+folder; forecasts and recommendations are both derived from that stored
+output, so no model is fitted twice within a run.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tributary.operators.maintenance import require_valid
 from tributary.plans import forecast as fc
 from tributary.plans import inventory as inv
 from tributary.plans.inventory_jobs import NOW, load_star
+from tributary.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -121,14 +122,6 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.forecasts.filter(F.col("n_treino").isNotNull()).filter(F.col("semana_numero") == 1)
 
 
-def fit_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fitted boosted-tree model per long series: sizes, trees, leaves and holdout error."""
-    return _models(spark, data_dir).select(
-        "sala_key", "medicamento_key", "n_treino", "n_teste", "n_arvores", "n_folhas",
-        F.round("erro", 2).cast("decimal(10,2)").alias("erro_medio"),
-    )
-
-
 def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute one-step holdout error of each modelled series."""
     return _models(spark, data_dir).select(
@@ -160,19 +153,17 @@ def _extended_calendar(spark: SparkSession, ws: Workspace, dim_time: DataFrame,
 
 def extend_dim_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension extended with the forecast dates of the first run."""
-    ws, r = _run1(spark, data_dir)
-    previsoes = fc.forecast_rows(r.forecasts, r.last)
-    return _extended_calendar(spark, ws, _dim_time(spark, ws), previsoes, "run-1")
+    ws = workspace(spark, data_dir)
+    dates = fc.forecast_calendar(fc.history(ws.weekly, AS_OF))
+    return _extended_calendar(spark, ws, _dim_time(spark, ws), dates, "run-1")
 
 
 def _publish(spark: SparkSession, ws: Workspace, previsoes: DataFrame, recs: DataFrame, calendar: DataFrame,
              tag: str) -> DataFrame:
     fact = fc.forecast_fact(previsoes, recs, calendar)
     path = f"{ws.folder}/{tag}/fact_estoque_forecast"
-    from tributary.sources.tables import replace_table
-
     replace_table(fact, path, keep_if_empty=True)
-    return spark.read.parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 def build_fact_estoque_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +177,9 @@ def build_fact_estoque_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the first run."""
-    ws, r = _run1(spark, data_dir)
-    return fc.run_profile(ws.weekly, r.history, r.forecasts, fc.demand_statistics(r.history), AS_OF, r.last)
+    ws = workspace(spark, data_dir)
+    hist = fc.history(ws.weekly, AS_OF)
+    return fc.run_profile(ws.weekly, hist, fc.demand_statistics(hist), AS_OF)
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
