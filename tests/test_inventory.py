@@ -106,3 +106,24 @@ def test_latest_rows_keep_ties_and_repeats(spark):
                                 (1, dt.date(2026, 5, 1), 12), (2, dt.date(2026, 1, 1), 1)], "k int, w date, lot int")
     got = sorted((r["k"], r["lot"]) for r in rows_at_latest(df, ["k"], "w").collect())
     assert got == [(1, 10), (1, 10), (1, 11), (2, 1)]
+
+
+def test_equal_versions_leave_the_same_row_in_any_order(spark):
+    # Two made-up versions that agree in time and name.
+    rows = [(1, "Rx", "c", "f", None, 2.0, 30, True, "2026-01-01"), (1, "Rx", "c", "f", "acid", 1.0, 30, True, "2026-01-01")]
+    columns = "medicamento_id bigint, nome string, categoria string, fabricante string, principio_ativo string, " \
+              "preco_unitario double, validade_dias_padrao int, armazenamento_refrigerado boolean, createdt string"
+    for order in (rows, rows[::-1]):
+        kept = inv.latest_versions(spark.createDataFrame(order, columns), "medicamento_id", inv.MEDICINE_ATTRS).collect()
+        assert [r["principio_ativo"] for r in kept] == ["acid"]
+
+
+def test_an_empty_source_keeps_the_stored_table_or_creates_an_empty_one(spark, tmp_path):
+    from tributary.sources.tables import replace_table
+
+    path, rows = str(tmp_path / "dim"), spark.range(3)
+    assert not replace_table(rows.limit(0), path, keep_if_empty=True)
+    assert spark.read.schema(rows.schema).parquet(path).count() == 0
+    assert replace_table(rows, path, keep_if_empty=True)
+    assert not replace_table(rows.limit(0), path, keep_if_empty=True)
+    assert spark.read.parquet(path).count() == 3

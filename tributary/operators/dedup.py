@@ -29,11 +29,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[ColumnOrName]) -> DataFrame:
-    """One newest row per key; ``newest_first`` lists sort columns, already descending."""
-    return keep_first(df, keys, newest_first)
-
-
 def rows_at_latest(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Every row whose ``ts`` equals the greatest ``ts`` of its key; ties are all kept.
 

@@ -8,7 +8,6 @@ being read).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +15,6 @@ from pyspark.sql import functions as F
 from tributary.operators.keys import assign_keys, max_key
 
 
-@dataclass
-class LoadReport:
-    """Rows a load inserted and rows it skipped because their key was present."""
-
-    inserted: int
-    skipped: int
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -75,15 +66,6 @@ def upsert(
     return kept.unionByName(fresh)
 
 
-def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``source`` whose ``keys`` are absent from ``target``, and the grown table.
-
-    Existing rows always win; ``source`` must already hold one row per key.
-    """
-    new_rows = source.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(new_rows), new_rows
-
-
 def update_from(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -107,14 +89,6 @@ def update_from(
     return joined.select(*out)
 
 
-def with_audit(df: DataFrame, now: Column, created_col: str, changed_col: str, changed_on_insert: bool) -> DataFrame:
-    """Creation and change times; change time starts at ``now`` or null."""
-    changed = now if changed_on_insert else F.lit(None)
-    return df.withColumns(
-        {created_col: now.cast("timestamp_ntz"), changed_col: changed.cast("timestamp_ntz")}
-    )
-
-
 def get_or_create(entities: DataFrame, names: DataFrame, id_col: str, name_col: str,
                   order: Sequence[str]) -> DataFrame:
     """Entities after resolving ``names`` by exact match and creating the missing ones.

@@ -56,9 +56,13 @@ ALERT_COLUMNS = [
 
 
 def latest_versions(raw: DataFrame, key: str, attrs: Sequence[str], version: str = "createdt") -> DataFrame:
-    """One source row per natural key: distinct rows, the latest ``version`` (ties: greatest name)."""
+    """One source row per natural key: distinct rows, the latest ``version``.
+
+    Ties go to the greatest name and then to the greatest of each other
+    attribute, nulls last, so the same row survives in any input order.
+    """
     rows = raw.filter(F.col(key).isNotNull()).select(key, *attrs, version).distinct()
-    return keep_first(rows, [key], [F.desc_nulls_last(version), F.desc_nulls_last("nome")]).select(key, *attrs)
+    return keep_first(rows, [key], [F.desc_nulls_last(c) for c in (version, "nome", *attrs)]).select(key, *attrs)
 
 
 def empty_dimension(source: DataFrame, key: str, surrogate: str, attrs: Sequence[str]) -> DataFrame:

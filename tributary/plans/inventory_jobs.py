@@ -111,7 +111,7 @@ def build_dim_lote(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = session.run_folder(spark, "dim_lote")
     dim = inv.build_dim_lot(read_table(spark, data_dir, "stock_lots"), ntz(NOW))
     replace_table(dim, folder, keep_if_empty=True)
-    return spark.read.parquet(folder)
+    return spark.read.schema(dim.schema).parquet(folder)
 
 
 def build_dim_tempo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,12 +88,6 @@ def read_snapshot_files(spark: SparkSession, path: str, multi_line: bool = True)
     )
 
 
-def split_corrupt(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split snapshots into loadable rows and the files that failed to parse."""
-    bad = F.col("corrupt_record").isNotNull()
-    return snapshots.filter(~bad), snapshots.filter(bad)
-
-
 def path_day(path_col: str = "file_path"):
     """The date in the ``data=YYYY-MM-DD`` folder of a landed file path."""
     return F.try_to_date(

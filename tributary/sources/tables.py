@@ -12,22 +12,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, partition_column: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int = 8) -> DataFrame:
-    """A relational table read in parallel ranges of ``partition_column``."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in properties.items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower)
-            .option("upperBound", upper)
-            .option("numPartitions", partitions)
-        )
-    return reader.load()
-
-
 def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A master-data CSV export: header line, UTF-8, quoted fields, CRLF or LF ends."""
     return (
@@ -43,9 +27,14 @@ def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_by_day(df: DataFrame, ts_col: str, path: str, day_col: str = "data_captura") -> None:
-    """Write ``df`` partitioned by the UTC date of ``ts_col``, replacing only the days present."""
+    """Write ``df`` partitioned by the UTC date of ``ts_col``, replacing only the days present.
+
+    Rows are gathered by day first, so a day gets a few files of even size
+    instead of one from every task; a very large day is split again.
+    """
     (
         df.withColumn(day_col, F.to_date(F.col(ts_col)))
+        .hint("rebalance", F.col(day_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
@@ -56,10 +45,12 @@ def write_by_day(df: DataFrame, ts_col: str, path: str, day_col: str = "data_cap
 def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False) -> bool:
     """Full refresh of the table at ``path``.
 
-    With ``keep_if_empty`` an empty source leaves the stored table untouched
-    (the emptiness test reads at most one row). Returns whether it wrote.
+    With ``keep_if_empty`` an empty source leaves a stored table untouched, and
+    creates an empty one where there is none (the emptiness test reads at most
+    one row). Returns whether it replaced the rows.
     """
     if keep_if_empty and df.isEmpty():
+        df.limit(0).write.mode("ignore").parquet(path)
         return False
     df.write.mode("overwrite").parquet(path)
     return True
