@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.shared import number_rows
+from tributary.llm.shared import number_rows, with_row_keys
 
 CYCLE = 1024
 
@@ -80,9 +80,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc
     the table needs a weight; names without rows are ignored.
     """
     spark = docs.sparkSession
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).alias("source_name"),
-                        F.xxhash64(F.col(f"`{doc_id}`")).alias("_mixed"))
+    keyed = with_row_keys(docs, "_key")
+    named = keyed.select("_key", F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).alias("source_name"),
+                         F.xxhash64(F.col(f"`{doc_id}`")).alias("_mixed"))
     # Within a source the order is a hash of the identifier, so blocks are alike; repeated rows stay adjacent.
     ranked = number_rows(named, ["source_name"], ["_mixed"], "rank")
     sizes = {r["source_name"]: r["n"] for r in ranked.groupBy("source_name").agg(
@@ -111,7 +111,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc
         "epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(most, F.lit(0)))))
     read = read.withColumn("nth", F.col("source_block") + F.col("epoch") * F.col("n_blocks")).withColumn(
         "turn", F.expr("nth % per_cycle"))
-    return read.join(F.broadcast(turns), ["source_name", "turn"]).select(
-        "row", F.expr(f"nth div per_cycle * {cycle} + cycle_slot").alias("slot"), "source_block",
+    placed = read.join(F.broadcast(turns), ["source_name", "turn"]).select(
+        "_key", F.expr(f"nth div per_cycle * {cycle} + cycle_slot").alias("slot"), "source_block",
         F.col("epoch").cast("int").alias("epoch"), F.expr(f"rank % {block_rows}").cast("int").alias("place"),
     ).where(F.col("slot") < length)
+    rows = keyed.select("_key", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(placed, "_key").select("row", "slot", "source_block", "epoch", "place")

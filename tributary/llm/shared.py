@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +44,21 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column that tells rows apart, even equal ones: the file and position a row is stored at.
+
+    Lets an operator decide over a few narrow columns and fetch whole rows
+    afterwards. A table that does not come from files is written to some first.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias(name)
+    try:
+        return docs.select("*", place)
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return materialise(docs, "rows").select("*", place)
+
+
 def scan_texts(docs: DataFrame, keep: list[str], text: str, make_task: Callable[[], Callable[[list[bytes]], dict]],
                fields: T.StructType) -> DataFrame:
     """Run a Python task over whole texts, in Arrow batches and without a shuffle.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.components import connected_components
-from tributary.llm.shared import materialise, scan_texts
+from tributary.llm.shared import materialise, scan_texts, with_row_keys
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BLOCK = 512
@@ -211,9 +211,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     All columns of ``docs`` are kept. Of rows that repeat the smallest
     identifier, one stays.
     """
-    marked = materialise(with_fingerprints(docs, docs.columns, text, width).select(
-        "row", "fingerprint", F.monotonically_increasing_id().alias("at")), "simhash-rows")
-    order = F.struct(F.col(f"row.`{doc_id}`").isNull().alias("unnamed"), F.col(f"row.`{doc_id}`").alias("id"), "at")
-    groups = near_duplicates(marked.select("fingerprint", order.alias("order")), "order", distance)
-    kept = groups.select(F.col("first.at").alias("at")).distinct()
-    return marked.join(kept, "at", "left_semi").select("row.*")
+    keyed = with_row_keys(docs, "_key")
+    marked = materialise(with_fingerprints(keyed, [doc_id, "_key"], text, width).select(
+        F.col(f"row.`{doc_id}`").alias("id"), "row._key", "fingerprint"), "simhash-rows")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "_key")
+    kept = near_duplicates(marked.select("fingerprint", order.alias("order")), "order", distance)
+    return keyed.join(kept.select("first._key").distinct(), "_key", "left_semi").select(
+        *[F.col(f"`{c}`") for c in docs.columns])
