@@ -141,8 +141,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     rows = known.count()
     if rows > sample_rows:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * sample_rows / rows))
+    # The sampled labels are few by their bound, so the texts need not be shuffled to meet them.
     sample = materialise(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(
-        known, "doc_id").select("toxic", "text"), "toxicity-sample")
+        F.broadcast(known), "doc_id").select("toxic", "text"), "toxicity-sample")
 
     words = materialise(_word_counts(sample), "toxicity-words")
     n1, n0 = words.agg(F.sum("in_toxic"), F.sum("in_other")).first()
