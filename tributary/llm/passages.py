@@ -22,10 +22,10 @@ from tributary.llm.shared import materialise, scan_texts
 #: Lower-cases A-Z and turns every ASCII byte that is neither a digit nor a letter into a space.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-TABLE_BITS = 18
 LANE = 2048
 #: Benchmark text compiled into one searcher; a larger benchmark is searched in several passes.
-PASS_BYTES = 32 << 20
+#: A task holds about 150 times as much in patterns and tables.
+PASS_BYTES = 2 << 20
 
 
 def word_text(text: bytes) -> bytes:
@@ -50,19 +50,20 @@ class _Searcher:
         self.least = min(map(len, patterns))
         self.block = min(8, self.least)
         self.mask = np.uint64((1 << 8 * self.block) - 1)
-        self.shift = np.full(1 << TABLE_BITS, self.least - self.block + 1, np.int32)
+        # Patterns overlap, so they bring a few new blocks each; a table of 16 slots or more a pattern stays sparse.
+        self.unused_bits = np.uint64(64 - max(18, len(patterns).bit_length() + 4))
+        self.shift = np.full(1 << (64 - int(self.unused_bits)), self.least - self.block + 1, np.int32)
         self.ends: dict[int, list[bytes]] = defaultdict(list)
-        blocks, steps = [], []
-        for p in patterns:
-            for end in range(self.block, self.least + 1):
-                blocks.append(int.from_bytes(p[end - self.block:end], "little"))
-                steps.append(self.least - end)
-            self.ends[blocks[-1]].append(p)
-        np.minimum.at(self.shift, self._slot(np.array(blocks, np.uint64)), np.array(steps, np.int32))
-
-    @staticmethod
-    def _slot(blocks: np.ndarray) -> np.ndarray:
-        return (blocks * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
+        heads = np.frombuffer(b"".join(p[:self.least] for p in patterns), np.uint8).reshape(-1, self.least)
+        blocks = np.zeros((len(patterns), 8), np.uint8)
+        for end in range(self.block, self.least + 1):  # later blocks allow shorter shifts, and overwrite
+            blocks[:, :self.block] = heads[:, end - self.block:end]
+            self.shift[self._slot(blocks.view("<u8")[:, 0])] = self.least - end
+        for block, p in zip(blocks.view("<u8")[:, 0].tolist(), patterns):
+            self.ends[block].append(p)
+
+    def _slot(self, blocks: np.ndarray) -> np.ndarray:
+        return (blocks * np.uint64(0x9E3779B97F4A7C15)) >> self.unused_bits
 
     def find(self, text: bytes) -> list[tuple[int, bytes]]:
         """All (start, pattern) occurrences; ``text`` ends with at least eight bytes no pattern has."""
