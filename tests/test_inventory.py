@@ -127,3 +127,23 @@ def test_an_empty_source_keeps_the_stored_table_or_creates_an_empty_one(spark, t
     assert replace_table(rows, path, keep_if_empty=True)
     assert not replace_table(rows.limit(0), path, keep_if_empty=True)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_weekly_fact_keeps_the_least_of_repeats_and_of_two_limits(spark):
+    week, month, late = dt.date(2026, 6, 8), dt.date(2026, 6, 1), dt.date(2026, 6, 15)
+    row = lambda lot, out, end, room=1: (room, 1, lot, week, 10, 0, out, end, False, None)
+    ledger = spark.createDataFrame(
+        [row(1, 3, 7), row(1, 3, 7), row(1, 2, 8), row(1, None, 1), row(2, 1, 9), row(None, 0, 10), row(9, 0, 10), row(1, 5, 5, 2)],
+        "sala_id bigint, medicamento_id bigint, lote_id bigint, semana_referencia date, saldo_inicial int, entradas int, "
+        "saidas int, saldo_final int, ruptura_estoque boolean, valor_venda_unitario decimal(10,2)")
+    number = decimal.Decimal
+    limits = spark.createDataFrame(
+        [(1, 1, month, None, number(1)), (1, 1, month, number(5), number(9)), (1, 1, month, number(5), number(8)),
+         (1, 1, late, number(1), number(1)), (2, 1, late, number(1), number(1))],
+        "sala_id bigint, medicamento_id bigint, mes_referencia date, limite_inferior decimal(10,2), limite_superior decimal(10,2)")
+    rooms = spark.createDataFrame([(1, 10), (2, 20)], "sala_id bigint, sala_key bigint")
+    medicines = spark.createDataFrame([(1, 30)], "medicamento_id bigint, medicamento_key bigint")
+    lots = spark.createDataFrame([(1, 41), (2, 42)], "lote_id bigint, lote_key bigint")
+    fact = inv.build_weekly_fact(ledger, rooms, medicines, lots, limits, ntz("2026-07-01 00:00:00")).collect()
+    assert sorted((r["sala_key"], r["lote_key"], r["saidas"], r["limite_superior"]) for r in fact) == [
+        (10, 41, 2, 8), (10, 42, 1, 8), (20, 41, 5, None)]

@@ -186,15 +186,15 @@ def build_weekly_fact(movements: DataFrame, dim_room: DataFrame, dim_product: Da
     Among candidates of one grain (re-appended rows, corrections, or two
     limits), the least by the measure columns ascending, nulls last, is kept.
     """
-    joined = attach_monthly_limits(movements, limits, truncate_both=False)
-    joined = resolve_keys(joined, dim_room, dim_product, dim_lot)
-    order = [
-        F.asc_nulls_last(c) for c in [
-            "saldo_inicial", "entradas", "saidas", "saldo_final", "ruptura_estoque",
-            "valor_venda_unitario", "limite_inferior", "limite_superior",
-        ]
-    ]
-    one = keep_first(joined, ["sala_key", "medicamento_key", "lote_key", "semana_referencia"], order)
+    # A grain lies in one month, so the least ledger row and the least limits make the least candidate:
+    # both sides are reduced before they meet, and no join multiplies rows.
+    grain = ["sala_id", "medicamento_id", "lote_id", "semana_referencia"]
+    measures = ["saldo_inicial", "entradas", "saidas", "saldo_final", "ruptura_estoque", "valor_venda_unitario"]
+    ledger = keep_first(movements.select(*grain, *measures).dropna(subset=grain[:3]), grain,
+                        [F.asc_nulls_last(c) for c in measures])
+    month_limits = keep_first(limits, ["sala_id", "medicamento_id", "mes_referencia"],
+                              [F.asc_nulls_last(c) for c in ("limite_inferior", "limite_superior")])
+    one = attach_monthly_limits(resolve_keys(ledger, dim_room, dim_product, dim_lot), month_limits, truncate_both=False)
     return unique_ids(one, "fact_key").select(
         *WEEKLY_FACT_COLUMNS[:-2],
         now.cast("timestamp_ntz").alias("createdtm"),
