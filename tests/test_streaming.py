@@ -5,6 +5,7 @@ Snapshot documents here are small invented examples built by the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from collections import Counter
@@ -43,6 +44,25 @@ def test_stream_in_waves_equals_full_rebuild(spark, tmp_path):
     assert Counter(tuple(r) for r in activity.collect()) == Counter(tuple(r) for r in tl.active_per_hour(full).collect())
 
 
+def test_late_pings_correct_stored_intervals(spark, tmp_path):
+    source, silver, ckpt, gold = (str(tmp_path / n) for n in ("landing", "silver", "ckpt", "gold"))
+    waves = [[("1", "2026-07-10T23:59:00Z"), ("2", "2026-07-12T00:01:00Z")],
+             [("2", "2026-07-11T12:00:00Z"), ("1", "2026-07-11T12:00:30Z")],  # between two stored days
+             [("1", "2026-07-10T23:58:00Z"), ("2", "2026-07-12T00:01:00.5Z")]]
+    for i, pings in enumerate(waves):
+        landed = snapshot(f"bronze/data=2026-07-13/{i}.json", [route(c, "A", [vehicle("v", at)]) for c, at in pings])
+        frame(spark, [landed]).coalesce(1).write.mode("append").parquet(source)
+        stream.run_available(spark, source, silver, ckpt, gold_path=gold)
+    gaps: dict[int, list[float]] = {}
+    at = lambda ping: dt.datetime.fromisoformat(ping[1])
+    ordered = sorted((p for wave in waves for p in wave), key=at)
+    for before, ping in zip(ordered, ordered[1:]):
+        gaps.setdefault(int(ping[0]), []).append((at(ping) - at(before)).total_seconds())
+    got = {r["codigo_linha"]: (r["intervalo_medio_segundos"], r["qtd_intervalos_calculados"])
+           for r in tl.read_intervals(spark, gold).collect()}
+    assert got == {c: (pytest.approx(sum(g) / len(g)), len(g)) for c, g in gaps.items()}
+
+
 def test_restart_without_new_files_does_no_work(spark, tmp_path):
     source, silver, ckpt = (str(tmp_path / n) for n in ("landing", "silver", "ckpt"))
     frame(spark, FILES[:2]).coalesce(1).write.mode("append").parquet(source)

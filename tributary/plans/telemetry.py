@@ -333,34 +333,48 @@ def route_daily_activity(silver: DataFrame) -> DataFrame:
     )
 
 
-def gap_seconds(df: DataFrame, key: str, ts: str) -> DataFrame:
-    """Fractional seconds since the key's previous row by ``ts``; null for its first row."""
-    w = Window.partitionBy(key).orderBy(ts)
-    micros = F.unix_micros(F.col(ts))
-    return df.withColumn("gap", (micros - F.lag(micros).over(w)) / F.lit(1_000_000.0))
+def daily_gaps(silver: DataFrame) -> DataFrame:
+    """Per vehicle, UTC capture day and route: total and number of the gaps within the day, first and last ping.
 
+    Gaps are taken per vehicle across routes, in microseconds; a gap belongs
+    to the route of the later ping.
+    """
+    at = F.unix_micros("timestamp_captura")
+    pings = silver.filter(F.col("prefixo_veiculo").isNotNull()).select(
+        F.to_date("timestamp_captura").alias("dia"), "prefixo_veiculo", "codigo_linha", at.alias("at"))
+    before = F.lag("at").over(Window.partitionBy("prefixo_veiculo", "dia").orderBy("at"))
+    return pings.withColumn("gap", F.col("at") - before).groupBy("dia", "prefixo_veiculo", "codigo_linha").agg(
+        F.sum("gap").alias("soma"), F.count("gap").alias("qtd"),
+        F.min("at").alias("primeira"), F.max("at").alias("ultima"))
 
-def reporting_intervals(silver: DataFrame) -> DataFrame:
-    """Mean gap, gap count and gap count + 1 per vehicle and route.
 
-    Gaps are taken per vehicle across routes and days; rows with a null route
-    are dropped only after the gap is known.
+def intervals_of_days(daily: DataFrame) -> DataFrame:
+    """Mean gap, gap count and gap count + 1 per vehicle and route, from ``daily_gaps`` rows.
+
+    The gap from a vehicle's last ping of one day to its first of the next is
+    added here. Rows with a null route are dropped only after that.
     """
-    gaps = gap_seconds(
-        silver.filter(F.col("prefixo_veiculo").isNotNull()).select(
-            "prefixo_veiculo", "codigo_linha", "timestamp_captura"
-        ),
-        "prefixo_veiculo",
-        "timestamp_captura",
-    )
+    edges = daily.groupBy("prefixo_veiculo", "dia").agg(
+        F.min(F.struct("primeira", "codigo_linha")).alias("abre"), F.max("ultima").alias("ultima"))
+    night = F.col("abre.primeira") - F.lag("ultima").over(Window.partitionBy("prefixo_veiculo").orderBy("dia"))
+    across = edges.select("prefixo_veiculo", "abre.codigo_linha", night.alias("soma")).withColumn(
+        "qtd", F.col("soma").isNotNull().cast("bigint"))
+    gaps = daily.select("prefixo_veiculo", "codigo_linha", "soma", "qtd").unionByName(across)
     return (
         gaps.filter(F.col("codigo_linha").isNotNull())
         .groupBy("prefixo_veiculo", "codigo_linha")
-        .agg(F.avg("gap").alias("intervalo_medio_segundos"), F.count("gap").alias("qtd_intervalos_calculados"))
-        .withColumn("qtd_capturas_total", F.col("qtd_intervalos_calculados") + F.lit(1))
+        .agg(F.sum("soma").alias("soma"), F.sum("qtd").alias("qtd_intervalos_calculados"))
+        .select("prefixo_veiculo", "codigo_linha",
+                (F.try_divide("soma", "qtd_intervalos_calculados") / F.lit(1e6)).alias("intervalo_medio_segundos"),
+                "qtd_intervalos_calculados", (F.col("qtd_intervalos_calculados") + 1).alias("qtd_capturas_total"))
     )
 
 
+def reporting_intervals(silver: DataFrame) -> DataFrame:
+    """Mean gap, gap count and gap count + 1 per vehicle and route, over all of Silver."""
+    return intervals_of_days(daily_gaps(silver))
+
+
 def ordered_activity(gold: DataFrame) -> DataFrame:
     """Activity in hour, then route order."""
     return gold.orderBy("data_hora", "codigo_linha", "letreiro_linha")
@@ -374,6 +388,9 @@ def ordered_intervals(gold: DataFrame) -> DataFrame:
 ACTIVITY_TABLE = "veiculos_ativos_por_linha_hora"
 INTERVAL_TABLE = "intervalo_atualizacao_por_veiculo"
 ACTIVITY_SCHEMA = "codigo_linha bigint, letreiro_linha string, data_hora timestamp, qtd_veiculos_ativos bigint"
+DAILY_GAPS_TABLE = "intervalos_por_dia"
+DAILY_GAPS_SCHEMA = ("prefixo_veiculo string, codigo_linha bigint, soma bigint, qtd bigint, primeira bigint, "
+                     "ultima bigint, dia date")
 INTERVAL_SCHEMA = ("prefixo_veiculo string, codigo_linha bigint, intervalo_medio_segundos double, "
                    "qtd_intervalos_calculados bigint, qtd_capturas_total bigint")
 ACTIVITY_COLUMNS = ["codigo_linha", "letreiro_linha", "data_hora", "qtd_veiculos_ativos"]
@@ -382,21 +399,18 @@ ACTIVITY_COLUMNS = ["codigo_linha", "letreiro_linha", "data_hora", "qtd_veiculos
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, days: Sequence | None = None) -> None:
     """Recompute the Gold tables from stored Silver and replace them.
 
-    The activity table is stored by UTC day of its hour. Hours never cross
-    days, so with ``days`` (the capture days a batch touched) only those Silver
-    partitions are read and only those activity days are rewritten. Reporting
-    gaps chain across days per vehicle, so the interval table is recomputed
-    in full.
+    Activity and the gaps within a day are stored by UTC day. With ``days``
+    (the capture days a batch touched) only those Silver partitions are read
+    and only those days are rewritten. The interval table follows from the
+    stored gaps, one row per vehicle, route and day, not from the pings.
     """
-    silver = read_silver(spark, silver_path)
-    touched = silver if days is None else read_silver(spark, silver_path, days)
-    activity = active_per_hour(touched).withColumn("dia", F.to_date("data_hora"))
-    writer = ordered_activity(activity).write.partitionBy("dia")
-    if days is None:
-        writer.mode("overwrite").parquet(f"{gold_path}/{ACTIVITY_TABLE}")
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{gold_path}/{ACTIVITY_TABLE}")
-    ordered_intervals(reporting_intervals(silver)).write.mode("overwrite").parquet(f"{gold_path}/{INTERVAL_TABLE}")
+    silver = read_silver(spark, silver_path, days)
+    activity = active_per_hour(silver).withColumn("dia", F.to_date("data_hora"))
+    for table, name in ((activity, ACTIVITY_TABLE), (daily_gaps(silver), DAILY_GAPS_TABLE)):
+        table.hint("rebalance", F.col("dia")).write.partitionBy("dia").mode("overwrite").option(
+            "partitionOverwriteMode", "static" if days is None else "dynamic").parquet(f"{gold_path}/{name}")
+    daily = spark.read.schema(DAILY_GAPS_SCHEMA).parquet(f"{gold_path}/{DAILY_GAPS_TABLE}")
+    intervals_of_days(daily).write.mode("overwrite").parquet(f"{gold_path}/{INTERVAL_TABLE}")
 
 
 def read_activity(spark: SparkSession, gold_path: str) -> DataFrame:

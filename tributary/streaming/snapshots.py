@@ -9,8 +9,8 @@ their age (no watermark) and land in their own capture day. A replayed batch
 adds nothing, because its rows are already stored.
 
 After the merge the Gold tables are recomputed from Silver, so late pings
-correct earlier hours and intervals: the activity of the touched capture days
-is rewritten, and the intervals, whose gaps chain across days, in full.
+correct earlier hours and intervals: activity and gaps of the touched capture
+days are rewritten, and the intervals are put together from all days' gaps.
 Distinct counts over an unbounded history are not supported as streaming
 state, and this recompute is exact.
 """
