@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tributary.session import run_folder
 
+#: Texts a task works on at once, which bounds the memory its intermediate arrays take.
+SCAN_ROWS = 2048
+
 _shipped: set[str] = set()
 
 
@@ -80,9 +83,11 @@ def scan_texts(docs: DataFrame, keep: list[str], text: str, make_task: Callable[
         task = make_task()
         types = to_arrow_schema(fields)
         for batch in batches:
-            made = task(batch.column("text").to_pylist())
-            columns = [pa.array(made[n], types.field(n).type) for n in names]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", *names])
+            for start in range(0, batch.num_rows, SCAN_ROWS):
+                part = batch.slice(start, SCAN_ROWS)
+                made = task(part.column("text").to_pylist())
+                columns = [pa.array(made[n], types.field(n).type) for n in names]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", *names])
 
     return packed.mapInArrow(run, schema)
 
