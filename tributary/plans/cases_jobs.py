@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.functions.parsing import ntz
@@ -98,6 +99,25 @@ def refresh_case_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir)
 
 
+def daily_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run: register requested cases, collect responses for all cases, refresh every case.
+
+    The run works on its own copy of the status log, to which the collected
+    statuses are appended. The refreshed cases, with their client's name, are
+    written at once: all or none.
+    """
+    folder, _, clients, cases = _registration(spark, data_dir)
+    log_path = f"{folder}/status_log"
+    read_table(spark, data_dir, "case_statuses").write.parquet(log_path)
+    append_rows(cs.match_responses(cases, read_table(spark, data_dir, "court_responses"), ntz(NOW)), log_path)
+    latest = cs.latest_status(spark.read.parquet(log_path), cases)
+    names = clients.select(F.col("id").alias("cliente_id"), F.col("nome").alias("cliente_nome"))
+    refreshed = cs.refresh_cases(cases, latest, ntz(NOW)).join(names, "cliente_id", "left").select(
+        "id", "cliente_id", "cliente_nome", "numero_processo", "tribunal_alias", *cs.CASE_FIELDS)
+    refreshed.write.parquet(f"{folder}/processos_atualizados")
+    return spark.read.parquet(f"{folder}/processos_atualizados")
+
+
 def last_case_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recent docket movement of each case's latest status."""
     return cs.last_movement(_latest(spark, data_dir)[1])

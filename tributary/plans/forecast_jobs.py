@@ -142,6 +142,13 @@ def build_recomendacoes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_recs(spark, ws, r, None, NOW, "run-1")
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order now, from the first run's recommendations."""
+    ws, r = _run1(spark, data_dir)
+    recs = _store_recs(spark, ws, r, None, NOW, "run-1")
+    return inv.replenishment(recs, ws.weekly, ws.star.dim_product)
+
+
 def _dim_time(spark: SparkSession, ws: Workspace) -> DataFrame:
     return _stored(spark, inv.build_dim_time(ws.star.movements, ntz(NOW)), f"{ws.folder}/dim_tempo")
 

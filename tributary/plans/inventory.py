@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import stock
@@ -293,8 +293,6 @@ def abc_curve(weekly: DataFrame) -> DataFrame:
     The ranking runs over one row per medicine, a table bounded by the
     medicine master.
     """
-    from pyspark.sql import Window
-
     value = F.when(F.col("saidas").isNotNull() & F.col("valor_venda_unitario").isNotNull(),
                    F.col("saidas").cast("decimal(20,0)") * F.col("valor_venda_unitario"))
     per_med = weekly.groupBy("medicamento_key").agg(
@@ -360,3 +358,50 @@ def seasonality_index(weekly: DataFrame) -> DataFrame:
         "medicamento_key", "mes", "media_mes", "media_geral",
         F.when(F.col("media_geral") != 0, F.col("media_mes") / F.col("media_geral")).alias("indice"),
     )
+
+
+# --------------------------------------------------------------------------- planning
+
+
+def expiry_losses(weekly: DataFrame, dim_lot: DataFrame, as_of: str, days: int = 28) -> DataFrame:
+    """Units and value of each lot in stock that expire before they are sold.
+
+    Lots of a room and medicine's latest week sell first-expired-first-out at
+    the mean daily outflow of the last ``days`` days. With D the daily demand,
+    T a lot's days to expiry and E the running stock, the units sold up to a
+    lot are E + min(0, min over the lots so far of (D * T - E)): running
+    window aggregates instead of a loop. All sums are whole numbers, in units
+    of 1 / ``days``. Lots without an expiry date lose nothing and sell last.
+    """
+    pair = ["sala_key", "medicamento_key"]
+    recent = weekly.filter(F.col("semana_referencia").between(F.date_sub(day(as_of), days), day(as_of)))
+    demand = recent.groupBy(*pair).agg(F.sum("saidas").alias("outflow"))
+    lots = rows_at_latest(weekly, pair, "semana_referencia").join(
+        dim_lot.select("lote_key", "data_validade"), "lote_key", "left").join(demand, pair, "left").select(
+        *pair, "lote_key", "data_validade", "valor_venda_unitario",
+        F.greatest("saldo_final", F.lit(0)).alias("estoque"),
+        (F.greatest(F.coalesce("outflow", F.lit(0)), F.lit(0))
+         * F.greatest(F.datediff("data_validade", day(as_of)), F.lit(0))).alias("sellable"))
+    ordered = Window.partitionBy(*pair).orderBy(F.asc_nulls_last("data_validade"), "lote_key")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sellable = F.when(F.col("data_validade").isNotNull(), F.col("sellable"))
+    short = lots.withColumn("spare", sellable - days * F.sum("estoque").over(so_far)).withColumn(
+        "short", F.least(F.lit(0), F.min("spare").over(so_far)))
+    lost = F.lag("short", 1, 0).over(ordered) - F.col("short")
+    units = F.when(F.col("data_validade").isNull(), 0).otherwise(lost).cast("decimal(18,0)") / F.lit(days).cast("decimal(5,0)")
+    return short.withColumn("perda_unidades", F.round(units, 2).cast("decimal(12,2)")).select(
+        *pair, "lote_key", "data_validade", "estoque", "perda_unidades",
+        (F.col("perda_unidades") * F.col("valor_venda_unitario")).cast("decimal(22,4)").alias("valor_perda"))
+
+
+def replenishment(recommendations: DataFrame, weekly: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units and money that lift each pair's current stock to its recommended four-week stock."""
+    pair = ["sala_key", "medicamento_key"]
+    stock_now = rows_at_latest(weekly, pair, "semana_referencia").groupBy(*pair).agg(
+        F.sum("saldo_final").cast("bigint").alias("saldo_atual"))
+    gap = F.ceil(F.col("estoque_recomendado_4s") - F.col("saldo_atual")).cast("bigint")
+    return recommendations.select(*pair, "estoque_recomendado_4s").join(stock_now, pair).join(
+        dim_product.select("medicamento_key", "preco_unitario"), "medicamento_key").withColumn(
+        "qtd_repor", F.greatest(gap, F.lit(0).cast("bigint"))).select(
+        *pair, "saldo_atual", "estoque_recomendado_4s", "qtd_repor", "preco_unitario",
+        (F.col("qtd_repor").cast("decimal(9,0)") * F.col("preco_unitario")).cast("decimal(20,2)").alias("valor_reposicao"))

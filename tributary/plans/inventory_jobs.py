@@ -51,8 +51,11 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_star(spark: SparkSession, data_dir: str, now: str = NOW) -> Star:
-    """Read the raw inventory tables and store the room, medicine and lot dimensions."""
+def load_star(spark: SparkSession, data_dir: str, now: str = NOW, movements: DataFrame | None = None) -> Star:
+    """Read the raw inventory tables and store the room, medicine and lot dimensions.
+
+    ``movements`` takes the place of the ledger in ``data_dir``.
+    """
     session.prepare(spark)
     folder = session.run_folder(spark, "star")
     rooms = read_table(spark, data_dir, "stock_rooms")
@@ -63,7 +66,7 @@ def load_star(spark: SparkSession, data_dir: str, now: str = NOW) -> Star:
     dim_lot = _stored(spark, inv.build_dim_lot(lots, ntz(now)), f"{folder}/dim_lote")
     return Star(
         folder=folder,
-        movements=read_table(spark, data_dir, "stock_movements"),
+        movements=read_table(spark, data_dir, "stock_movements") if movements is None else movements,
         lots=lots,
         limits=read_table(spark, data_dir, "monthly_limits"),
         dim_room=dim_room,
@@ -135,8 +138,8 @@ def build_fact_estoque_atual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, star.current(), f"{star.folder}/fact_estoque_atual")
 
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = load_star(spark, data_dir)
+def publish_alerts(spark: SparkSession, star: Star) -> DataFrame:
+    """Write both stock facts and then the alerts of one star schema; returns the alerts."""
     weekly = _stored(spark, star.weekly(), f"{star.folder}/fact_estoque_semanal")
     current = _stored(spark, star.current(), f"{star.folder}/fact_estoque_atual")
     alerts = inv.build_alerts(current, weekly, star.dim_lot, AS_OF, ntz(NOW))
@@ -148,12 +151,12 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_alerta_estoque(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock alerts of the current-stock rows as of the first of July 2026."""
-    return _alerts(spark, data_dir)
+    return publish_alerts(spark, load_star(spark, data_dir))
 
 
 def alert_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows per level, largest first."""
-    return inv.alert_summary(_alerts(spark, data_dir))
+    return inv.alert_summary(publish_alerts(spark, load_star(spark, data_dir)))
 
 
 def trailing_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,15 +191,22 @@ def expiry_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.expiry_flags(star.current(), star.dim_lot, AS_OF)
 
 
+def expiry_loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and value per lot in stock that will expire unsold."""
+    star = load_star(spark, data_dir)
+    weekly = _stored(spark, star.weekly(), f"{star.folder}/fact_estoque_semanal")
+    return inv.expiry_losses(weekly, star.dim_lot, AS_OF)
+
+
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality index per medicine and calendar month."""
     return inv.seasonality_index(load_star(spark, data_dir).weekly())
 
 
-def dim_cliente_from(spark: SparkSession, clients: DataFrame) -> DataFrame:
-    """Customer dimension after a first load of ``clients`` (customer-master columns)."""
+def build_dim_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load of the customer dimension into an empty target."""
     session.prepare(spark)
     folder = session.run_folder(spark, "dim_cliente")
-    dim = inv.build_dim_client(clients, None, ntz(NOW))
+    dim = inv.build_dim_client(read_table(spark, data_dir, "pharmacy_customers"), None, ntz(NOW))
     require_valid(dim, not_null=["cliente_key", "cliente_id"], unique=[["cliente_id"]])
     return _stored(spark, dim, folder)

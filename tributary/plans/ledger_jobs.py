@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary import session
+from tributary.plans import inventory as inv
+from tributary.plans import inventory_jobs
 from tributary.plans import ledger as lg
 from tributary.sources.tables import append_rows, read_table
 
+log = logging.getLogger(__name__)
+
 # The ledger is brought up to this date.
 AS_OF = "2026-08-31"
 
@@ -56,3 +62,30 @@ def extend_weekly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = session.run_folder(spark, "stock_movements_appended")
     append_rows(new, folder)
     return spark.read.parquet(folder)
+
+
+def post_missing_weeks(spark: SparkSession, data_dir: str, ledger_path: str, as_of: str) -> DataFrame:
+    """Append the weeks missing up to ``as_of`` to the stored ledger, and return the grown ledger.
+
+    Flows, lots and prices come from ``data_dir``. Once posted, a week is no
+    longer missing, so a second call appends nothing.
+    """
+    new = lg.extend_movements(spark.read.parquet(ledger_path), _read(spark, data_dir, "pending_flows"),
+                              read_table(spark, data_dir, "stock_lots"), read_table(spark, data_dir, "medicines"), as_of)
+    append_rows(new, ledger_path)
+    return spark.read.parquet(ledger_path)
+
+
+def weekly_stock_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run: post missing weeks, rebuild dimensions and facts from the grown ledger, publish alerts.
+
+    The run works on its own copy of the ledger; the input stays as it is.
+    """
+    movements = _read(spark, data_dir, "stock_movements")
+    path = session.run_folder(spark, "stock_movements")
+    movements.write.parquet(path)
+    grown = post_missing_weeks(spark, data_dir, path, inventory_jobs.AS_OF)
+    alerts = inventory_jobs.publish_alerts(spark, inventory_jobs.load_star(spark, data_dir, movements=grown))
+    for row in inv.alert_summary(alerts).collect():
+        log.info("alerts level=%s rows=%d", row["nivel_alerta"], row["qtd"])
+    return alerts

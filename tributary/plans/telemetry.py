@@ -34,6 +34,8 @@ FLAT_COLUMNS = [
     "cl", "c", "sl", "qv", "p", "a", "ta", "px", "py",
 ]
 
+EARTH_RADIUS_KM = 6371.0
+
 SILVER_COLUMNS = [
     "ingestion_timestamp_utc", "hora_referencia_api", "codigo_linha", "letreiro_linha",
     "sentido", "qtd_veiculos_linha", "prefixo_veiculo", "acessivel", "timestamp_captura",
@@ -333,6 +335,33 @@ def route_daily_activity(silver: DataFrame) -> DataFrame:
     )
 
 
+def route_speed(silver: DataFrame, longest_gap: int = 900) -> DataFrame:
+    """Average speed per route and UTC hour, from the legs between consecutive pings of each vehicle.
+
+    A leg counts if both pings are on one known route, at most ``longest_gap``
+    seconds apart and have possible coordinates. Its length is the great-circle
+    distance; the hour is that of its first ping. Speed is total distance over
+    total time, so standing time counts.
+    """
+    ping = ["timestamp_captura", "codigo_linha", "latitude", "longitude"]
+    following = F.lead(F.struct(*ping)).over(Window.partitionBy("prefixo_veiculo").orderBy("timestamp_captura"))
+    legs = silver.filter(F.col("prefixo_veiculo").isNotNull()).select("prefixo_veiculo", *ping).select(
+        *ping, following.alias("next"))
+    seconds = (F.unix_micros("next.timestamp_captura") - F.unix_micros("timestamp_captura")) / 1e6
+    possible = [F.col(f"{at}latitude").between(-90, 90) & F.col(f"{at}longitude").between(-180, 180) for at in ("", "next.")]
+    lat, next_lat = F.radians("latitude"), F.radians("next.latitude")
+    half_chord = (F.pow(F.sin((next_lat - lat) / 2), 2) + F.cos(lat) * F.cos(next_lat)
+                  * F.pow(F.sin(F.radians(F.col("next.longitude") - F.col("longitude")) / 2), 2))
+    counted = legs.filter((F.col("codigo_linha") == F.col("next.codigo_linha")) & (seconds <= longest_gap)
+                          & possible[0] & possible[1])
+    return counted.select(
+        "codigo_linha", F.date_trunc("hour", "timestamp_captura").alias("data_hora"), seconds.alias("seconds"),
+        (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))).alias("km"),
+    ).groupBy("codigo_linha", "data_hora").agg(
+        F.count(F.lit(1)).alias("qtd_trechos"), F.sum("km").alias("distancia_km"),
+        (F.sum("km") / (F.sum("seconds") / 3600)).alias("velocidade_media_kmh"))
+
+
 def daily_gaps(silver: DataFrame) -> DataFrame:
     """Per vehicle, UTC capture day and route: total and number of the gaps within the day, first and last ping.
 

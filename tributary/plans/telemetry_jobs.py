@@ -59,6 +59,12 @@ def route_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.route_daily_activity(silver)
 
 
+def route_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speed per route and UTC hour of the written Silver."""
+    _, silver = _written_silver(spark, data_dir)
+    return tl.route_speed(silver)
+
+
 def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row audit of a full Silver load."""
     return tl.load_audit(_snapshots(spark, data_dir))

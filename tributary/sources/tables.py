@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Stands for a missing CSV field while it is read; no text holds a lone control character as its whole value.
+NO_VALUE = "\u0001"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` stored as Parquet under ``root`` (``root/name.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A master-data CSV export: header line, UTF-8, quoted fields, CRLF or LF ends."""
+def read_master_csv(spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\r\n") -> DataFrame:
+    """A master-data CSV export: header line, UTF-8, quoted fields, records ended by ``line_end``.
+
+    Values come back as exported: a field with nothing in it is null, ``""`` is
+    the empty text, and blanks, backslashes and line breaks stay.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
@@ -21,6 +29,9 @@ def read_master_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("lineSep", line_end)
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
