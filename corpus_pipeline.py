@@ -35,15 +35,18 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target shares: every document stays, small sources repeat."""
+    """Bring sources to their target shares: every document stays, small sources repeat.
+
+    The rows are sorted into the mixed sequence, which the files they are written to keep.
+    """
     prepare(spark)
-    return mixing.mix_sources(docs).select("row.*")
+    return mixing.mix_sources(docs).orderBy("slot", "place").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token files, and return each one's place in them."""
+    """Write the documents as token files in their stored order, and return each one's place in them."""
     prepare(spark)
-    return token_files.token_files(docs, tokenizer_json())
+    return token_files.token_files(docs, tokenizer_json(), stored_order=True)
 
 
 STAGES = [

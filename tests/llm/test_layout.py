@@ -12,8 +12,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tributary.llm import mixing, sharding, token_files
-from tributary.llm.shared import number_rows
+from tributary.llm.shared import materialise, number_rows
 
 
 def test_every_prefix_of_a_cycle_is_within_one_block_of_its_target():
@@ -120,3 +121,17 @@ def test_token_files_hold_what_the_tokenizer_gives(odd_docs, odd_rows, unnamed_d
         start += len(ids)
     assert token_files.token_files(unnamed_docs, tokenizer_json()).count() == unnamed_docs.count()
     assert token_files.token_files(no_docs, tokenizer_json()).count() == 0
+
+
+def test_token_files_of_the_pipeline_keep_the_mixed_order(spark):
+    rows = [(i, f"text {i}", "big" if i % 10 else "small") for i in range(2000)]
+    docs = materialise(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "mixing-test")
+    want = [r.doc_id for r in mixing.mix_sources(docs).orderBy("slot", "place").select("row.doc_id").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files
+    try:
+        mixed = materialise(corpus_pipeline.mix_to_weights(spark, docs, ""), "mixed-test")
+        assert len(mixed.inputFiles()) > 1
+        got = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(want) > len(rows) and [r.doc_id for r in got] == want

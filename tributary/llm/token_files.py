@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.shared import WordMemory, materialise, ship_package
+from tributary.llm.shared import WordMemory, materialise, ship_package, with_row_keys
 from tributary.session import run_folder
 
 BLOCK = 1024
@@ -191,9 +191,12 @@ def _word_ids(tokenizer_json: str) -> WordMemory:
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = 1, doc_id: str = "doc_id",
-                      text: str = "text") -> DataFrame:
+                      text: str = "text", stored_order: bool = False) -> DataFrame:
     """Encode every text, end it with ``end_id``, and write token files in ascending order of ``doc_id``.
 
+    With ``stored_order`` the documents keep the order in which they are
+    stored instead: by file, and by position in the file.
+
     Returns one row per file: ``part`` (files in order), ``path``, ``n_docs``
     and ``n_ids``. These rows name the files that count: a task that was run
     twice leaves a file that none of them names.
@@ -222,8 +225,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         yield pa.RecordBatch.from_pylist([{
             "part": context.partitionId(), "path": path, "n_docs": len(writer.ends), "n_ids": total}])
 
-    ordered = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), F.coalesce(
-        F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text")).orderBy("doc_id")
+    columns = [F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"),
+               F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text")]
+    if stored_order:
+        # Part numbers have five digits or more, so a longer file name is a later one.
+        ordered = with_row_keys(docs, "_stored").select(*columns, "_stored").orderBy(
+            F.length("_stored.file"), "_stored.file", "_stored.at").select("doc_id", "text")
+    else:
+        ordered = docs.select(*columns).orderBy("doc_id")
     return materialise(ordered.mapInArrow(write, "part bigint, path string, n_docs bigint, n_ids bigint"), "token-files")
 
 
@@ -249,8 +258,9 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def token_files(docs: DataFrame, tokenizer_json: str, end_id: int = 1, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
+                text: str = "text", stored_order: bool = False) -> DataFrame:
     """Write ``docs`` as token files in a new shared folder, and return what a reader finds in them."""
     folder = run_folder(docs.sparkSession, "tokens")
     folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
-    return read_token_files(write_token_files(docs, tokenizer_json, folder, end_id, doc_id, text), folder)
+    return read_token_files(write_token_files(
+        docs, tokenizer_json, folder, end_id, doc_id, text, stored_order), folder)
