@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import math
 import os
 import random
@@ -17,32 +18,36 @@ from tributary.llm import mixing, sharding, token_files
 from tributary.llm.shared import materialise, number_rows
 
 
-def test_every_prefix_of_a_cycle_is_within_one_block_of_its_target():
+def test_every_prefix_is_within_one_block_of_the_given_weights():
     rng = random.Random(4)
-    for sources in (1, 2, 7, 60):
-        slots = mixing.share_cycle({f"s{i}": rng.random() ** 3 + 1e-6 for i in range(sources)}, 256)
-        assert sum(slots.values()) == 256 and min(slots.values()) >= 1
-        seen = Counter()
-        for at, (source, j, slot) in enumerate(mixing.one_cycle(slots, 256), 1):
-            assert slot == at - 1 and j == seen[source]
+    for sources in (1, 2, 7, 20, 60, 1500):
+        given = [rng.random() ** 3 + 1e-6 for _ in range(sources)] if sources != 20 else [1.0] * 20
+        share, seen = np.array(given) / math.fsum(given), np.zeros(sources)
+        order = mixing.slots_in_order(mixing.whole_weights(given), [0] * sources)
+        for at, source in enumerate(itertools.islice(order, 10_000), 1):
             seen[source] += 1
-            assert all(abs(seen[s] - at * n / 256) < 1 for s, n in slots.items())
+            assert np.abs(seen - at * share).max() < 1 + 1e-9
+
+
+def test_a_tiny_source_is_repeated_only_as_often_as_its_weight_asks():
+    weights = mixing.whole_weights([75_000 ** 0.7] * 20 + [1.0])
+    _, done = mixing.walk(weights, [4688] * 20 + [1])
+    assert abs(done[-1] - sum(done) * weights[-1] / sum(weights)) < 1 and done[-1] <= 3
 
 
 def test_mixed_sequence_holds_all_rows_at_the_target_weights(spark):
     sizes, weights = {"big": 900, "mid": 200, "small": 30}, {"big": 0.5, "mid": 0.3, "small": 0.2, "absent": 1.0}
     rows = [(f"{s}{i}", s) for s, n in sizes.items() for i in range(n)]
-    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id string, source string"), weights, block_rows=10).collect()
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id string, source string"), weights, block_rows=10, span=50).collect()
     blocks = {r.slot: (r.row.source, r.source_block, r.epoch) for r in got}
     assert sorted(blocks) == list(range(len(blocks)))
     assert {r.row.doc_id for r in got} == {d for d, _ in rows}
-    target = mixing.share_cycle({s: weights[s] for s in sizes}, mixing.CYCLE)
     seen = Counter()
     for slot in range(len(blocks)):
         source, block, epoch = blocks[slot]
         assert seen[source] == epoch * math.ceil(sizes[source] / 10) + block
         seen[source] += 1
-        assert all(abs(seen[s] - (slot + 1) * n / mixing.CYCLE) < 1 for s, n in target.items())
+        assert all(abs(seen[s] - (slot + 1) * weights[s]) < 1 + 1e-9 for s in sizes)
 
 
 def test_mixing_odd_and_empty_tables(unnamed_docs, no_docs):

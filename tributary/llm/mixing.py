@@ -5,56 +5,65 @@ is released at slot floor(j / w) and due by slot ceil((j + 1) / w); giving each
 slot to the released block with the earliest deadline keeps every source
 within one block of its target share at every point of the sequence.
 
-Weights are fractions with one common denominator, the cycle length, so the
-schedule repeats after every cycle. One cycle, whose length is a parameter, is
-laid out once; the slot of any block then follows by arithmetic, whatever the
-size of the corpus.
+The weights are used as they are given, as exact fractions, so no error builds
+up however long the sequence gets. How many blocks of each source went before
+is all that the order of the following slots depends on. The driver walks
+through the sequence once, a step per block, and notes these counts every
+``SPAN`` slots; tasks then lay out the spans side by side.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.shared import number_rows, with_row_keys
-
-CYCLE = 1024
-
-
-def share_cycle(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Slots per cycle of each source: its share rounded by largest remainder, one at least."""
-    named = {s: w for s, w in weights.items() if w > 0}
-    if len(named) > cycle:
-        raise ValueError(f"{len(named)} sources need a cycle of at least as many slots, not {cycle}")
-    total = sum(named.values())
-    exact = {s: w / total * cycle for s, w in named.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], s)):
-        if sum(slots.values()) >= cycle:
-            break
-        slots[s] += 1
-    while sum(slots.values()) > cycle:
-        slots[max(slots, key=lambda s: (slots[s], s))] -= 1
-    return slots
-
-
-def one_cycle(slots: Mapping[str, int], cycle: int) -> list[tuple[str, int, int]]:
-    """Earliest deadline first over one cycle: (source, block within the cycle, slot) rows."""
-    released: dict[int, list[tuple[int, str, int]]] = {}
-    for source, n in slots.items():
-        for j in range(n):
-            released.setdefault(j * cycle // n, []).append((-(-(j + 1) * cycle // n), source, j))
-    waiting: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heapq.heappush(waiting, block)
-        deadline, source, j = heapq.heappop(waiting)
-        order.append((source, j, slot))
-    return order
+from tributary.llm.shared import number_rows, ship_package, with_row_keys
+
+SPAN = 16_384
+
+
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*[w.denominator for w in exact])
+    return [int(w * scale) for w in exact]
+
+
+def slots_in_order(weights: Sequence[int], done: Sequence[int]) -> Iterator[int]:
+    """Earliest deadline first without end: the source of each slot, after ``done`` blocks of each source."""
+    total, done = sum(weights), list(done)
+    released = [(n * total // w, i) for i, (n, w) in enumerate(zip(done, weights))]
+    heapq.heapify(released)
+    waiting: list[tuple[int, int]] = []
+    slot = sum(done)
+    while True:
+        while released and released[0][0] <= slot:
+            i = heapq.heappop(released)[1]
+            heapq.heappush(waiting, (-(-(done[i] + 1) * total // weights[i]), i))
+        i = heapq.heappop(waiting)[1]
+        yield i
+        done[i] += 1
+        heapq.heappush(released, (done[i] * total // weights[i], i))
+        slot += 1
+
+
+def walk(weights: Sequence[int], blocks: Sequence[int], span: int = SPAN) -> tuple[list[list[int]], list[int]]:
+    """Blocks done of each source at the start of every span, and at the end, when each source had all its ``blocks``."""
+    done, unread, starts = [0] * len(blocks), len(blocks), []
+    for slot, i in enumerate(slots_in_order(weights, done)):
+        if slot % span == 0:
+            starts.append(done.copy())
+        done[i] += 1
+        unread -= done[i] == blocks[i]
+        if not unread:
+            return starts, done
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7) -> dict[str, float]:
@@ -63,8 +72,28 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.7
     return {r["source"]: r["count"] ** power for r in named.toLocalIterator()}
 
 
+def _lay_out(spark, weights: list[int], starts: list[list[int]], length: int, span: int) -> DataFrame:
+    """The slot of every block: ``source_no, nth, slot``."""
+    ship_package(spark)
+
+    def run(batches):
+        for batch in batches:
+            for first, done in zip(batch.column("first").to_pylist(), batch.column("done").to_pylist()):
+                sources, nth = [], []
+                for i in islice(slots_in_order(weights, done), min(span, length - first)):
+                    sources.append(i)
+                    nth.append(done[i])
+                    done[i] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sources, pa.int32()), pa.array(nth, pa.int64()),
+                     pa.array(range(first, first + len(nth)), pa.int64())], ["source_no", "nth", "slot"])
+
+    spans = spark.createDataFrame([(k * span, done) for k, done in enumerate(starts)], "first bigint, done array<bigint>")
+    return spans.mapInArrow(run, "source_no int, nth bigint, slot bigint")
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc_id: str = "doc_id",
-                source: str = "source", block_rows: int = 16, cycle: int = CYCLE) -> DataFrame:
+                source: str = "source", block_rows: int = 16, span: int = SPAN) -> DataFrame:
     """The documents in an order, and as often, as the target weights ask.
 
     Returns the columns of ``docs`` as the struct ``row`` and, beside it,
@@ -93,27 +122,20 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc
         weights = tempered_weights(ranked, "source_name")
     if missing := [s for s in sizes if not weights.get(s, 0) > 0]:
         raise ValueError(f"no positive weight for {len(missing)} sources, such as {missing[0]!r}")
-    slots = share_cycle({s: weights[s] for s in sizes}, cycle) if sizes else {}
-    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
-    layout = one_cycle(slots, cycle) if slots else []
-    place = {(s, j): slot for s, j, slot in layout}
-    last = lambda s: (blocks[s] - 1) // slots[s] * cycle + place[s, (blocks[s] - 1) % slots[s]]
-    length = max(map(last, sizes), default=-1) + 1
-
-    plan = spark.createDataFrame([(s, blocks[s], slots[s]) for s in sizes],
-                                 "source_name string, n_blocks bigint, per_cycle bigint")
-    turns = spark.createDataFrame([(s, j, slot) for s, j, slot in layout],
-                                  "source_name string, turn bigint, cycle_slot bigint")
-    # Readings of a block are n_blocks apart; those that may fall before the end are tried, the rest cut.
-    block = F.expr(f"rank div {block_rows}")
-    most = F.expr(f"(({length} div {cycle} + 1) * per_cycle - source_block) div n_blocks")
-    read = ranked.withColumn("source_block", block).join(F.broadcast(plan), "source_name").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(most, F.lit(0)))))
-    read = read.withColumn("nth", F.col("source_block") + F.col("epoch") * F.col("n_blocks")).withColumn(
-        "turn", F.expr("nth % per_cycle"))
-    placed = read.join(F.broadcast(turns), ["source_name", "turn"]).select(
-        "_key", F.expr(f"nth div per_cycle * {cycle} + cycle_slot").alias("slot"), "source_block",
-        F.col("epoch").cast("int").alias("epoch"), F.expr(f"rank % {block_rows}").cast("int").alias("place"),
-    ).where(F.col("slot") < length)
+    names = sorted(sizes)
+    blocks = [-(-sizes[s] // block_rows) for s in names]
+    shares = whole_weights([weights[s] for s in names])
+    starts, n_slots = walk(shares, blocks, span) if names else ([], [])
+
+    plan = spark.createDataFrame([(s, i, blocks[i], n_slots[i]) for i, s in enumerate(names)],
+                                 "source_name string, source_no int, n_blocks bigint, n_slots bigint")
+    # Readings of a block are n_blocks apart, up to the last slot that its source has.
+    read = ranked.withColumn("source_block", F.expr(f"rank div {block_rows}")).join(
+        F.broadcast(plan), "source_name").withColumn("epoch", F.explode(F.expr(
+            "sequence(0L, (n_slots - 1 - source_block) div n_blocks)")))
+    read = read.withColumn("nth", F.col("source_block") + F.col("epoch") * F.col("n_blocks"))
+    placed = read.join(_lay_out(spark, shares, starts, sum(n_slots), span), ["source_no", "nth"]).select(
+        "_key", "slot", "source_block", F.col("epoch").cast("int").alias("epoch"),
+        F.expr(f"rank % {block_rows}").cast("int").alias("place"))
     rows = keyed.select("_key", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.join(placed, "_key").select("row", "slot", "source_block", "epoch", "place")
