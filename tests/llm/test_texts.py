@@ -53,6 +53,15 @@ def test_contexts_of_sure_identifiers_reveal_others(spark):
     assert got[100] == 1 and got[101] == 0 and got[5] == 0
 
 
+def test_words_common_in_other_prose_reveal_nothing(spark):
+    # Invented identifiers after "member", a word that documents without any digit use far more often.
+    rows = [(i, f"some member: u{i}@mail.example here") for i in range(30)] + [(100, "some member: QX-77-ab12 here")]
+    rows += [(200 + i, "every member met another member") for i in range(100)]
+    got = {r.doc_id: r.n_id for r in personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[100] == 0
+
+
 def test_segments_are_the_maximal_ones():
     rng = random.Random(3)
 

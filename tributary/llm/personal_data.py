@@ -151,8 +151,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     listed = marked.select("at", F.explode(F.concat(base, apart)).alias("s")).select(
         "at", "s.start", "s.kind", "s.end", "s.word", F.lower("s.value").alias("value"),
         ((F.col("s.kind") < KINDS.index("id")) | F.col("s.value").rlike(KEY)).alias("seed"))
-    # How often a word is used at all, over the documents that can hold such strings.
-    words = read.where(F.col("body").rlike("[0-9@]")).select(
+    # How often a word is used at all, over all documents; tasks add up their own words before they meet.
+    words = read.select(
         F.explode(F.split(F.lower("body"), r"[^\p{L}]+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     sure = confident_values(listed.where("word <> ''").select("word", "value", "seed"), words)
     added = listed.where(F.col("kind") == KINDS.index("id")).join(sure, ["word", "value"], "left").where(
