@@ -1,8 +1,10 @@
 """Exact duplicates by sorting contents.
 
 Texts without their white space are range-partitioned at sampled splitters and
-sorted by their bytes, which places equal texts side by side. Each row is compared in full
-with the row before it; where they differ a new run begins. Identifiers break
+sorted by their first 32 bytes and then by their SHA-256 digest, which places
+equal texts side by side. The digest stands in for the bytes after the 32nd
+because the sampled splitters travel to the driver and must stay short. Each
+row is compared in full with the row before it; where they differ a new run begins. Identifiers break
 ties in the splitters, so a text with very many copies spreads over several
 partitions, and the runs at partition edges are joined afterwards by comparing
 the edge texts.
