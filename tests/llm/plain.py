@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from itertools import permutations
 
 import xxhash
 
@@ -91,3 +92,57 @@ def duplicates(texts: list[tuple[int, str | None]]) -> dict[int, tuple]:
     for doc, text in texts:
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc))
     return {doc: (min(g)[1], len(g), hashlib.sha256(body.encode()).hexdigest()) for body, g in groups.items() for _, doc in g}
+
+
+def filter_interactions(docs: list[tuple], good: set[int], toxic: set[int]) -> dict[tuple, tuple]:
+    """(part, order, step) -> kept, removed, redundant, unique, good lost, toxic lost, Shapley sum, by applying every order.
+
+    ``docs`` holds (doc_id, text, source).
+    """
+    first: dict[str, int] = {}
+    for doc, text, _ in docs:
+        first[text or ""] = min(doc, first.get(text or "", doc))
+    parts = defaultdict(list)
+    for doc, text, source in docs:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        failed = {"A": len(words) < 200, "B": 100 * len(set(words)) < 50 * len(words),
+                  "C": 100 * len(re.findall("[A-Z]", text)) > 2 * len(text), "D": bool(re.search(r"[#$%&*|]", text)),
+                  "E": first[text] < doc}
+        parts[source or ""].append((doc, {f for f, x in failed.items() if x}))
+    result, totals = {}, defaultdict(int)
+    for part, rows in parts.items():
+        for order in permutations("ABCDE"):
+            left = rows
+            for step, letter in enumerate(order, 1):
+                gone = [r for r in left if letter in r[1]]
+                left = [r for r in left if letter not in r[1]]
+                totals[part, letter] += len(gone)
+                result[part, "".join(order), step] = (
+                    len(left), len(gone), sum(letter in f for _, f in rows) - len(gone), sum(f == {letter} for _, f in rows),
+                    sum(d in good for d, _ in gone), sum(d in toxic for d, _ in gone))
+    return {k: (*v, totals[k[0], k[1][k[2] - 1]]) for k, v in result.items()}
+
+
+def similar_sets(texts: dict[int, str | None], width: int = 4, percent: int = 80) -> dict[int, tuple[int, int]]:
+    """doc_id -> (set size, smallest reachable doc_id), counting shared shingles for all pairs."""
+    sets = {}
+    for doc, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text or ""))
+        sets[doc] = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+    holders, shared = defaultdict(list), defaultdict(int)
+    for doc in sorted(sets):
+        for shingle in sets[doc]:
+            for other in holders[shingle]:
+                shared[other, doc] += 1
+            holders[shingle].append(doc)
+    root = {doc: doc for doc in sets}
+    def find(doc):
+        while root[doc] != doc:
+            doc = root[doc]
+        return doc
+    for (a, b), both in shared.items():
+        if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+            a, b = sorted((find(a), find(b)))
+            root[b] = a
+    return {doc: (len(s), find(doc)) for doc, s in sets.items()}

@@ -7,8 +7,10 @@ import random
 import numpy as np
 
 from tests.llm import plain
-from tributary.llm import exact_dedup, simhash
+from tests.llm.conftest import prose
+from tributary.llm import exact_dedup, minhash, simhash
 from tributary.llm.components import connected_components
+from tributary.llm.sketches import FREE, fast_sketches
 
 
 def test_fingerprints_and_groups_match_all_pairs(odd_docs, odd_rows):
@@ -77,3 +79,39 @@ def test_unnamed_and_repeated_rows_are_returned_each(unnamed_docs):
     assert len(got) == unnamed_docs.count()
     assert all(r.kept == (r.doc_id == r.keep_id) for r in got if r.doc_id is not None)
     assert simhash.near_duplicate_groups(unnamed_docs).count() == len(got)
+
+
+def _edited(rng: random.Random, words: list[str], edits: int) -> str:
+    changed = list(words)
+    for at in rng.sample(range(len(words)), edits):
+        changed[at] = f"new{rng.randrange(10**6)}"
+    return " ".join(changed)
+
+
+def test_similar_sets_match_comparing_all_pairs(spark, odd_docs, odd_rows, unnamed_docs, no_docs, monkeypatch):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicate_sets(odd_docs).collect()}
+    assert got == plain.similar_sets({r[0]: r[1] for r in odd_rows})
+    again = minhash.near_duplicate_sets(unnamed_docs).collect()
+    assert len(again) == unnamed_docs.count() and all(r.kept == (r.doc_id == r.component_id) for r in again if r.doc_id is not None)
+    assert minhash.near_duplicate_sets(no_docs).count() == 0
+
+    # A crowd around one text, in which many edited copies are similar to some others only.
+    rng, words = random.Random(8), prose(11, 60, 5000).split()
+    texts = {i: _edited(rng, words, rng.randrange(5)) for i in range(150)} | {200 + i: prose(20 + i, 50, 5000) for i in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    want = plain.similar_sets(texts)
+    assert 30 < len({c for _, c in want.values()}) < 160
+    for block in (1 << 18, 1500):
+        monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicate_sets(docs).collect()} == want
+
+
+def test_sketches_agree_in_the_share_that_sets_have_in_common():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 10, 5000):
+        pairs = [rng.integers(0, 2**63, n + n // 4, np.uint64) for _ in range(40)]
+        sets = [np.unique(s) for p in pairs for s in (p[:n], p[n // 4:])]
+        made = fast_sketches(sets, 288)
+        assert (made < FREE).all()
+        share = np.mean([len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in zip(sets[::2], sets[1::2])])
+        assert abs((made[::2] == made[1::2]).mean() - share) < 0.03

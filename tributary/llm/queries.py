@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables: ``(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels`` and
-``benchmark``. Tokenizer files come from the folder that the environment
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``
+and ``embeddings``. Tokenizer files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (exact_dedup, mixing, passages, personal_data, quality, sharding, simhash, token_counts,
-                           token_files, toxicity)
+from tributary.llm import (exact_dedup, filter_audit, minhash, mixing, passages, personal_data, quality, sharding, simhash,
+                           token_counts, token_files, toxicity, whitening)
 from tributary.session import prepare
 from tributary.sources.tables import read_table
 
@@ -96,3 +96,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest-match token count of every document."""
     prepare(spark)
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_json())
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of applying them."""
+    prepare(spark)
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share at least four fifths of their shingles."""
+    prepare(spark)
+    return minhash.near_duplicate_sets(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding; a deviation too large for a bigint is null."""
+    prepare(spark)
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("bigint"))
