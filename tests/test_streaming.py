@@ -112,6 +112,18 @@ def test_a_batch_that_failed_after_landing_lands_once(spark, tmp_path, monkeypat
     assert sorted(r.file_path for r in tl.read_bronze(spark, bronze).collect()) == [f["file_path"] if isinstance(f, dict) else f[0] for f in FILES[:3]]
 
 
+def test_two_streams_land_side_by_side(spark, tmp_path):
+    silver, bronze = str(tmp_path / "silver"), str(tmp_path / "bronze")
+    for name, landed in (("one", FILES[0]), ("two", FILES[1]), ("one", FILES[2])):
+        frame(spark, [landed]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        stream.run_available(spark, str(tmp_path / name), silver, str(tmp_path / f"ckpt-{name}"), bronze_path=bronze)
+    tl.land_snapshots(frame(spark, FILES[:1]), bronze)
+    landed = tl.read_bronze(spark, bronze).collect()
+    assert sorted(r["file_path"] for r in landed) == sorted(f["file_path"] for f in [*FILES[:3], FILES[0]])
+    # Both batches of the first stream carry its id, though it was restarted in between.
+    assert len({r["landing_id"] for r in landed}) == 3 and {r["batch_id"] for r in landed} == {0, 1}
+
+
 def test_first_batches_without_usable_pings(spark, tmp_path):
     source, silver, ckpt, gold = (str(tmp_path / n) for n in ("landing", "silver", "ckpt", "gold"))
     empty = snapshot("bronze/data=2026-07-10/e.json", [])

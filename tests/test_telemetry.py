@@ -32,15 +32,15 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
-TWO = [vehicle("41807", "2026-07-10T12:00:05-03:00", "-23.5", "-46.6"),
-       vehicle("52913", "2026-07-10T12:00:10-03:00", "-23.6", "-46.7")]
+# Three vehicles on both sides of a full hour.
+FLEET = [vehicle("north", "2026-07-10T08:59:40+02:00", "48.2", "16.3"), vehicle("east", "2026-07-10T09:00:00+02:00", "48.1", "16.5"),
+         vehicle("south", "2026-07-10T09:41:17+02:00", "48.0", "16.4")]
 
 
 def test_flatten_keeps_order_and_route_code(spark):
-    snaps = frame(spark, [snapshot("bronze/data=2026-07-10/a.json", [route("30518", "4420-31", TWO)])])
+    snaps = frame(spark, [snapshot("bronze/data=2026-07-10/a.json", [route("7", "Ring", FLEET), route("8", "Spur", FLEET[:1])])])
     rows = tl.flatten_positions(snaps).orderBy(*tl.PING_ORDER).collect()
-    assert [r["p"] for r in rows] == ["41807", "52913"]
-    assert {r["cl"] for r in rows} == {"30518"}
+    assert [(r["cl"], r["p"]) for r in rows] == [("7", "north"), ("7", "east"), ("7", "south"), ("8", "north")]
 
 
 def test_empty_route_list_and_empty_vehicles_give_no_rows(spark):
@@ -52,10 +52,9 @@ def test_empty_route_list_and_empty_vehicles_give_no_rows(spark):
 
 
 def test_missing_coordinate_is_rejected(spark):
-    vs = [TWO[0], vehicle("52913", "2026-07-10T12:00:10-03:00", py=None)]
-    snaps = frame(spark, [snapshot("a", [route("30518", "4420-31", vs)])])
+    snaps = frame(spark, [snapshot("a", [route("7", "Ring", [vehicle("lost", "2026-07-10T09:10:00Z", py=None), FLEET[2]])])])
     silver = tl.build_silver(snaps)
-    assert [r["prefixo_veiculo"] for r in silver.collect()] == ["41807"]
+    assert [r["prefixo_veiculo"] for r in silver.collect()] == ["south"]
     assert [r["reason"] for r in tl.rejected_pings(tl.type_pings(tl.flatten_positions(snaps))).collect()] == ["latitude"]
 
 
@@ -68,12 +67,12 @@ def test_nan_time_only_and_empty_values_are_rejected_in_field_order(spark):
 
 
 def test_duplicates_keep_the_first_in_landing_order(spark):
-    first = [vehicle("41807", "2026-07-10T12:00:05-03:00", py="-23.5"), vehicle("52913", "2026-07-10T12:00:10-03:00")]
-    again = [vehicle("41807", "2026-07-10T12:00:05-03:00", py="-23.9")]
+    # The same instant written with another offset, in a file that landed later but is listed first.
+    again = [vehicle("east", "2026-07-10T07:00:00Z", py="1.5")]
     snaps = frame(spark, [snapshot("bronze/data=2026-07-10/b.json", [route("1", "x", again)]),
-                          snapshot("bronze/data=2026-07-10/a.json", [route("1", "x", first)])])
+                          snapshot("bronze/data=2026-07-10/a.json", [route("1", "x", FLEET)])])
     silver = {r["prefixo_veiculo"]: r["latitude"] for r in tl.build_silver(snaps).collect()}
-    assert silver == {"41807": -23.5, "52913": -23.5}
+    assert silver == {"north": 48.2, "east": 48.1, "south": 48.0}
 
 
 def test_null_vehicles_with_equal_time_are_one_key(spark):
@@ -93,9 +92,9 @@ def test_casts(spark):
 
 
 def test_activity_per_hour_counts_distinct_vehicles(spark):
-    snaps = frame(spark, [snapshot("a", [route("30518", "4420-31", TWO + [vehicle(None, "2026-07-10T12:00:20-03:00")])])])
-    rows = tl.active_per_hour(tl.build_silver(snaps)).collect()
-    assert [(r["data_hora"], r["qtd_veiculos_ativos"]) for r in rows] == [(dt.datetime(2026, 7, 10, 15), 2)]
+    more = [vehicle("east", "2026-07-10T07:30:00Z"), vehicle(None, "2026-07-10T07:31:00Z")]
+    rows = tl.active_per_hour(tl.build_silver(frame(spark, [snapshot("a", [route("7", "Ring", FLEET + more)])]))).collect()
+    assert {r["data_hora"].hour: r["qtd_veiculos_ativos"] for r in rows} == {6: 1, 7: 2}
 
 
 def test_intervals_cross_routes_and_count_plus_one(spark):
@@ -145,17 +144,20 @@ def test_merge_plan_reads_only_touched_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(data_captura" in plan and "2026-06-10" in plan
 
 
-def test_load_audit_adds_up(spark):
-    vs = TWO + [TWO[0], vehicle("x", None)]
-    snaps = frame(spark, [snapshot("a", [route("1", "x", vs)]), snapshot("b", None, corrupt="{")])
-    r = tl.load_audit(snaps).first().asDict()
-    assert r == {"arquivos_corrompidos": 1, "linhas_brutas": 4, "linhas_invalidas": 1, "linhas_duplicadas": 1,
-                 "linhas_finais": 2}
+def test_a_load_is_counted_while_it_is_written(spark, tmp_path):
+    vs = FLEET + [FLEET[0], FLEET[1], vehicle("x", None)]
+    snaps = frame(spark, [snapshot("a", [route("1", "x", vs)]), snapshot("b", None, corrupt="{"), snapshot("c", None, body=False)])
+    r = tl.audited_load(snaps, str(tmp_path / "silver")).first().asDict()
+    assert r == {"arquivos_corrompidos": 1, "linhas_brutas": 6, "linhas_invalidas": 1, "linhas_duplicadas": 2,
+                 "linhas_finais": 3}
+    assert tl.read_silver(spark, str(tmp_path / "silver")).count() == 3
+    nothing = tl.audited_load(frame(spark, []), str(tmp_path / "empty")).first()
+    assert set(nothing) == {0}
 
 
 def test_landing_keeps_valid_bodies_and_reads_back(spark, tmp_path):
     snaps = frame(spark, [snapshot("bronze/data=2026-07-10/a.json", []),
-                          snapshot("bronze/data=2026-07-09/b.json", [route("1", "x", TWO)], ingested="bad"),
+                          snapshot("bronze/data=2026-07-09/b.json", [route("1", "x", FLEET)], ingested="bad"),
                           snapshot("c", None), snapshot("d", None, body=False)])
     path = str(tmp_path / "bronze")
     tl.land_snapshots(snaps, path)

@@ -12,10 +12,11 @@ one. Late pings are never dropped; they land in their own capture day.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.parsing import (
@@ -92,32 +93,31 @@ def bronze_records(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def land_snapshots(snapshots: DataFrame, bronze_path: str, batch_id: int | None = None) -> None:
-    """Append the valid bodies, untouched, as JSON partitioned by UTC ingestion day.
+def land_snapshots(snapshots: DataFrame, bronze_path: str, landing_id: str | None = None, batch_id: int = 0) -> None:
+    """Add the valid bodies, untouched, as JSON partitioned by UTC ingestion day.
 
-    Append mode writes new uniquely named files, so an existing file is never
-    overwritten; a file landed twice under two paths is kept twice. With a
-    ``batch_id`` the rows go to folders of that batch, and running the batch
-    again replaces them.
+    Within a day the files of each landing and batch have a folder of their
+    own. A stream lands under its own id, which its checkpoint keeps, so a batch
+    that is run again replaces what it landed before, and no landing touches the
+    files of another. Without a ``landing_id`` a new one is made. A file landed
+    twice under two paths is kept twice.
     """
-    records = bronze_records(snapshots)
-    if batch_id is None:
-        writer = records.write.mode("append").partitionBy("ingest_date")
-    else:
-        writer = records.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id", "ingest_date")
-    writer.option("ignoreNullFields", "false").json(bronze_path)
+    bronze_records(snapshots).withColumns(
+        {"landing_id": F.lit(landing_id or str(uuid.uuid4())), "batch_id": F.lit(batch_id)}
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false").partitionBy(
+        "ingest_date", "landing_id", "batch_id").json(bronze_path)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Landed Bronze records with their ingestion day and parsed ingestion instant."""
+    """Landed Bronze records with their ingestion day, landing and batch."""
     from pyspark.sql import types as T
 
     from tributary.sources.snapshots import ENVELOPE
 
     schema = T.StructType(
         [T.StructField("file_path", T.StringType()), *ENVELOPE.fields,
-         T.StructField("ingest_date", T.DateType())]
+         T.StructField("ingest_date", T.DateType()), T.StructField("landing_id", T.StringType()),
+         T.StructField("batch_id", T.LongType())]
     )
     return spark.read.schema(schema).json(bronze_path)
 
@@ -242,9 +242,10 @@ def merge_by_day(spark: SparkSession, batch: DataFrame, silver_path: str) -> lis
     rows win; batch rows whose (vehicle, instant) is already stored, null
     vehicles equal, are dropped. Returns the touched days. The list of days
     is bounded by the calendar, not by the data, so it is brought to the
-    driver to become a partition filter.
+    driver to become a partition filter. The batch is stored first, as both the
+    list and the merge read it.
     """
-    batch = batch.select(*SILVER_COLUMNS).withColumn("data_captura", F.to_date("timestamp_captura"))
+    batch = batch.select(*SILVER_COLUMNS).withColumn("data_captura", F.to_date("timestamp_captura")).checkpoint(eager=True)
     days = [r["data_captura"] for r in batch.select("data_captura").distinct().collect()]
     if not days:
         return []
@@ -273,32 +274,24 @@ def capture_day_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(snapshots: DataFrame) -> DataFrame:
-    """One-row audit of a full Silver load.
+def audited_load(snapshots: DataFrame, silver_path: str) -> DataFrame:
+    """Write a full Silver load, and return its one-row audit.
 
     Corrupt files, flattened rows, rows rejected by cleaning, duplicates
-    removed and final rows. The stage counts are one-row aggregates combined
-    by a union and a sum, so the plan has no join.
+    removed and final rows are counted while the rows pass on their way to
+    Silver, so the feed is read once. Rows that Spark has to work through again
+    because an executor was lost on the way count again.
     """
-    typed = type_pings(flatten_positions(snapshots))
-    corrupt = snapshots.agg(F.count_if(F.col("corrupt_record").isNotNull()).alias("arquivos_corrompidos"))
-    raw = typed.agg(
-        F.count(F.lit(1)).alias("linhas_brutas"),
-        F.count_if(_reject_reason().isNotNull()).alias("linhas_invalidas"),
-    )
-    final = first_pings(complete_pings(typed)).agg(F.count(F.lit(1)).alias("linhas_finais"))
-    parts = corrupt.unionByName(raw, allowMissingColumns=True).unionByName(final, allowMissingColumns=True)
-    totals = parts.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["arquivos_corrompidos", "linhas_brutas", "linhas_invalidas", "linhas_finais"]]
-    )
-    return totals.select(
-        "arquivos_corrompidos",
-        "linhas_brutas",
-        "linhas_invalidas",
-        (F.col("linhas_brutas") - F.col("linhas_invalidas") - F.col("linhas_finais")).alias("linhas_duplicadas"),
-        "linhas_finais",
-    )
+    files, pings, kept = Observation("files"), Observation("pings"), Observation("kept")
+    seen = snapshots.observe(files, F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt"))
+    typed = type_pings(flatten_positions(seen)).observe(
+        pings, F.count(F.lit(1)).alias("rows"), F.count_if(_reject_reason().isNotNull()).alias("invalid"))
+    write_silver(first_pings(complete_pings(typed)).observe(kept, F.count(F.lit(1)).alias("rows")), silver_path)
+    rows, invalid, final = pings.get["rows"], pings.get["invalid"], kept.get["rows"]
+    return snapshots.sparkSession.createDataFrame(
+        [(files.get["corrupt"], rows, invalid, rows - invalid - final, final)],
+        "arquivos_corrompidos bigint, linhas_brutas bigint, linhas_invalidas bigint, linhas_duplicadas bigint, "
+        "linhas_finais bigint")
 
 
 # --------------------------------------------------------------------------- Gold

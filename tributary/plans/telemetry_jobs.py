@@ -66,8 +66,8 @@ def route_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row audit of a full Silver load."""
-    return tl.load_audit(_snapshots(spark, data_dir))
+    """One-row audit of a full Silver load, counted while Silver is written."""
+    return tl.audited_load(_snapshots(spark, data_dir), session.run_folder(spark, "silver"))
 
 
 def snapshot_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ state, and this recompute is exact.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,15 +61,15 @@ def snapshot_stream(spark: SparkSession, source_dir: str, file_format: str = "pa
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, silver_path: str, bronze_path: str | None = None,
-                  gold_path: str | None = None, batch_id: int | None = None) -> None:
+                  gold_path: str | None = None, stream_id: str | None = None, batch_id: int = 0) -> None:
     """One flow step: land valid snapshots, merge Silver, then refresh Gold.
 
-    A batch that is run again under its ``batch_id`` replaces what it landed before.
+    A batch that is run again under its ``stream_id`` and ``batch_id`` replaces what it landed before.
     """
     if batch.isEmpty():
         return
     if bronze_path is not None:
-        tl.land_snapshots(batch, bronze_path, batch_id)
+        tl.land_snapshots(batch, bronze_path, stream_id, batch_id)
     days = tl.merge_by_day(spark, tl.clean_batch(batch), silver_path)
     if gold_path is not None and days:
         tl.refresh_gold(spark, silver_path, gold_path, days)
@@ -77,16 +79,24 @@ def start(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: st
           bronze_path: str | None = None, gold_path: str | None = None, file_format: str = "parquet",
           available_now: bool = False, trigger_interval: str = DEFAULT_TRIGGER,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the incremental flow; a batch every ``trigger_interval``, or all available files once."""
+    """Start the incremental flow; a batch every ``trigger_interval``, or all available files once.
+
+    Several flows may land in one ``bronze_path``: each lands under its query's
+    id, which stays the same when it is restarted from its ``checkpoint``.
+    """
     session.prepare(spark)
     stream = snapshot_stream(spark, source_dir, file_format, max_files_per_trigger)
 
+    stream_id: Future[str] = Future()  # known once the query has started, for which the first batch waits
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch.sparkSession, batch, silver_path, bronze_path, gold_path, batch_id)
+        process_batch(batch.sparkSession, batch, silver_path, bronze_path, gold_path, stream_id.result(), batch_id)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(query.id)
+    return query
 
 
 def run_available(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str, **options) -> None:
