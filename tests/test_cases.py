@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.courts import all_court_aliases, compact_date, court_alias, normalize_case_number
 from tributary.functions.parsing import ntz
 from tributary.plans import cases as cs
+from tributary.plans import cases_jobs
 
 
 def route(spark, numbers):
@@ -118,3 +119,25 @@ def test_collect_takes_first_hit_of_latest_valid_response(spark):
         "tribunal_alias string, numero_processo string, body string, fetched_at timestamp_ntz")
     rows = cs.match_responses(cases, responses, ntz("2026-06-15 12:00:00")).collect()
     assert [(r["processo_id"], json.loads(r["payload_bruto"])) for r in rows] == [(1, {"grau": "late"})]
+
+
+def test_areas_follow_the_keyword_of_the_smallest_priority(spark):
+    cases = spark.createDataFrame([(i, f"n{i}", name) for i, name in enumerate(
+        ["Ação de COBRANÇA fiscal", "Execução", "execucao", None, "", "Sem regra"])], "id int, numero_processo string, classe_nome string")
+    keywords = spark.createDataFrame(
+        [(30, " Cobrança ", "Later"), (20, "cobrança", " First "), (40, "FISCAL", "Tax"), (5, "  ", "Blank"), (6, None, "Null"),
+         (7, "ação", None), (8, "ação", " "), (50, "execução", "Enforcement")], "prioridade bigint, palavra_chave string, area string")
+    got = {r["id"]: r["area"] for r in cs.classify_area(cases, keywords).collect()}
+    assert got == {0: "First", 1: "Enforcement", 2: "Outros", 3: None, 4: "Outros", 5: "Outros"}
+    assert {r["area"] for r in cs.classify_area(cases, keywords.limit(0)).collect()} == {None, "Outros"}
+
+
+def test_collected_statuses_are_appended_every_time(spark, tmp_path):
+    cases = spark.createDataFrame([(4, 1, "n1", "tjsp")], "id bigint, cliente_id bigint, numero_processo string, tribunal_alias string")
+    body = json.dumps({"hits": {"hits": [{"_source": {"grau": "G1"}}]}})
+    responses = spark.createDataFrame([("tjsp", "n1", body, dt.datetime(2026, 6, 15, 6))] * 2,
+                                      "tribunal_alias string, numero_processo string, body string, fetched_at timestamp_ntz")
+    log = str(tmp_path / "log")
+    for day in (15, 16):
+        assert cases_jobs.collect_statuses(spark, cases, responses, log, f"2026-06-{day} 12:00:00").count() == 1
+    assert sorted(r["data_consulta"].day for r in spark.read.parquet(log).collect()) == [15, 16]

@@ -9,8 +9,6 @@ onto the case table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,22 +78,7 @@ CASE_FIELDS = [
     "assunto_1_nome", "assunto_1_codigo", "ultima_atualizacao",
 ]
 
-# Legal areas by keyword of the class name, tried in this order; the first
-# keyword found (case-insensitive) gives the area.
-AREA_KEYWORDS = [
-    ("trabalhista", "Trabalhista"),
-    ("execução", "Execução e cobrança"),
-    ("cobrança", "Execução e cobrança"),
-    ("cumprimento", "Execução e cobrança"),
-    ("contrato", "Contratos"),
-    ("inventário", "Família e sucessões"),
-    ("família", "Família e sucessões"),
-    ("alimentos", "Família e sucessões"),
-    ("mandado", "Constitucional"),
-    ("recurso", "Recursal"),
-    ("cível", "Cível"),
-    ("civel", "Cível"),
-]
+#: The area of a class name in which no keyword is found.
 OTHER_AREA = "Outros"
 
 
@@ -111,7 +94,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
 
 
 def _checked_requests(requests: DataFrame) -> DataFrame:
-    routed = route_requests(requests)
+    number = normalize_case_number(F.col("numero_processo"))
     name = strip_blanks(F.col("cliente_nome"))
     reason = (
         F.when(F.col("numero_limpo").isNull(), F.lit("wrong_length"))
@@ -119,8 +102,8 @@ def _checked_requests(requests: DataFrame) -> DataFrame:
         .when(F.coalesce(F.length(F.col("nome")) == 0, F.lit(True)), F.lit("missing_name"))
     )
     return (
-        requests.select("request_id", "requested_at", "numero_processo", name.alias("nome"))
-        .join(routed, "request_id")
+        requests.select("request_id", "requested_at", "numero_processo", name.alias("nome"), number.alias("numero_limpo"))
+        .withColumn("tribunal_alias", court_alias(F.col("numero_limpo")))
         .withColumn("motivo", reason)
     )
 
@@ -179,7 +162,7 @@ def match_responses(cases: DataFrame, responses: DataFrame, now: Column) -> Data
     case's remaining responses the latest fetch wins (ties: greatest body).
     The payload is the first hit's document as JSON text.
     """
-    parsed = responses.distinct().select(
+    parsed = responses.select(
         "tribunal_alias", "numero_processo", "fetched_at", "body",
         F.get(F.from_json("body", RESPONSE_SCHEMA)["hits"]["hits"], 0)["_source"].alias("_source"),
         F.json_object_keys("body").alias("_keys"),
@@ -312,17 +295,27 @@ def case_kpis(cases: DataFrame, clients: DataFrame) -> DataFrame:
     return per_client.unionByName(overall)
 
 
-def classify_area(cases: DataFrame, keywords: Sequence[tuple[str, str]] = AREA_KEYWORDS,
-                  other: str = OTHER_AREA) -> DataFrame:
-    """Legal area of each case from the first keyword found in its class name.
+def area_rules(keywords: DataFrame) -> DataFrame:
+    """Usable rows of a keyword table (``prioridade``, ``palavra_chave``, ``area``), with outer blanks taken off.
+
+    Rows without a keyword or an area are left out.
+    """
+    trimmed = keywords.select("prioridade", strip_blanks("palavra_chave").alias("palavra_chave"), strip_blanks("area").alias("area"))
+    return trimmed.filter((F.length("palavra_chave") > 0) & (F.length("area") > 0))
+
+
+def classify_area(cases: DataFrame, keywords: DataFrame, other: str = OTHER_AREA) -> DataFrame:
+    """Legal area of each case, from the keywords found in its class name.
+
+    Of several keywords the one of the smallest priority counts, then the first
+    in the alphabet. Upper case makes no difference, accents do. A case without
+    a class name has no area; one with no keyword in its name is ``other``.
 
-    The ordered keyword table is small and fixed, so it becomes one ``CASE``
-    expression instead of a join.
+    Keywords are looked for once per different class name, as many cases share one.
     """
-    name = F.lower(F.col("classe_nome"))
-    expr = None
-    for word, area in keywords:
-        cond = F.coalesce(name.contains(word.lower()), F.lit(False))
-        expr = F.when(cond, F.lit(area)) if expr is None else expr.when(cond, F.lit(area))
-    expr = F.when(F.col("classe_nome").isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(other)))
-    return cases.select("id", "numero_processo", "classe_nome", expr.alias("area"))
+    names = cases.select("classe_nome").filter(F.col("classe_nome").isNotNull()).distinct()
+    found = names.join(area_rules(keywords), F.lower("classe_nome").contains(F.lower("palavra_chave")), "left")
+    areas = found.groupBy("classe_nome").agg(F.min(F.when(F.col("area").isNotNull(), F.struct(
+        "prioridade", "palavra_chave", "area")))["area"].alias("area"))
+    return cases.join(areas.select("classe_nome", F.coalesce("area", F.lit(other)).alias("area")), "classe_nome", "left").select(
+        "id", "numero_processo", "classe_nome", "area")

@@ -61,13 +61,28 @@ def register_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registration(spark, data_dir)[3]
 
 
+def collect_statuses(spark: SparkSession, cases: DataFrame, responses: DataFrame, log_path: str, now: str) -> DataFrame:
+    """Append the raw statuses found in ``responses`` to the stored log, and return them. Every call appends."""
+    found = cs.match_responses(cases, responses, ntz(now))
+    batch = session.run_folder(spark, "collected_statuses")
+    found.write.parquet(batch)
+    found = spark.read.schema(found.schema).parquet(batch)
+    append_rows(found, log_path)
+    return found
+
+
+def _stored_log(spark: SparkSession, data_dir: str) -> str:
+    """A copy of the status log that a job may add to; the input stays as it is."""
+    path = session.run_folder(spark, "status_log")
+    _read(spark, data_dir, "case_statuses").write.parquet(path)
+    return path
+
+
 def log_case_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New raw statuses of the cases found in the landed responses, appended to the log."""
-    cases = _read(spark, data_dir, "court_cases")
-    responses = read_table(spark, data_dir, "court_responses")
-    folder = session.run_folder(spark, "status_log")
-    append_rows(cs.match_responses(cases, responses, ntz(NOW)), folder)
-    return spark.read.parquet(folder)
+    """New raw statuses of the cases found in the landed responses, as appended to the log."""
+    log_path = _stored_log(spark, data_dir)
+    return collect_statuses(spark, read_table(spark, data_dir, "court_cases"), read_table(spark, data_dir, "court_responses"),
+                            log_path, NOW)
 
 
 def _latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -107,9 +122,8 @@ def daily_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     written at once: all or none.
     """
     folder, _, clients, cases = _registration(spark, data_dir)
-    log_path = f"{folder}/status_log"
-    read_table(spark, data_dir, "case_statuses").write.parquet(log_path)
-    append_rows(cs.match_responses(cases, read_table(spark, data_dir, "court_responses"), ntz(NOW)), log_path)
+    log_path = _stored_log(spark, data_dir)
+    collect_statuses(spark, cases, read_table(spark, data_dir, "court_responses"), log_path, NOW)
     latest = cs.latest_status(spark.read.parquet(log_path), cases)
     names = clients.select(F.col("id").alias("cliente_id"), F.col("nome").alias("cliente_nome"))
     refreshed = cs.refresh_cases(cases, latest, ntz(NOW)).join(names, "cliente_id", "left").select(
@@ -135,5 +149,5 @@ def case_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_case_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legal area of each case from keywords of its class name."""
-    return cs.classify_area(_refreshed(spark, data_dir))
+    """Legal area of each case from the keyword table, as found in its class name."""
+    return cs.classify_area(_refreshed(spark, data_dir), read_table(spark, data_dir, "area_keywords"))
