@@ -14,6 +14,8 @@ from tributary.functions.parsing import ntz
 from tributary.operators.keys import assign_keys
 from tributary.operators.maintenance import ConstraintError
 from tributary.plans import inventory as inv
+from tributary.plans import inventory_jobs
+from tributary.sources.tables import publish, published
 
 
 def test_alert_boundaries(spark):
@@ -147,3 +149,33 @@ def test_weekly_fact_keeps_the_least_of_repeats_and_of_two_limits(spark):
     fact = inv.build_weekly_fact(ledger, rooms, medicines, lots, limits, ntz("2026-07-01 00:00:00")).collect()
     assert sorted((r["sala_key"], r["lote_key"], r["saidas"], r["limite_superior"]) for r in fact) == [
         (10, 41, 2, 8), (10, 42, 1, 8), (20, 41, 5, None)]
+
+
+def test_a_refresh_keeps_what_is_stored_when_sources_are_empty_or_wrong(spark, tmp_path):
+    rooms = _rooms(spark, [(i, name, "Sul", None, "RS", None, dt.datetime(2025, 1, 1)) for i, name in ((7, "A"), (9, "B"))])
+    lots = spark.createDataFrame([(1, None, dt.date(2026, 1, 1), 5)],
+                                 "lote_id bigint, data_fabricacao date, data_validade date, quantidade_inicial int")
+    weeks = spark.createDataFrame([(dt.date(2026, 1, 5),)], "semana_referencia date")
+    refresh = lambda rooms, lots, weeks, day: inventory_jobs.refresh_dimensions(
+        spark, {"stock_rooms": rooms}, lots, weeks, str(tmp_path), f"2026-07-0{day} 00:00:00")
+    rows = lambda dims: {name: sorted(dim.collect(), key=str) for name, dim in dims.items()}
+    first = rows(refresh(rooms, lots, weeks, 1))
+    assert rows(refresh(rooms.limit(0), lots.limit(0), weeks.limit(0), 2)) == first
+    clash = lots.unionByName(lots.withColumn("quantidade_inicial", F.lit(6)))
+    with pytest.raises(ConstraintError):
+        refresh(rooms, clash, weeks, 3)
+    assert {name: sorted(published(spark, f"{tmp_path}/{name}").collect(), key=str) for name in first} == first
+
+
+def test_a_published_table_may_be_derived_from_itself(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert published(spark, path) is None
+    publish(spark.range(3), path)
+    assert publish(published(spark, path).selectExpr("id + 1 as id"), path).count() == 3
+
+    def fail(batches):
+        raise RuntimeError("lost")
+
+    with pytest.raises(Exception, match="lost"):
+        publish(spark.range(9).mapInArrow(fail, "id bigint"), path)
+    assert sorted(r.id for r in published(spark, path).collect()) == [1, 2, 3]

@@ -11,6 +11,7 @@ from tributary.plans import inventory as inv
 from tributary.plans import ledger_jobs, masters
 from tributary.plans import telemetry as tl
 from tributary.plans.reference_sql import reference_queries
+from tributary.sources.tables import published
 
 WEEKLY = "sala_key bigint, medicamento_key bigint, lote_key bigint, semana_referencia date, saidas int, saldo_final int, " \
          "valor_venda_unitario decimal(10,2)"
@@ -51,11 +52,24 @@ def test_weekly_run_judges_stock_after_posting_and_posts_once(spark, sf0001):
     alerts = ledger_jobs.weekly_stock_refresh(spark, sf0001)
     assert_same_rows(alerts, sql, sf0001, columns=[c for c in alerts.columns if c != "alerta_key"])
 
-    path = session.run_folder(spark, "ledger")
-    spark.read.parquet(f"{sf0001}/stock_movements.parquet").write.parquet(path)
-    before = spark.read.parquet(path).count()
-    once = ledger_jobs.post_missing_weeks(spark, sf0001, path, "2026-07-01").count()
-    assert before < once == ledger_jobs.post_missing_weeks(spark, sf0001, path, "2026-07-01").count()
+
+def test_a_second_week_keeps_keys_and_posts_only_what_is_missing(spark, sf0001):
+    ledger, warehouse = session.run_folder(spark, "ledger"), session.run_folder(spark, "warehouse")
+    before = spark.read.parquet(f"{sf0001}/stock_movements.parquet")
+    before.write.parquet(ledger)
+    stored = lambda name: {r[1]: r for r in published(spark, f"{warehouse}/{name}").collect()}
+    ledger_jobs.run_week(spark, sf0001, ledger, warehouse, "2026-07-01", "2026-07-01 00:00:00")
+    first = {name: stored(name) for name in ("dim_sala", "dim_medicamento", "dim_tempo")}
+    once = spark.read.parquet(ledger).count()
+    assert once > before.count()
+    again = ledger_jobs.run_week(spark, sf0001, ledger, warehouse, "2026-07-08", "2026-07-08 00:00:00")
+    assert again.count() > 0 and spark.read.parquet(ledger).count() > once
+    for name in ("dim_sala", "dim_medicamento"):
+        now = stored(name)
+        assert {i: (r[0], r["createdtm"]) for i, r in now.items()} == {i: (r[0], r["createdtm"]) for i, r in first[name].items()}
+        assert {r["changedtm"] for r in now.values()} == {dt.datetime(2026, 7, 8)}
+    assert max(stored("dim_tempo")) == dt.date(2026, 7, 6) > max(first["dim_tempo"])
+    assert ledger_jobs.post_missing_weeks(spark, sf0001, ledger, "2026-07-08").count() == 0
 
 
 def test_exports_come_back_as_written(spark, tmp_path):

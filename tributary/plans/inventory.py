@@ -13,7 +13,8 @@ below the broadcast threshold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,6 +146,20 @@ def extend_dim_time(dim_time: DataFrame, dates: DataFrame, now: Column) -> DataF
     return dim_time.select(*CALENDAR_COLUMNS).unionByName(calendar_rows(new, max_key(dim_time, "tempo_key"), now))
 
 
+def list_dimensions(dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of several dimensions below each other: key, natural id or week, name, creation and change time."""
+    ids = {"dim_sala": "sala", "dim_medicamento": "medicamento", "dim_cliente": "cliente", "dim_lote": "lote", "dim_tempo": "tempo"}
+    rows = []
+    for name, dim in dims.items():
+        column = lambda c, kind: (F.col(c) if c in dim.columns else F.lit(None)).cast(kind)
+        created = "createdtm" if "createdtm" in dim.columns else "createdt"
+        rows.append(dim.select(
+            F.lit(name).alias("dimensao"), F.col(f"{ids[name]}_key").alias("chave"), column(f"{ids[name]}_id", "bigint").alias("id"),
+            column("semana_referencia", "date").alias("semana_referencia"), column("nome", "string").alias("nome"),
+            F.col(created).alias("createdtm"), "changedtm"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # --------------------------------------------------------------------------- facts
 
 

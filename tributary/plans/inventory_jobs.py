@@ -1,11 +1,14 @@
 """Runnable inventory jobs: each takes a session and the folder of input tables.
 
 The star schema is built in dependency order: dimensions are written first and
-read back, so surrogate keys are fixed before any fact refers to them.
+read back, so surrogate keys are fixed before any fact refers to them. In a
+warehouse that outlives a run, ``refresh_dimensions`` maintains them, so that a
+room or medicine keeps its key from run to run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from tributary import session
 from tributary.functions.parsing import ntz
 from tributary.operators.maintenance import require_valid
 from tributary.plans import inventory as inv
-from tributary.sources.tables import read_table, replace_table
+from tributary.sources.tables import publish, published, read_table, replace_table
 
 NOW = "2026-07-01 00:00:00"
 SECOND_LOAD = "2026-07-02 00:00:00"
@@ -51,11 +54,8 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_star(spark: SparkSession, data_dir: str, now: str = NOW, movements: DataFrame | None = None) -> Star:
-    """Read the raw inventory tables and store the room, medicine and lot dimensions.
-
-    ``movements`` takes the place of the ledger in ``data_dir``.
-    """
+def load_star(spark: SparkSession, data_dir: str, now: str = NOW) -> Star:
+    """Read the raw inventory tables and store the room, medicine and lot dimensions."""
     session.prepare(spark)
     folder = session.run_folder(spark, "star")
     rooms = read_table(spark, data_dir, "stock_rooms")
@@ -66,7 +66,7 @@ def load_star(spark: SparkSession, data_dir: str, now: str = NOW, movements: Dat
     dim_lot = _stored(spark, inv.build_dim_lot(lots, ntz(now)), f"{folder}/dim_lote")
     return Star(
         folder=folder,
-        movements=read_table(spark, data_dir, "stock_movements") if movements is None else movements,
+        movements=read_table(spark, data_dir, "stock_movements"),
         lots=lots,
         limits=read_table(spark, data_dir, "monthly_limits"),
         dim_room=dim_room,
@@ -75,6 +75,59 @@ def load_star(spark: SparkSession, data_dir: str, now: str = NOW, movements: Dat
     )
 
 
+#: Dimensions that are kept from run to run, with the master table each follows.
+KEPT_DIMENSIONS = {
+    "dim_sala": ("stock_rooms", inv.build_dim_room),
+    "dim_medicamento": ("medicines", inv.build_dim_product),
+    "dim_cliente": ("pharmacy_customers", inv.build_dim_client),
+}
+
+
+def refresh_dimensions(spark: SparkSession, masters: Mapping[str, DataFrame], lots: DataFrame, movements: DataFrame,
+                       warehouse: str, now: str) -> dict[str, DataFrame]:
+    """Bring the dimensions stored in ``warehouse`` up to date, and return them by name.
+
+    Rooms, medicines and customers are upserted from those of their master
+    tables that ``masters`` holds: keys and creation times stay, nothing is
+    deleted. Lots and the calendar of the ledger's weeks are replaced. An empty
+    source leaves its dimension as it is. Conflicting rows of one lot fail the
+    refresh before anything is written.
+    """
+    rebuilt = {"dim_lote": inv.build_dim_lot(lots, ntz(now)), "dim_tempo": inv.build_dim_time(movements, ntz(now))}
+    dims = {}
+    for name, dim in rebuilt.items():
+        stored = published(spark, f"{warehouse}/{name}")
+        dims[name] = stored if stored is not None and dim.isEmpty() else publish(dim, f"{warehouse}/{name}")
+    for name, (master, build) in KEPT_DIMENSIONS.items():
+        if master in masters:
+            stored = published(spark, f"{warehouse}/{name}")
+            changed = stored is None or not masters[master].isEmpty()
+            dims[name] = publish(build(masters[master], stored, ntz(now)), f"{warehouse}/{name}") if changed else stored
+    return dims
+
+
+def stored_star(spark: SparkSession, data_dir: str, warehouse: str, movements: DataFrame, now: str = NOW) -> Star:
+    """A star schema over ``movements``, whose dimensions are kept in ``warehouse``."""
+    lots = read_table(spark, data_dir, "stock_lots")
+    masters = {name: read_table(spark, data_dir, name) for name in ("stock_rooms", "medicines")}
+    dims = refresh_dimensions(spark, masters, lots, movements, warehouse, now)
+    return Star(session.run_folder(spark, "star"), movements, lots, read_table(spark, data_dir, "monthly_limits"),
+                dims["dim_sala"], dims["dim_medicamento"], dims["dim_lote"])
+
+
+def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dimensions of a warehouse after two refreshes a day apart, the first of them with the older master rows."""
+    session.prepare(spark)
+    warehouse = session.run_folder(spark, "warehouse")
+    masters = {name: read_table(spark, data_dir, name) for name, _ in KEPT_DIMENSIONS.values()}
+    first_before = {"stock_rooms": ROOMS_FIRST_LOAD_BEFORE, "medicines": MEDICINES_FIRST_LOAD_BEFORE,
+                    "pharmacy_customers": ROOMS_FIRST_LOAD_BEFORE}
+    older = {name: rows.filter(F.col("createdt") < ntz(first_before[name])) for name, rows in masters.items()}
+    lots, movements = read_table(spark, data_dir, "stock_lots"), read_table(spark, data_dir, "stock_movements")
+    refresh_dimensions(spark, older, lots, movements, warehouse, NOW)
+    return inv.list_dimensions(refresh_dimensions(spark, masters, lots, movements, warehouse, SECOND_LOAD))
+
+
 def _two_loads(spark: SparkSession, raw: DataFrame, first_before: str, build, name: str) -> DataFrame:
     session.prepare(spark)
     folder = session.run_folder(spark, name)
@@ -138,11 +191,11 @@ def build_fact_estoque_atual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, star.current(), f"{star.folder}/fact_estoque_atual")
 
 
-def publish_alerts(spark: SparkSession, star: Star) -> DataFrame:
+def publish_alerts(spark: SparkSession, star: Star, as_of: str = AS_OF, now: str = NOW) -> DataFrame:
     """Write both stock facts and then the alerts of one star schema; returns the alerts."""
-    weekly = _stored(spark, star.weekly(), f"{star.folder}/fact_estoque_semanal")
-    current = _stored(spark, star.current(), f"{star.folder}/fact_estoque_atual")
-    alerts = inv.build_alerts(current, weekly, star.dim_lot, AS_OF, ntz(NOW))
+    weekly = _stored(spark, star.weekly(now), f"{star.folder}/fact_estoque_semanal")
+    current = _stored(spark, star.current(now), f"{star.folder}/fact_estoque_atual")
+    alerts = inv.build_alerts(current, weekly, star.dim_lot, as_of, ntz(now))
     inv.check_alerts(alerts)
     path = f"{star.folder}/fact_alerta_estoque"
     alerts.write.mode("overwrite").parquet(path)

@@ -50,42 +50,48 @@ def roll_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.roll_balance(chosen, read_table(spark, data_dir, "pending_flows"), state)
 
 
-def extend_weekly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New ledger rows up to the as-of date, appended to the raw ledger."""
-    new = lg.extend_movements(
-        _read(spark, data_dir, "stock_movements"),
-        read_table(spark, data_dir, "pending_flows"),
-        read_table(spark, data_dir, "stock_lots"),
-        read_table(spark, data_dir, "medicines"),
-        AS_OF,
-    )
-    folder = session.run_folder(spark, "stock_movements_appended")
-    append_rows(new, folder)
-    return spark.read.parquet(folder)
+def _stored_ledger(spark: SparkSession, data_dir: str) -> str:
+    """A copy of the ledger that a job may add to; the input stays as it is."""
+    path = session.run_folder(spark, "stock_movements")
+    _read(spark, data_dir, "stock_movements").write.parquet(path)
+    return path
 
 
 def post_missing_weeks(spark: SparkSession, data_dir: str, ledger_path: str, as_of: str) -> DataFrame:
-    """Append the weeks missing up to ``as_of`` to the stored ledger, and return the grown ledger.
+    """Append the weeks missing up to ``as_of`` to the stored ledger, and return the new rows.
 
     Flows, lots and prices come from ``data_dir``. Once posted, a week is no
     longer missing, so a second call appends nothing.
     """
     new = lg.extend_movements(spark.read.parquet(ledger_path), _read(spark, data_dir, "pending_flows"),
                               read_table(spark, data_dir, "stock_lots"), read_table(spark, data_dir, "medicines"), as_of)
+    posted = session.run_folder(spark, "posted_movements")
+    new.write.parquet(posted)
+    new = spark.read.schema(new.schema).parquet(posted)
     append_rows(new, ledger_path)
-    return spark.read.parquet(ledger_path)
+    return new
 
 
-def weekly_stock_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly run: post missing weeks, rebuild dimensions and facts from the grown ledger, publish alerts.
+def extend_weekly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows that bring every room and medicine up to the as-of date, as appended to the ledger."""
+    return post_missing_weeks(spark, data_dir, _stored_ledger(spark, data_dir), AS_OF)
+
 
-    The run works on its own copy of the ledger; the input stays as it is.
+def run_week(spark: SparkSession, data_dir: str, ledger_path: str, warehouse: str, as_of: str, now: str) -> DataFrame:
+    """One weekly run on a stored ledger and warehouse; returns the alerts.
+
+    Posts the missing weeks, refreshes the dimensions and rebuilds the facts
+    from the grown ledger. Rooms and medicines keep their keys from run to run.
     """
-    movements = _read(spark, data_dir, "stock_movements")
-    path = session.run_folder(spark, "stock_movements")
-    movements.write.parquet(path)
-    grown = post_missing_weeks(spark, data_dir, path, inventory_jobs.AS_OF)
-    alerts = inventory_jobs.publish_alerts(spark, inventory_jobs.load_star(spark, data_dir, movements=grown))
+    post_missing_weeks(spark, data_dir, ledger_path, as_of)
+    star = inventory_jobs.stored_star(spark, data_dir, warehouse, spark.read.parquet(ledger_path), now)
+    alerts = inventory_jobs.publish_alerts(spark, star, as_of, now)
     for row in inv.alert_summary(alerts).collect():
         log.info("alerts level=%s rows=%d", row["nivel_alerta"], row["qtd"])
     return alerts
+
+
+def weekly_stock_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run: post missing weeks, refresh dimensions and facts from the grown ledger, publish alerts."""
+    return run_week(spark, data_dir, _stored_ledger(spark, data_dir), session.run_folder(spark, "warehouse"),
+                    inventory_jobs.AS_OF, inventory_jobs.NOW)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +70,39 @@ def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False) -> bool
     return True
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the present version of the table at ``path``, and read it back.
+
+    Each version is written to a folder of its own and counts once a list of
+    versions names it. So ``df`` may be derived from the version before, and a
+    write that fails leaves that one in force. Old versions are not removed.
+    """
+    spark = df.sparkSession
+    name = f"version-{uuid.uuid4()}"
+    df.write.parquet(f"{path}/{name}")
+    last = _versions(spark, path).agg(F.max("number")).first()[0]
+    spark.createDataFrame([(name, (last or 0) + 1)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The present version of a table that ``publish`` wrote; None before the first."""
+    latest = _versions(spark, path).orderBy(F.desc("number")).first()
+    return spark.read.parquet(f"{path}/{latest['name']}") if latest else None
+
+
+VERSIONS = "name string, number bigint"
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSIONS).parquet(f"{path}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], VERSIONS)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path`` with no duplicate check."""
     df.write.mode("append").parquet(path)
