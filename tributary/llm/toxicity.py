@@ -2,8 +2,9 @@
 
 Words get the log-odds of appearing in toxic rather than other labelled
 documents, under a Dirichlet prior in proportion to the words' overall use.
-Within a text, words that speak for toxicity add their log-odds and all others
-take a fixed amount away; a linear scan finds every maximal segment. How high
+Within a text every word adds its log-odds, which are negative for harmless
+ones, less a small fixed amount that keeps chance from adding up. A linear
+scan finds every maximal segment. How high
 the best segment of a harmless text gets by chance follows an extreme-value
 law in the text's length; segments are judged against that law, and the
 result is calibrated to a probability on the labelled documents.
@@ -25,11 +26,10 @@ from tributary.llm.shared import materialise, scan_texts
 
 #: Labelled documents used for learning, at most.
 SAMPLE_ROWS = 40_000
-#: Words with a score, at most: those with the clearest log-odds.
-LEXICON_WORDS = 20_000
-#: Weight of the prior against the counts, and how many standard errors a word's log-odds must be from zero.
+#: Weight of the prior against the counts, and how many standard errors a word's log-odds must be from zero to count.
 PRIOR_SHARE = 0.1
 CLEAR = 3.5
+#: What every word takes away from a segment.
 DRIFT = 0.25
 
 
@@ -43,34 +43,33 @@ class ToxicityModel:
     weights: tuple[float, ...] = (-3.0, 0.0, 0.0)
 
 
-def maximal_segments(places: list[int], scores: list[float], drift: float = DRIFT) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments as (first word, end word, score), in one linear scan.
+def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments of a sequence as (first, end, score), in linear time.
 
-    ``places`` are the words with positive ``scores``; each word between them
-    counts ``-drift``.
+    Each segment found so far knows the nearest one before it that starts at a
+    lower running sum. Only along these links can a later one join it, so no
+    segment is passed over twice.
     """
-    open_: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
-    total, at = 0.0, 0
-    for place, score in zip(places, scores):
-        total -= drift * (place - at)
-        first, before = place, total
-        total, at = total + score, place + 1
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    places = np.flatnonzero(np.asarray(scores) > 0)
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, link
+    for first, before, after in zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist()):
+        end, j = first + 1, len(found) - 1
         while True:
-            j = len(open_) - 1
-            while j >= 0 and open_[j][2] >= before:
-                j -= 1
-            if j < 0 or open_[j][3] >= total:
+            while j >= 0 and found[j][2] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= after:
                 break
-            first, before = open_[j][0], open_[j][2]
-            del open_[j:]
-        open_.append((first, at, before, total))
-    return [(a, b, after - before) for a, b, before, after in open_]
+            first, _, before, _, link = found[j]
+            del found[j:]
+            j = link
+        found.append((first, end, before, after, j))
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 def _segments(text: bytes, scores: dict[bytes, float]) -> tuple[int, list[tuple[int, int, float]]]:
     words = text.translate(WORD_BYTES).split()
-    places = [i for i, word in enumerate(words) if word in scores]
-    return len(words), maximal_segments(places, [scores[words[i]] for i in places]) if places else []
+    return len(words), maximal_segments(np.array([scores.get(word, 0.0) for word in words]) - DRIFT) if words else []
 
 
 def _features(n_words: int, segments: list[tuple[int, int, float]], model: ToxicityModel) -> tuple[float, float]:
@@ -114,18 +113,19 @@ def _word_counts(sample: DataFrame, words: frozenset[bytes] | None = None) -> Da
 
 
 def _clear_words(words: DataFrame, toxic: int, other: int) -> dict[bytes, float]:
-    """Words whose log-odds of toxic against other use are clearly positive, with their log-odds.
+    """Words whose log-odds of toxic against other use are clearly not zero, with their log-odds.
 
     ``toxic`` and ``other`` are the sums of all words' counts. The prior is
-    Dirichlet, in proportion to each word's overall use.
+    Dirichlet, in proportion to each word's overall use. There are no more
+    such words than the bounded sample has.
     """
     prior = F.lit(PRIOR_SHARE) * (F.col("in_toxic") + F.col("in_other"))
     whole = PRIOR_SHARE * (toxic + other)
     odds = lambda y, n: F.log((F.col(y) + prior) / (F.lit(n + whole) - F.col(y) - prior))
     delta = odds("in_toxic", toxic) - odds("in_other", other)
     clear = delta / F.sqrt(1 / (F.col("in_toxic") + prior) + 1 / (F.col("in_other") + prior))
-    top = words.select("word", delta.alias("delta"), clear.alias("clear")).where(F.col("clear") >= CLEAR)
-    return {bytes(r["word"]): r["delta"] for r in top.orderBy(F.desc("clear"), "word").limit(LEXICON_WORDS).collect()}
+    found = words.select("word", delta.alias("delta"), clear.alias("clear")).where(F.abs("clear") >= CLEAR)
+    return {bytes(r["word"]): r["delta"] for r in found.select("word", "delta").toLocalIterator()}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
