@@ -8,12 +8,14 @@ other patterns. After a few rounds, strings of high confidence are reported as
 kind ``id``.
 
 Everything runs as DataFrame expressions. The patterns never backtrack over
-long runs, so that texts of any length take linear time.
+long runs, places are running sums over a text's matches, and overlaps are found
+in one ordered pass, so that texts of any length and with any number of matches
+take time in proportion.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.shared import materialise
@@ -30,29 +32,25 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{6,}+"
 #: Keys that are sure by their form: long mixed hexadecimal strings and access key names.
 KEY = r"^(?:(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}|AKIA[0-9A-Z]{16})$"
-#: The word before a string, with what stands between them.
-BEFORE = r"(\p{L}+)[^\p{L}0-9]{1,4}$"
+#: The word before a string, with what stands between them; tried only where a word begins.
+BEFORE = r"(?<!\p{L})(\p{L}++)[^\p{L}0-9]{1,4}$"
 ROUNDS = 3
 #: Different values a pattern must precede, and the confidence at which a string is reported.
 SUPPORT = 3
 SURE = 0.6
 
 
-def places(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` as an array of (start, end, value, gap), in code points; ``gap`` is the text before."""
-    gaps = F.split(text, pattern, -1)
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,gap:string>>)")
+PIECES = "array<struct<kind:int,nth:int,gap:int,size:int,word:string,value:string>>"
 
-    def add(done: Column, piece: Column) -> Column:
-        at = F.when(F.size(done) == 0, 0).otherwise(F.element_at(done, -1)["end"])
-        start = at + F.length(piece["gap"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(piece["value"])).alias("end"), piece["value"].alias("value"),
-            F.right(piece["gap"], F.lit(40)).alias("gap"))))
 
-    return F.when(F.size(values) > 0, F.aggregate(pieces, none, add)).otherwise(none)
+def pieces(text: Column, kind: str, pattern: str) -> Column:
+    """Matches of ``pattern`` in their order: code points between a match and the one before, its size, value, and the word before it."""
+    gaps = F.split(text, pattern, -1)
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    made = F.transform(F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value")), lambda m, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), i.alias("nth"), F.length(m["gap"]).alias("gap"), F.length(m["value"]).alias("size"),
+        F.lower(F.regexp_extract(m["gap"], BEFORE, 1)).alias("word"), m["value"].alias("value")))
+    return F.when(F.size(values) > 0, made).otherwise(F.expr(f"cast(array() as {PIECES})"))
 
 
 def digits(value: Column) -> Column:
@@ -70,30 +68,42 @@ def passes_luhn(number: Column) -> Column:
     return total % 10 == 0
 
 
-SPANS = "array<struct<start:int,kind:int,end:int,word:string,value:string>>"
+def all_pieces(text: Column) -> Column:
+    """Matches of every known format, and strings that could be identifiers, in one array."""
+    none = F.expr(f"cast(array() as {PIECES})")
+    has_digit = text.rlike("[0-9]")
+    return F.concat(
+        F.when(text.contains("@"), pieces(text, "email", EMAIL)).otherwise(none),
+        F.when(has_digit, F.concat(pieces(text, "ip", IP), pieces(text, "card", CARD), pieces(text, "id", TOKEN))).otherwise(none),
+        F.when(text.contains("+") & has_digit, pieces(text, "phone", PHONE)).otherwise(none))
 
 
-def _span(kind: str, found: Column) -> Column:
-    return F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"),
-        F.lower(F.regexp_extract(m["gap"], BEFORE, 1)).alias("word"), m["value"].alias("value")))
+def well_formed(kind: Column, value: Column) -> Column:
+    """Whether a match passes the check of its format: octets up to 255, a card's check digit, a phone's 10 to 15 digits."""
+    parts = F.split(value, r"\.")
+    octets = F.forall(parts, lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(
+        parts, lambda part: F.coalesce(part.try_cast("int"), F.lit(0)) <= 255)
+    return (F.when(kind == KINDS.index("ip"), octets).when(kind == KINDS.index("card"), passes_luhn(digits(value)))
+            .when(kind == KINDS.index("phone"), F.length(digits(value)).between(10, 15)).otherwise(True))
 
 
-def known_formats(text: Column) -> dict[str, Column]:
-    """Spans of each known format, with the word before them; matches that fail the format's check are dropped."""
-    has_digit = text.rlike("[0-9]")
-    empty = F.expr(f"cast(array() as {SPANS})")
-    octets = lambda v: F.forall(F.split(v, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))) <= 3) & F.forall(
-        F.split(v, r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(0)) <= 255)
-    n_digits = lambda v: F.length(digits(v))
-    return {
-        "email": F.when(text.contains("@"), _span("email", places(text, EMAIL))).otherwise(empty),
-        "ip": F.when(has_digit, _span("ip", F.filter(places(text, IP), lambda m: octets(m["value"])))).otherwise(empty),
-        "card": F.when(has_digit, _span("card", F.filter(
-            places(text, CARD), lambda m: passes_luhn(digits(m["value"]))))).otherwise(empty),
-        "phone": F.when(text.contains("+") & has_digit, _span("phone", F.filter(
-            places(text, PHONE), lambda m: n_digits(m["value"]).between(10, 15)))).otherwise(empty),
-    }
+def placed_spans(marked: DataFrame) -> DataFrame:
+    """Start and end of every valid match: ``at, start, end, kind, word, value``.
+
+    ``marked`` holds the ``pieces`` of each text ``at``. Strings that overlap a
+    known format are part of it, and left out.
+    """
+    identifier = F.col("kind") == KINDS.index("id")
+    before = Window.partitionBy("at", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = marked.select("at", F.inline("pieces")).withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before).cast("int"))
+    found = found.withColumn("start", F.col("end") - F.col("size")).where(well_formed(F.col("kind"), F.col("value")))
+    # Of the known formats that start up to here, how far the furthest goes; of those that start later, where the next does.
+    upward = Window.partitionBy("at").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    downward = Window.partitionBy("at").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1)
+    covered = (F.coalesce(F.max(F.when(~identifier, F.col("end"))).over(upward), F.lit(0)) > F.col("start")) | (
+        F.coalesce(F.min(F.when(~identifier, F.col("start"))).over(downward), F.col("end")) < F.col("end"))
+    return found.withColumn("covered", identifier & covered).where(~F.col("covered")).select(
+        "at", "start", "end", "kind", "word", "value")
 
 
 def written(spans: Column) -> Column:
@@ -139,28 +149,22 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     read = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), body.alias("body"))
-    strings = F.when(F.col("body").rlike("[0-9]"), _span("id", places(F.col("body"), TOKEN)))
     marked = materialise(read.select(
-        "doc_id", *[c.alias(k) for k, c in known_formats(F.col("body")).items()], strings.alias("strings"),
-        F.monotonically_increasing_id().alias("at")), "personal-data")
-
-    # Strings inside a known format are part of it, and not strings of their own.
-    base = F.concat("email", "ip", "card", "phone")
-    apart = F.filter(F.coalesce("strings", F.expr(f"cast(array() as {SPANS})")), lambda s: ~F.exists(
-        base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
-    listed = marked.select("at", F.explode(F.concat(base, apart)).alias("s")).select(
-        "at", "s.start", "s.kind", "s.end", "s.word", F.lower("s.value").alias("value"),
-        ((F.col("s.kind") < KINDS.index("id")) | F.col("s.value").rlike(KEY)).alias("seed"))
+        "doc_id", all_pieces(F.col("body")).alias("pieces"), F.monotonically_increasing_id().alias("at")), "personal-data")
+    identifier = F.col("kind") == KINDS.index("id")
+    spans = materialise(placed_spans(marked.where(F.size("pieces") > 0)).withColumn(
+        "seed", ~identifier | F.col("value").rlike(KEY)).withColumn("value", F.lower("value")), "personal-data-spans")
+
     # How often a word is used at all, over all documents; tasks add up their own words before they meet.
     words = read.select(
         F.explode(F.split(F.lower("body"), r"[^\p{L}]+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    sure = confident_values(listed.where("word <> ''").select("word", "value", "seed"), words)
-    added = listed.where(F.col("kind") == KINDS.index("id")).join(sure, ["word", "value"], "left").where(
-        F.col("seed") | (F.col("sure") >= SURE)).groupBy("at").agg(F.collect_list(F.struct(
-            "start", "kind", "end", "word", "value")).alias("more"))
-
-    every = F.concat(base, F.coalesce("more", F.expr(f"cast(array() as {SPANS})")))
-    return marked.join(added, "at", "left").select(
-        "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in KINDS[:4]],
-        F.coalesce(F.size("more"), F.lit(0)).cast("bigint").alias("n_id"),
-        F.sha2(written(base), 256).alias("base_sha256"), written(every).alias("spans"))
+    sure = confident_values(spans.where("word <> ''").select("word", "value", "seed"), words)
+    kept = spans.join(sure, ["word", "value"], "left").where(F.col("seed") | (F.col("sure") >= SURE))
+    listed = kept.groupBy("at").agg(F.collect_list(F.struct("start", "kind", "end")).alias("all"))
+
+    every = F.coalesce("all", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))
+    of_kind = lambda k: F.size(F.filter("every", lambda s: s["kind"] == KINDS.index(k))).cast("bigint").alias(f"n_{k}")
+    return marked.select("doc_id", "at").join(listed, "at", "left").select("doc_id", every.alias("every")).select(
+        "doc_id", *[of_kind(k) for k in KINDS],
+        F.sha2(written(F.filter("every", lambda s: s["kind"] != KINDS.index("id"))), 256).alias("base_sha256"),
+        written(F.col("every")).alias("spans"))
