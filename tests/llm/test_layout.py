@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tributary.llm import mixing, sharding, token_files
@@ -75,8 +76,19 @@ def test_shards_follow_weights_and_growth_moves_rows_one_way(spark):
     share = Counter(r.shard for r in got)
     assert all(abs(share[s] / len(got) - w / 10) < 0.015 for _, _, s, w in tree)
     assert all(r.shard == r.grown_shard or r.grown_shard in (0, 1, 2) for r in got)  # none moves into region b
-    opened = sharding.shard_documents(docs, sharding.even_tree(16), sharding.even_tree(17)).collect()
-    assert {r.grown_shard for r in opened if r.grown_shard != r.shard} == {16}
+
+
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    docs = spark.range(2_000).select(F.col("id").cast("string").alias("key"))
+    counts = range(1, 62)
+    row = docs.select(*[sharding.tree_shard(F.col("key"), sharding.even_tree(n)).alias(str(n)) for n in counts]).collect()
+    placed = np.array(row)
+    for now, more in zip(placed.T, placed.T[1:]):
+        assert set(more[now != more].tolist()) == {now.max() + 1}
+    # The shard of the smallest draw of all, by plain arithmetic on the same hashes.
+    draws = docs.select(*[F.xxhash64("key", F.lit(s)).alias(str(s)) for s in range(40)]).collect()
+    units = ((np.array(draws).view(np.uint64) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+    assert (placed[:, 39] == np.argmin(-np.log(units), axis=1)).all()
 
 
 def test_sharding_odd_and_empty_tables(unnamed_docs, no_docs):

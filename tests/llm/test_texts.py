@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.conftest import prose
@@ -44,6 +46,26 @@ def test_known_formats_match_plain_patterns(odd_docs, odd_rows, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_texts_with_very_many_matches_are_read_in_one_pass(spark):
+    # Made-up addresses and keys; the last word before a match is longer than most.
+    unit = f"{'a' * 60} 10.0.0.1, AB12CD34 u@m.example "
+    text = unit * 30_000
+    start = time.monotonic()
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (row.n_ip, row.n_email) == (30_000, 30_000) and time.monotonic() - start < 90
+    at = (30_000 - 1) * len(unit) + 61
+    assert f",ip:{at}:{at + 8}," in row.spans
+
+
+def test_long_context_words_are_told_apart_by_their_beginning(spark):
+    # Made-up identifiers: one of two words of 45 letters with the same end precedes sure ones.
+    good, other = "b" * 5 + "x" * 40, "c" * 5 + "x" * 40
+    rows = [(i, f"{good} u{i}@mail.example") for i in range(30)] + [(100, f"{good} QX-77-ab12"), (101, f"{other} QX-78-ab12")]
+    got = {r.doc_id: r.n_id for r in personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[100] == 1 and got[101] == 0
+
+
 def test_contexts_of_sure_identifiers_reveal_others(spark):
     # Invented identifiers: "member" precedes mail addresses and phone numbers, and then a form of its own.
     rows = [(i, f"{prose(i, 20)} member: u{i}@mail.example {prose(-i, 20)}") for i in range(30)]
@@ -75,9 +97,19 @@ def test_segments_are_the_maximal_ones():
 
     for _ in range(60):
         scores = [rng.choice([-1, -1, -1, rng.randrange(1, 50) / 16]) for _ in range(18)]
-        places = [i for i, s in enumerate(scores) if s > 0]
-        got = toxicity.maximal_segments(places, [scores[i] for i in places], 1.0)
-        assert [(a, b) for a, b, _ in got] == slow(scores)
+        assert [(a, b) for a, b, _ in toxicity.maximal_segments(np.array(scores, float))] == slow(scores)
+
+
+def test_segments_take_time_in_proportion_to_the_words():
+    # Toxic words apart, joining up, and each starting lower or higher than the one before.
+    for gap in ([-3.0], [-0.5], [-0.5, -3.0], [-3.0] * 5 + [-0.9] * 5):
+        taken = []
+        for n in (50_000, 100_000):
+            scores = np.ravel(np.column_stack([np.ones(n), np.resize(gap, n)]))
+            start = time.process_time()
+            toxicity.maximal_segments(scores)
+            taken.append(time.process_time() - start)
+        assert taken[1] < 5 * taken[0] + 0.1 and taken[1] < 3
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +155,26 @@ def test_quality_rejects_unlabelled_junk(judged, odd_docs, no_docs):
     assert quality.drop_low_quality(no_docs, labels).count() == 0
 
 
+def test_surest_documents_come_from_all_unlabelled_ones(judged):
+    docs, labels, rows = judged
+    # One document of a source of its own, and a column that is named like a result.
+    odd = docs.withColumns({"source": F.when(F.col("doc_id") == 3, "rare").otherwise(F.col("source")), "label": F.lit("x")})
+    assert quality.drop_low_quality(odd, labels).columns == odd.columns
+    features = quality.document_features(odd, labels, "doc_id", "text", "lang", "source")
+    stored = features.where("label is null").collect()
+    views = quality.matrices({name: [r[name] for r in stored] for name in quality.FEATURES})
+    rng = np.random.default_rng(1)
+    weights = [rng.standard_normal(view.shape[1] + 1) * 9 for view in views]
+    used = {stored[0].digest}
+    for most in (7, 10_000):
+        got = quality.surest_documents(features, weights, used, most)
+        for v, view in enumerate(views):
+            margins = quality.margin(view, weights[v])
+            for label, sure in ((1, margins), (0, -margins)):
+                ranked = sorted((-s, r.digest) for s, r in zip(sure, stored) if s >= np.log(19) and r.digest not in used)
+                assert {r.digest for r in got if (r.view, r.label) == (v, label)} == {d for _, d in ranked[:most]}
+
+
 def test_longest_match_counts_equal_building_the_pieces():
     rng = random.Random(2)
     strings = {tuple(rng.randrange(3) for _ in range(rng.randrange(1, 6))) for _ in range(40)} | {(0,), (1,)}

@@ -1,9 +1,10 @@
 """Placing documents in shards by a tree of weighted hash draws.
 
-Shards form racks and racks form regions. A key descends the tree: at each
-level every child draws -ln(u) / weight, with u a hash of key and child, and
-the smallest draw wins, so a child wins in proportion to its weight. When the
-weight of a subtree changes, other children's draws stay as they were: keys
+Shards form racks and racks form regions. Every shard draws -ln(u) / weight,
+with u a hash of key and shard; a rack's draw is the smallest of its shards',
+a region's the smallest of its racks'. A key descends to the region, rack and
+shard of the smallest draw, so each wins in proportion to its weight. When a
+weight changes or a shard is added, all other draws stay as they were: keys
 only move into a subtree that grew, or out of one that shrank.
 """
 
@@ -21,37 +22,22 @@ Leaf = tuple[str, str, int, float]
 
 
 def even_tree(shards: int, per_rack: int = 4, per_region: int = 8) -> list[Leaf]:
-    """Shards 0, 1, ... of weight one, filling racks and regions in turn.
-
-    A shard that follows full regions opens a region of its own, and so takes
-    keys from all others but causes no other move.
-    """
+    """Shards 0, 1, ... of weight one, filling racks and regions in turn. One more shard takes keys only into itself."""
     return [(f"region{s // per_region}", f"rack{s // per_rack}", s, 1.0) for s in range(shards)]
 
 
-def _descend(key: Column, node: Column, children: dict[str, dict[str, float]]) -> Column:
-    """The child of ``node`` whose draw for ``key`` is the smallest."""
-    below = F.create_map(*[x for parent, own in children.items() for x in (F.lit(parent), F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(float(weight)).alias("weight")) for name, weight in own.items()]))])
-    # 53 bits of the hash give a number strictly between 0 and 1.
-    unit = lambda c: (F.shiftrightunsigned(F.xxhash64(key, c["name"]), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    draws = F.transform(below[node], lambda c: F.struct((-F.log(unit(c)) / c["weight"]).alias("draw"), c["name"].alias("name")))
-    return F.array_min(draws)["name"]
-
-
 def tree_shard(key: Column, leaves: Sequence[Leaf]) -> Column:
     """Shard number of ``key`` in the tree of ``leaves`` (all weights positive)."""
     if not leaves or any(not leaf[3] > 0 for leaf in leaves):
         raise ValueError("a tree needs shards, and every shard a positive weight")
-    regions: dict[str, dict[str, float]] = {"": {}}
-    racks: dict[str, dict[str, float]] = {}
-    shards: dict[str, dict[str, float]] = {}
+    # 53 bits of the hash give a number strictly between 0 and 1.
+    unit = lambda shard: (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    least = lambda nodes: F.array_min(F.array(*nodes))
+    tree: dict[str, dict[str, list[Column]]] = {}
     for region, rack, shard, weight in leaves:
-        place = f"{region}/{rack}"
-        for node, child, level in (("", region, regions), (region, place, racks), (place, str(shard), shards)):
-            own = level.setdefault(node, {})
-            own[child] = own.get(child, 0.0) + weight
-    return _descend(key, _descend(key, _descend(key, F.lit(""), regions), racks), shards).cast("int")
+        draw = F.struct((-F.log(unit(shard)) / F.lit(float(weight))).alias("draw"), F.lit(shard).alias("shard"))
+        tree.setdefault(region, {}).setdefault(rack, []).append(draw)
+    return least(least(least(shards) for shards in racks.values()) for racks in tree.values())["shard"].cast("int")
 
 
 def shard_documents(docs: DataFrame, leaves: Sequence[Leaf], grown: Sequence[Leaf] | None = None,
