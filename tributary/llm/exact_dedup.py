@@ -61,13 +61,21 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     runs = materialise(ordered.mapInArrow(
         _mark_runs, f"doc_id {id_type}, length int, text_sha256 string, part int, run bigint, edge binary"), "runs")
 
-    # One row per partition: does its first text continue the run that ends the partition before?
-    edges = runs.where("edge is not null").groupBy("part").agg(
-        F.max(F.when(F.col("length").isNotNull(), F.col("edge"))).alias("first"),
-        F.max(F.when(F.col("length").isNull(), F.col("edge"))).alias("last"),
-        F.max(F.when(F.col("length").isNull(), F.col("run"))).alias("last_run"))
+    # One row per partition: does its first text continue the run that ends the partition before? Digests tell which
+    # edges to look at; their texts are then compared in full.
+    is_last = F.col("length").isNull()
+    texts = runs.where("edge is not null").select("part", is_last.alias("last"), "run", "edge", F.sha2("edge", 256).alias("digest"))
+    edges = texts.groupBy("part").agg(
+        F.max(F.when(~F.col("last"), F.col("digest"))).alias("first_digest"),
+        F.max(F.when(F.col("last"), F.col("digest"))).alias("last_digest"),
+        F.max(F.when(F.col("last"), F.col("run"))).alias("last_run"))
     along = Window.orderBy("part")
-    joined = edges.select("part", "last_run", F.coalesce(F.col("first") == F.lag("last").over(along), F.lit(False)).alias("goes_on"))
+    near = edges.select("part", "last_run", F.when(F.col("first_digest") == F.lag("last_digest").over(along),
+                                                   F.lag("part").over(along)).alias("previous"))
+    ends = texts.where("last").select(F.col("part").alias("previous"), F.col("edge").alias("end"))
+    equal = near.where("previous is not null").join(texts.where("not last").select("part", "edge"), "part").join(
+        ends, "previous").where(F.col("edge") == F.col("end")).select("part", F.lit(True).alias("goes_on"))
+    joined = near.join(equal, "part", "left").select("part", "last_run", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
     # The run at an edge takes its name from the last partition in which it began.
     begins = F.when((F.col("last_run") > 0) | ~F.col("goes_on"), F.struct(F.col("part").alias("p"), F.col("last_run").alias("r")))
     heads = joined.select("part", "goes_on", F.last(begins, ignorenulls=True).over(
@@ -77,7 +85,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = runs.where("length is not null").join(F.broadcast(heads), ["part", "run"], "left").select(
         "doc_id", "length", "text_sha256", F.coalesce("head.p", "part").alias("p"), F.coalesce("head.r", "run").alias("r"))
     best = F.min(F.struct((-F.col("length")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id")))
-    groups = rows.groupBy("p", "r").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
+    # Stored first, so that Spark can split the join of a text with very many copies.
+    groups = materialise(rows.groupBy("p", "r").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best")), "text-groups")
     return rows.join(groups, ["p", "r"]).select(
         "doc_id", F.col("best.id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"), "text_sha256")
