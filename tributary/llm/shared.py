@@ -121,14 +121,21 @@ def number_rows(df: DataFrame, group: list[str], order: list[Column | str], numb
 
 
 class WordMemory(dict):
-    """What a function gives for each word, worked out once; starts afresh at ``limit`` words."""
+    """What a function gives for each word, worked out once.
 
-    def __init__(self, function: Callable[[bytes], object], limit: int = 1_000_000):
+    Long words, such as whole paragraphs of scripts without blanks, are worked
+    out each time. With at most ``limit`` words of ``longest`` bytes, after
+    which it starts afresh, the memory stays below some 60 MB.
+    """
+
+    def __init__(self, function: Callable[[bytes], object], limit: int = 1 << 18, longest: int = 48):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, word: bytes):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.function(word)
+        value = self.function(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
