@@ -20,21 +20,35 @@ def test_fingerprints_and_groups_match_all_pairs(odd_docs, odd_rows):
     assert {d: r.component_id for d, r in got.items()} == plain.components(prints)
 
 
-def _links(spark, values, block):
+def _links(spark, values, crowd):
     prints = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint bigint")
-    roots = {r.node: r.root for r in connected_components(simhash.fingerprint_links(prints, 3, block)).collect()}
+    roots = {r.node: r.root for r in connected_components(simhash.fingerprint_links(prints, 3, crowd)).collect()}
     signed = {v: v - (v >> 63 << 64) for v in values}
     return {v: roots.get(s, s) for v, s in signed.items()}
 
 
-def test_dense_sets_keep_every_link_when_cut_into_blocks(spark):
+def test_a_crowd_under_one_half_keeps_every_link(spark):
+    rng = random.Random(6)
+    values = {rng.getrandbits(32) << 32 | 12345 for _ in range(12_000)}
+    values |= {v ^ 1 << rng.randrange(32) ^ 1 << 32 + rng.randrange(32) for v in list(values)[:500]}
+    groups = _links(spark, values, simhash.CROWD)
+    known, links = np.array(sorted(values), np.uint64), {}
+    for i, value in enumerate(known):
+        for other in known[i + 1:][np.bitwise_count(known[i + 1:] ^ value) <= 3].tolist():
+            links.setdefault(int(value), []).append(other)
+    assert sum(map(len, links.values())) > 500
+    assert all(groups[a] == groups[b] for a, more in links.items() for b in more)
+    assert len(set(groups.values())) >= len(values) - sum(map(len, links.values()))
+
+
+def test_dense_sets_keep_every_link_when_divided(spark):
     rng = random.Random(5)
     values = {0, (1 << 64) - 1}
     for centre in (rng.getrandbits(64) for _ in range(6)):
         for _ in range(60):  # a cloud of values, many of them under one half
             values.add(centre ^ sum(1 << b for b in rng.sample(range(rng.choice([8, 64])), rng.randrange(5))))
-    for block in (7, 512):
-        groups = _links(spark, values, block)
+    for crowd in (1, 7, 512):
+        groups = _links(spark, values, crowd)
         want = plain.components({v: v for v in values})
         pairs = {(groups[v], want[v]) for v in values}
         assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})

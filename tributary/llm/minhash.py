@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.components import connected_components
-from tributary.llm.shared import WordMemory, materialise, scan_texts, with_row_keys
+from tributary.llm.shared import WordMemory, materialise, scan_texts, ship_package, with_row_keys
 from tributary.llm.sketches import band_keys, fast_sketches, scramble
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -138,6 +138,7 @@ def similar_in_block(items: list[np.ndarray], groups: np.ndarray, percent: int)
 
 def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different groups in large bands. ``members`` holds ``band, node, root, shingles``."""
+    ship_package(members.sparkSession)
     blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # Every two blocks of a band meet once; a band of one block is compared with itself.

@@ -7,10 +7,11 @@ is indexed once for every bit left out; an equality match on what remains
 brings together the half values one bit apart. Only fingerprints below such a
 pair of half values (or below one shared half value) are compared in full.
 
-Large sets below one half value are cut into blocks of bounded size, and every
-pair of blocks is its own unit of work. A unit returns links that span its
-groups rather than all pairs, so output stays in proportion to the rows, while
-no link between different fingerprints is lost.
+Where many fingerprints share a half value, the other half is indexed in the same
+way: of its two quarters one differs in at most one bit. What is compared then
+shares 47 bits, so it stays small however many fingerprints there are. Each
+comparison returns links that span its groups rather than all pairs, so output
+stays in proportion to the rows, while no link between different fingerprints is lost.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.components import connected_components
-from tributary.llm.shared import materialise, scan_texts, with_row_keys
+from tributary.llm.shared import materialise, scan_texts, ship_package, with_row_keys
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-BLOCK = 512
-HALF = 32
+#: Fingerprints under a pair of half values up to which they are compared directly.
+CROWD = 512
+HALF, QUARTER = 32, 16
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -122,13 +124,15 @@ def _link_units(distance: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 3, block: int = BLOCK) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Links (``u``, ``v``) that connect all fingerprints at most ``distance`` (up to 3) bits apart.
 
-    ``prints`` holds distinct values in ``fingerprint``.
+    ``prints`` holds distinct values in ``fingerprint``. Sets of more than
+    ``crowd`` below one pair of half values are divided by their other half.
     """
     if not 0 <= distance <= 3:
         raise ValueError("halves with one bit left out find distances of 0 to 3")
+    ship_package(prints.sparkSession)
     low = F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1))
     halves = prints.select("fingerprint", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), low.alias("half")),
@@ -144,32 +148,27 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, block: int = BLOCK)
         F.min("packed").alias("x"), F.max("packed").alias("y")).where("x < y").select(
         F.col("variant").bitwiseAND(F.lit(1)).cast("int").alias("side"), "x", "y")
     alike = sized.where("n > 1").select("side", packed.alias("x"), packed.alias("y"))
-    parts = lambda c: F.ceil(F.expr(f"({c} & {(1 << 31) - 1}) / {block}")).cast("int")
-    pairs = apart.unionByName(alike).select("side", "x", "y", parts("x").alias("nx"), parts("y").alias("ny"))
+    size = lambda c: F.expr(f"{c} & {(1 << 31) - 1}")
+    pairs = apart.unionByName(alike).withColumn("crowded", F.greatest(size("x"), size("y")) > crowd)
     ends = pairs.select("*", F.explode(F.when(F.col("x") == F.col("y"), F.array(F.lit(0))).otherwise(
         F.array(F.lit(0), F.lit(1)))).alias("end")).withColumn(
         "half", F.shiftrightunsigned(F.when(F.col("end") == 0, F.col("x")).otherwise(F.col("y")), 31))
 
-    members = halves.join(ends, ["side", "half"])
-    own = F.when(F.col("end") == 0, F.col("nx")).otherwise(F.col("ny"))
-    placed = members.withColumn("mine", F.pmod(F.xxhash64("fingerprint"), own).cast("int"))
-    # Within one set, block i meets the blocks from i on; between two sets, every block of the other.
-    whole = F.col("x") == F.col("y")
-    meets = F.when(whole, F.transform(F.sequence(F.lit(0), F.col("nx") - 1), lambda o: F.struct(
-        F.least(o, F.col("mine")).alias("i"), F.greatest(o, F.col("mine")).alias("j"),
-        (F.col("mine") > o).alias("second"))))
-    meets = meets.otherwise(F.when(F.col("end") == 0, F.transform(
-        F.sequence(F.lit(0), F.col("ny") - 1),
-        lambda o: F.struct(F.col("mine").alias("i"), o.alias("j"), F.lit(False).alias("second"))))
-        .otherwise(F.transform(
-            F.sequence(F.lit(0), F.col("nx") - 1),
-            lambda o: F.struct(o.alias("i"), F.col("mine").alias("j"), F.lit(True).alias("second")))))
-    units = placed.select("side", "x", "y", "fingerprint", F.explode(meets).alias("m")).groupBy(
-        "side", "x", "y", "m.i", "m.j").agg(
-        F.collect_list(F.when(~F.col("m.second"), F.col("fingerprint"))).alias("a"),
-        F.collect_list(F.when(F.col("m.second"), F.col("fingerprint"))).alias("b"))
-    alone = (F.col("x") == F.col("y")) & (F.col("i") == F.col("j"))
-    return units.select("a", "b", alone.alias("same")).mapInArrow(_link_units(distance), "u bigint, v bigint")
+    # The other half's quarters, each with every bit left out in turn; one key for all where there is no crowd.
+    other = F.when(F.col("side") == 0, F.shiftrightunsigned("fingerprint", HALF)).otherwise(low)
+    quarters = F.array(other.bitwiseAND(F.lit((1 << QUARTER) - 1)), F.shiftright(other, QUARTER))
+    keys = F.flatten(F.transform(quarters, lambda value, q: F.transform(F.sequence(F.lit(0), F.lit(QUARTER - 1)), lambda bit: (
+        F.call_function("shiftleft", q * QUARTER + bit + 1, F.lit(QUARTER)).cast("bigint")
+        + value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)))))))
+    members = halves.join(materialise(ends, "half-pairs"), ["side", "half"]).select(
+        "side", "x", "y", "end", "fingerprint",
+        F.explode(F.when(F.col("crowded"), keys).otherwise(F.array(F.lit(0).cast("bigint")))).alias("key"))
+    units = members.groupBy("side", "x", "y", "key").agg(
+        F.collect_list(F.when(F.col("end") == 0, F.col("fingerprint"))).alias("a"),
+        F.collect_list(F.when(F.col("end") == 1, F.col("fingerprint"))).alias("b"))
+    alone = F.col("x") == F.col("y")
+    some = F.when(alone, F.size("a") > 1).otherwise((F.size("a") > 0) & (F.size("b") > 0))
+    return units.where(some).select("a", "b", alone.alias("same")).mapInArrow(_link_units(distance), "u bigint, v bigint")
 
 
 def near_duplicates(prints: DataFrame, order: str, distance: int = 3) -> DataFrame:
@@ -180,9 +179,9 @@ def near_duplicates(prints: DataFrame, order: str, distance: int = 3) -> DataFra
     """
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
-    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    firsts = placed.groupBy("root").agg(F.min("first").alias("smallest"))
+    placed = materialise(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "placed")
+    firsts = materialise(placed.groupBy("root").agg(F.min("first").alias("smallest")), "firsts")
     return placed.select("fingerprint", "root").join(firsts, "root").select(
         "fingerprint", F.col("smallest").alias("first"))
 
