@@ -140,8 +140,11 @@ def surest_documents(features: DataFrame, weights: list[np.ndarray], used: set[i
 
     found = features.where("label is null").select("digest", *FEATURES).mapInArrow(
         run, "view int, label int, digest bigint, sure double, shares array<double>, buckets array<int>, page array<double>")
-    place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.desc("sure"), "digest"))
-    return found.dropDuplicates(["view", "label", "digest"]).withColumn("place", place).where(F.col("place") <= most).collect()
+    best = lambda rows, *groups: rows.withColumn("place", F.row_number().over(
+        Window.partitionBy("view", "label", *groups).orderBy(F.desc("sure"), "digest"))).where(F.col("place") <= most)
+    # Chosen in many parts first, so that the last choice is between few however many tasks there are.
+    parts = found.dropDuplicates(["view", "label", "digest"]).withColumn("part", F.pmod("digest", F.lit(64)))
+    return best(best(parts, "part")).collect()
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", labelled_rows: int = LABELLED_ROWS,

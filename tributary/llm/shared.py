@@ -125,10 +125,10 @@ class WordMemory(dict):
 
     Long words, such as whole paragraphs of scripts without blanks, are worked
     out each time. With at most ``limit`` words of ``longest`` bytes, after
-    which it starts afresh, the memory stays below some 60 MB.
+    which it starts afresh, the memory stays below some 250 MB.
     """
 
-    def __init__(self, function: Callable[[bytes], object], limit: int = 1 << 18, longest: int = 48):
+    def __init__(self, function: Callable[[bytes], object], limit: int = 1_000_000, longest: int = 48):
         super().__init__()
         self.function, self.limit, self.longest = function, limit, longest
 
