@@ -1 +1 @@
-"""Readers and writers: snapshot documents, Parquet and JDBC tables, CSV masters."""
+"""Readers and writers: snapshot documents, Parquet tables, CSV masters."""
