@@ -9,11 +9,12 @@ onto the case table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.courts import compact_date, court_alias, normalize_case_number, strip_blanks
+from tributary.functions.names import plain_name
 from tributary.functions.parsing import whole_number
 from tributary.operators.keys import assign_keys, max_key
 from tributary.operators.maintenance import get_or_create, update_from
@@ -152,6 +153,25 @@ def register_cases(cases: DataFrame, clients: DataFrame, requests: DataFrame) ->
     return cases.select("id", "cliente_id", "numero_processo", "tribunal_alias").unionByName(inserted), inserted
 
 
+def client_groups(clients: DataFrame) -> DataFrame:
+    """Each client with the one it stands for: the smallest id whose name differs in case, accents and blanks at most.
+
+    A blank name equals no other.
+    """
+    name = plain_name(F.col("nome"))
+    keyed = clients.select("id", "nome", F.when(name == "", F.concat(F.lit("id "), F.col("id").cast("string"))).otherwise(
+        F.concat(F.lit("name "), name)).alias("_same"))
+    first = keyed.groupBy("_same").agg(F.min("id").alias("cliente_principal_id"))
+    return keyed.join(first, "_same").select("id", "nome", "cliente_principal_id")
+
+
+def move_cases(cases: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cases with each client replaced by the one it stands for; unknown clients stay."""
+    kept = groups.select(F.col("id").alias("cliente_id"), "cliente_principal_id")
+    return cases.join(kept, "cliente_id", "left").withColumn(
+        "cliente_id", F.coalesce("cliente_principal_id", "cliente_id")).select(*cases.columns)
+
+
 # --------------------------------------------------------------------------- statuses
 
 
@@ -262,6 +282,27 @@ def movements(latest: DataFrame) -> DataFrame:
     )
 
 
+def movement_news(statuses: DataFrame, cases: DataFrame) -> DataFrame:
+    """Every docket movement ever reported of a known case, with the query that first brought it.
+
+    A movement is known by code, name and time text. It is news if the case had
+    been queried before, with a payload that parses. Elements of the list that
+    are not objects are no movements, and do not hide the others.
+    """
+    known = statuses.filter(F.json_object_keys("payload_bruto").isNotNull()).join(
+        cases.select(F.col("id").alias("processo_id")), "processo_id", "left_semi")
+    listed = F.from_json("payload_bruto", "movimentos array<string>")["movimentos"]
+    objects = F.filter(F.coalesce(listed, F.array().cast("array<string>")), lambda m: F.json_object_keys(m).isNotNull())
+    # A null beside the movements stands for the query itself, so one pass gives the first query of each case too.
+    seen = known.select("processo_id", "data_consulta", F.explode(F.array_append(objects, F.lit(None).cast("string"))).alias("m"))
+    m = F.from_json("m", "codigo string, nome string, dataHora string")
+    first = seen.select("processo_id", "data_consulta", F.col("m").isNotNull().alias("moved"), m.alias("m")).groupBy(
+        "processo_id", "moved", whole_number(F.col("m.codigo")).alias("codigo"), F.col("m.nome").alias("nome"),
+        F.col("m.dataHora").alias("data_hora")).agg(F.min("data_consulta").alias("primeira_consulta"))
+    started = F.min("primeira_consulta").over(Window.partitionBy("processo_id"))
+    return first.withColumn("novidade", F.coalesce(started < F.col("primeira_consulta"), F.lit(False))).filter("moved").drop("moved")
+
+
 def status_history(statuses: DataFrame, cases: DataFrame) -> DataFrame:
     """Per known case: statuses logged, first and last query time, null and unparsable payloads.
 

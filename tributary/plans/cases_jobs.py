@@ -61,6 +61,23 @@ def register_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registration(spark, data_dir)[3]
 
 
+def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients after registration, each with the one it was merged into and its number of cases.
+
+    Writes the client table with one row per client, and the case table with
+    every case at the client that stays.
+    """
+    folder, _, clients, cases = _registration(spark, data_dir)
+    cs.client_groups(clients).write.parquet(f"{folder}/grupos_clientes")
+    groups = spark.read.parquet(f"{folder}/grupos_clientes")
+    groups.filter("id = cliente_principal_id").select("id", "nome").write.parquet(f"{folder}/clientes_unicos")
+    cs.move_cases(cases, groups).write.parquet(f"{folder}/processos_unicos")
+    held = spark.read.parquet(f"{folder}/processos_unicos").groupBy(F.col("cliente_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("qtd_processos"))
+    return groups.join(held, "id", "left").select(
+        "id", "nome", "cliente_principal_id", F.coalesce("qtd_processos", F.lit(0)).alias("qtd_processos"))
+
+
 def collect_statuses(spark: SparkSession, cases: DataFrame, responses: DataFrame, log_path: str, now: str) -> DataFrame:
     """Append the raw statuses found in ``responses`` to the stored log, and return them. Every call appends."""
     found = cs.match_responses(cases, responses, ntz(now))
@@ -142,6 +159,12 @@ def case_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.movements(_latest(spark, data_dir)[1])
 
 
+def new_case_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every docket movement ever reported, and whether it was news when it came."""
+    cases = _read(spark, data_dir, "court_cases")
+    return cs.movement_news(read_table(spark, data_dir, "case_statuses"), cases)
+
+
 def case_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case count and newest update per client, plus an overall row."""
     refreshed = _refreshed(spark, data_dir)

@@ -43,14 +43,14 @@ RECOMENDACAO_COLUMNS = [
 ]
 
 
-def training_end(as_of: str) -> Column:
-    """Last week date a run may train on: 13 weeks before the run date."""
-    return F.date_sub(day(as_of), CUTOFF_DAYS)
+def training_end(as_of: str, gap_days: int = CUTOFF_DAYS) -> Column:
+    """Last week date a run may train on: ``gap_days`` before the run date."""
+    return F.date_sub(day(as_of), gap_days)
 
 
-def history(weekly: DataFrame, as_of: str, start: str = HISTORY_START) -> DataFrame:
+def history(weekly: DataFrame, as_of: str, start: str = HISTORY_START, gap_days: int = CUTOFF_DAYS) -> DataFrame:
     """Training-window rows of series with at least four rows, numbered in series order."""
-    window = weekly.filter(F.col("semana_referencia").between(day(start), training_end(as_of)))
+    window = weekly.filter(F.col("semana_referencia").between(day(start), training_end(as_of, gap_days)))
     series = Window.partitionBy(*SERIES)
     ordered = series.orderBy("semana_referencia", "lote_key")
     d = F.col("semana_referencia")
@@ -218,7 +218,7 @@ def demand_statistics(hist: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_rows(hist: DataFrame, forecasts: DataFrame, as_of: str) -> DataFrame:
+def recommendation_rows(hist: DataFrame, forecasts: DataFrame, as_of: str, gap_days: int = CUTOFF_DAYS) -> DataFrame:
     """Recommendation of each series from its statistics and its 12 clamped, unrounded forecasts."""
     fc = F.greatest(F.lit(0.0), F.col("previsao"))
     totals = forecasts.groupBy(*SERIES).agg(
@@ -232,7 +232,7 @@ def recommendation_rows(hist: DataFrame, forecasts: DataFrame, as_of: str) -> Da
     buffer = F.col("estoque_adicional_percentual").cast("double")
     return rows.select(
         *SERIES,
-        training_end(as_of).alias("data_calculo"),
+        training_end(as_of, gap_days).alias("data_calculo"),
         "media_historica", "desvio_historico", "coeficiente_variacao",
         stock.money(F.col("_total")).alias("total_previsto_12s"),
         stock.money(F.col("_mean")).alias("media_prevista"),

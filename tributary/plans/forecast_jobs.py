@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary import session
 from tributary.functions.parsing import ntz
 from tributary.operators.maintenance import require_valid
 from tributary.plans import forecast as fc
 from tributary.plans import inventory as inv
-from tributary.plans.inventory_jobs import NOW, load_star
-from tributary.sources.tables import replace_table
+from tributary.plans import ledger_jobs
+from tributary.plans.inventory_jobs import NOW, load_star, stored_star
+from tributary.sources.tables import publish, published, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,7 @@ class Run:
     history: DataFrame
     forecasts: DataFrame
     last: object
+    gap_days: int = fc.CUTOFF_DAYS
 
 
 @dataclass
@@ -57,11 +60,11 @@ def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace(star.folder, weekly, star)
 
 
-def run(spark: SparkSession, ws: Workspace, as_of: str, tag: str) -> Run:
+def run(spark: SparkSession, ws: Workspace, as_of: str, tag: str, gap_days: int = fc.CUTOFF_DAYS) -> Run:
     """History and fitted forecasts of one run, stored in the workspace."""
-    hist = _stored(spark, fc.history(ws.weekly, as_of), f"{ws.folder}/{tag}/history")
+    hist = _stored(spark, fc.history(ws.weekly, as_of, gap_days=gap_days), f"{ws.folder}/{tag}/history")
     forecasts = _stored(spark, fc.all_forecasts(hist), f"{ws.folder}/{tag}/forecasts")
-    return Run(as_of, hist, forecasts, fc.last_week(hist))
+    return Run(as_of, hist, forecasts, fc.last_week(hist), gap_days)
 
 
 def _store_previsoes(spark: SparkSession, ws: Workspace, r: Run, stored: DataFrame | None, now: str, tag: str) -> DataFrame:
@@ -76,7 +79,7 @@ def _store_previsoes(spark: SparkSession, ws: Workspace, r: Run, stored: DataFra
 
 
 def _store_recs(spark: SparkSession, ws: Workspace, r: Run, stored: DataFrame | None, now: str, tag: str) -> DataFrame:
-    recs = fc.recommendation_rows(r.history, r.forecasts, r.as_of)
+    recs = fc.recommendation_rows(r.history, r.forecasts, r.as_of, r.gap_days)
     table, _ = fc.store_recommendations(stored, recs, ntz(now))
     out = _stored(spark, table, f"{ws.folder}/{tag}/recomendacoes_estoque")
     before = 0 if stored is None else stored.count()
@@ -222,3 +225,29 @@ def forecast_fact_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     cal1 = _extended_calendar(spark, ws, _dim_time(spark, ws), prev1, "run-1")
     cal2 = _extended_calendar(spark, ws, cal1, prev2, "run-2")
     return _publish(spark, ws, prev2, recs2, cal2, "run-2")
+
+
+def run_forecast(spark: SparkSession, data_dir: str, ledger_path: str, warehouse: str, as_of: str, now: str) -> DataFrame:
+    """One forecast run for the weeks ahead, on a stored ledger and warehouse; returns the published fact.
+
+    Posts the missing weeks, refreshes the dimensions, and forecasts from all
+    weeks up to ``as_of``. Forecasts and recommendations are stored only where
+    absent, so a second run on the same day changes none.
+    """
+    ledger_jobs.post_missing_weeks(spark, data_dir, ledger_path, as_of)
+    star = stored_star(spark, data_dir, warehouse, spark.read.parquet(ledger_path), now)
+    ws = Workspace(star.folder, _stored(spark, star.weekly(now), f"{star.folder}/fact_estoque_semanal"), star)
+    r = run(spark, ws, as_of, "ahead", gap_days=0)
+    kept = {name: f"{warehouse}/{name}" for name in ("previsoes_xgb", "recomendacoes_estoque", "dim_tempo", "fact_estoque_forecast")}
+    forecasts = publish(_store_previsoes(spark, ws, r, published(spark, kept["previsoes_xgb"]), now, "ahead"), kept["previsoes_xgb"])
+    recs = publish(_store_recs(spark, ws, r, published(spark, kept["recomendacoes_estoque"]), now, "ahead"),
+                   kept["recomendacoes_estoque"])
+    dates = forecasts.select(F.col("data_previsao").alias("semana_referencia"))
+    calendar = publish(inv.extend_dim_time(published(spark, kept["dim_tempo"]), dates, ntz(now)), kept["dim_tempo"])
+    return publish(fc.forecast_fact(forecasts, recs, calendar), kept["fact_estoque_forecast"])
+
+
+def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast run for the weeks after the newest posted one, on a copy of the ledger and an empty warehouse."""
+    return run_forecast(spark, data_dir, ledger_jobs.stored_ledger(spark, data_dir), session.run_folder(spark, "warehouse"),
+                        ledger_jobs.AS_OF, f"{ledger_jobs.AS_OF} 00:00:00")

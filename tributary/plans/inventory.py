@@ -194,6 +194,11 @@ def attach_monthly_limits(fact: DataFrame, limits: DataFrame, truncate_both: boo
     return fact.join(lim, cond, "left").drop("_lim_sala", "_lim_med", "_lim_mes")
 
 
+#: What one row of the weekly fact stands for, and the columns that choose among ledger rows of one grain.
+LEDGER_GRAIN = ["sala_id", "medicamento_id", "lote_id", "semana_referencia"]
+LEDGER_MEASURES = ["saldo_inicial", "entradas", "saidas", "saldo_final", "ruptura_estoque", "valor_venda_unitario"]
+
+
 def build_weekly_fact(movements: DataFrame, dim_room: DataFrame, dim_product: DataFrame,
                       dim_lot: DataFrame, limits: DataFrame, now: Column) -> DataFrame:
     """``fact_estoque_semanal``: one row per room, medicine, lot and week.
@@ -203,10 +208,8 @@ def build_weekly_fact(movements: DataFrame, dim_room: DataFrame, dim_product: Da
     """
     # A grain lies in one month, so the least ledger row and the least limits make the least candidate:
     # both sides are reduced before they meet, and no join multiplies rows.
-    grain = ["sala_id", "medicamento_id", "lote_id", "semana_referencia"]
-    measures = ["saldo_inicial", "entradas", "saidas", "saldo_final", "ruptura_estoque", "valor_venda_unitario"]
-    ledger = keep_first(movements.select(*grain, *measures).dropna(subset=grain[:3]), grain,
-                        [F.asc_nulls_last(c) for c in measures])
+    ledger = keep_first(movements.select(*LEDGER_GRAIN, *LEDGER_MEASURES).dropna(subset=LEDGER_GRAIN[:3]), LEDGER_GRAIN,
+                        [F.asc_nulls_last(c) for c in LEDGER_MEASURES])
     month_limits = keep_first(limits, ["sala_id", "medicamento_id", "mes_referencia"],
                               [F.asc_nulls_last(c) for c in ("limite_inferior", "limite_superior")])
     one = attach_monthly_limits(resolve_keys(ledger, dim_room, dim_product, dim_lot), month_limits, truncate_both=False)
@@ -299,6 +302,35 @@ def grain_conflicts(movements: DataFrame) -> DataFrame:
     return rows.join(distinct, grain).select(*grain, "linhas", "linhas_distintas")
 
 
+def ledger_audit(movements: DataFrame, dim_room: DataFrame, dim_product: DataFrame, dim_lot: DataFrame) -> DataFrame:
+    """Where every ledger row went in a load of the weekly fact: rows and outflow per week and destination.
+
+    A row of an unknown room, medicine or lot counts as such, by the first that
+    applies. Of the others, one per grain is published and the rest are
+    replaced. Grains are reduced by aggregates, so one that was sent very often
+    is combined before the shuffle.
+    """
+    dims = {"sala": dim_room, "medicamento": dim_product, "lote": dim_lot}
+    rows = movements.select(*LEDGER_GRAIN, *LEDGER_MEASURES)
+    for name, dim in dims.items():
+        rows = rows.join(dim.select(f"{name}_id", F.lit(True).alias(f"has_{name}")), f"{name}_id", "left")
+    unknown = F.coalesce(*[F.when(F.col(f"has_{n}").isNull(), F.lit(f"{f}")) for n, f in (
+        ("sala", "sala_desconhecida"), ("medicamento", "medicamento_desconhecido"), ("lote", "lote_desconhecido"))])
+    rows = rows.withColumn("destino", unknown)
+    sold = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    order = F.struct(*[c for m in LEDGER_MEASURES for c in (F.col(m).isNull().alias(f"no_{m}"), F.col(m))])
+    grains = rows.filter(F.col("destino").isNull()).groupBy(*LEDGER_GRAIN).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(sold(F.col("saidas"))).alias("total"), F.min(order)["saidas"].alias("kept"))
+    split = grains.select("semana_referencia", F.explode(F.array(
+        F.struct(F.lit("publicada").alias("destino"), F.lit(1).cast("bigint").alias("linhas"), sold(F.col("kept")).alias("saidas")),
+        F.struct(F.lit("substituida").alias("destino"), (F.col("n") - 1).alias("linhas"),
+                 (F.col("total") - sold(F.col("kept"))).alias("saidas")))).alias("d")).select("semana_referencia", "d.*")
+    lost = rows.filter(F.col("destino").isNotNull()).select(
+        "semana_referencia", "destino", F.lit(1).cast("bigint").alias("linhas"), sold(F.col("saidas")).alias("saidas"))
+    return split.filter(F.col("linhas") > 0).unionByName(lost).groupBy("semana_referencia", "destino").agg(
+        F.sum("linhas").alias("linhas"), F.sum("saidas").alias("saidas"))
+
+
 # --------------------------------------------------------------------------- KPIs
 
 
@@ -375,9 +407,45 @@ def seasonality_index(weekly: DataFrame) -> DataFrame:
     )
 
 
+def stockout_losses(weekly: DataFrame, dim_product: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each spell without stock of a medicine in a room, with the units and money of sales lost.
+
+    A week is empty if no lot closed it with stock. A spell is a run of empty
+    weeks with no stocked week between; weeks without rows do not end it. What
+    would have sold is the mean outflow of the last ``weeks`` stocked weeks
+    before it, or of as many as there are; without any, the loss is unknown.
+    """
+    pair = ["sala_key", "medicamento_key"]
+    week = F.col("semana_referencia")
+    by_week = weekly.filter(week.isNotNull()).groupBy(*pair, "semana_referencia").agg(
+        F.coalesce(F.sum("saidas"), F.lit(0)).alias("saidas"),
+        F.coalesce(F.max("saldo_final") > 0, F.lit(False)).alias("stocked"))
+    # Every stocked week opens a stretch, which holds the empty weeks up to the next one.
+    stretches = by_week.withColumn("stretch", F.count_if("stocked").over(Window.partitionBy(*pair).orderBy("semana_referencia")))
+    empty = ~F.col("stocked")
+    spells = stretches.groupBy(*pair, "stretch").agg(
+        F.min(F.when(empty, week)).alias("inicio"), F.max(F.when(empty, week)).alias("fim"), F.count_if(empty).alias("semanas"),
+        F.coalesce(F.sum(F.when(empty, F.col("saidas"))), F.lit(0)).alias("saidas"),
+        F.sum(F.when(F.col("stocked"), F.col("saidas"))).alias("sold"))
+    recent = Window.partitionBy(*pair).orderBy("stretch").rowsBetween(1 - weeks, Window.currentRow)
+    known = spells.withColumns({"total": F.sum("sold").over(recent), "n": F.count("sold").over(recent)}).filter("semanas > 0")
+    lost = F.greatest(F.col("semanas") * F.col("total") - F.col("saidas") * F.col("n"), F.lit(0)).cast("decimal(20,0)")
+    return known.withColumn("perda_unidades", F.when(F.col("n") > 0, F.round(
+        lost / F.col("n").cast("decimal(5,0)"), 2)).cast("decimal(12,2)")).join(
+        dim_product.select("medicamento_key", "preco_unitario"), "medicamento_key", "left").select(
+        *pair, "inicio", "fim", "semanas", "saidas", "perda_unidades",
+        (F.col("perda_unidades") * F.col("preco_unitario")).cast("decimal(22,4)").alias("valor_perda"))
+
+
 # --------------------------------------------------------------------------- planning
 
 
+def recent_outflow(weekly: DataFrame, as_of: str, days: int = 28) -> DataFrame:
+    """Total outflow per room and medicine in the ``days`` up to ``as_of``."""
+    recent = weekly.filter(F.col("semana_referencia").between(F.date_sub(day(as_of), days), day(as_of)))
+    return recent.groupBy("sala_key", "medicamento_key").agg(F.sum("saidas").alias("outflow"))
+
+
 def expiry_losses(weekly: DataFrame, dim_lot: DataFrame, as_of: str, days: int = 28) -> DataFrame:
     """Units and value of each lot in stock that expire before they are sold.
 
@@ -389,8 +457,7 @@ def expiry_losses(weekly: DataFrame, dim_lot: DataFrame, as_of: str, days: int =
     of 1 / ``days``. Lots without an expiry date lose nothing and sell last.
     """
     pair = ["sala_key", "medicamento_key"]
-    recent = weekly.filter(F.col("semana_referencia").between(F.date_sub(day(as_of), days), day(as_of)))
-    demand = recent.groupBy(*pair).agg(F.sum("saidas").alias("outflow"))
+    demand = recent_outflow(weekly, as_of, days)
     lots = rows_at_latest(weekly, pair, "semana_referencia").join(
         dim_lot.select("lote_key", "data_validade"), "lote_key", "left").join(demand, pair, "left").select(
         *pair, "lote_key", "data_validade", "valor_venda_unitario",
@@ -409,6 +476,39 @@ def expiry_losses(weekly: DataFrame, dim_lot: DataFrame, as_of: str, days: int =
         (F.col("perda_unidades") * F.col("valor_venda_unitario")).cast("decimal(22,4)").alias("valor_perda"))
 
 
+def stock_transfers(losses: DataFrame, outflow: DataFrame, as_of: str, days: int = 28) -> DataFrame:
+    """Units of each lot to move from rooms where they would expire unsold to rooms that will run out.
+
+    ``losses`` comes from ``expiry_losses`` and ``outflow`` from
+    ``recent_outflow``, for the same ``days``. Rooms offer the whole units they
+    would lose of lots that keep for ``days`` more; a room needs what it sells in
+    that time beyond its usable stock. Per medicine, offers are lined up by
+    expiry and needs by size, and the nth unit offered covers the nth needed.
+
+    Both lines are cut wherever an offer or a need ends. Each piece belongs to the
+    offer and the need that end next, which one ordered pass finds.
+    """
+    by_medicine = Window.partitionBy("medicamento_key")
+    units = F.floor("perda_unidades").cast("bigint")
+    offers = losses.filter((F.col("data_validade") >= F.date_add(day(as_of), days)) & (units > 0)).select(
+        "medicamento_key", F.struct("lote_key", "sala_key").alias("offer"),
+        F.sum(units).over(by_medicine.orderBy("data_validade", "lote_key", "sala_key")).alias("end"))
+    usable = F.col("data_validade").isNull() | (F.col("data_validade") > day(as_of))
+    needs = losses.groupBy("sala_key", "medicamento_key").agg(
+        F.coalesce(F.sum(F.when(usable, F.col("estoque"))), F.lit(0)).alias("stock")).join(
+        outflow, ["sala_key", "medicamento_key"]).withColumn("need", F.col("outflow") - F.col("stock")).filter("need > 0").select(
+        "medicamento_key", F.struct("sala_key").alias("need_of"),
+        F.sum("need").over(by_medicine.orderBy(F.desc("need"), "sala_key")).alias("end"))
+    backwards = by_medicine.orderBy(F.desc("end"))
+    return offers.unionByName(needs, allowMissingColumns=True).select(
+        "medicamento_key", F.last("offer", ignorenulls=True).over(backwards).alias("offer"),
+        F.last("need_of", ignorenulls=True).over(backwards).alias("need_of"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("quantidade"),
+    ).filter(F.col("offer").isNotNull() & F.col("need_of").isNotNull() & (F.col("quantidade") > 0)).select(
+        "medicamento_key", "offer.lote_key", F.col("offer.sala_key").alias("sala_origem_key"),
+        F.col("need_of.sala_key").alias("sala_destino_key"), "quantidade")
+
+
 def replenishment(recommendations: DataFrame, weekly: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units and money that lift each pair's current stock to its recommended four-week stock."""
     pair = ["sala_key", "medicamento_key"]

@@ -251,6 +251,26 @@ def expiry_loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.expiry_losses(weekly, star.dim_lot, AS_OF)
 
 
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lots to move between rooms, so that stock sells before it expires."""
+    star = load_star(spark, data_dir)
+    weekly = _stored(spark, star.weekly(), f"{star.folder}/fact_estoque_semanal")
+    losses = _stored(spark, inv.expiry_losses(weekly, star.dim_lot, AS_OF), f"{star.folder}/perdas_validade")
+    return inv.stock_transfers(losses, inv.recent_outflow(weekly, AS_OF), AS_OF)
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells without stock per room and medicine, with the sales lost."""
+    star = load_star(spark, data_dir)
+    return inv.stockout_losses(star.weekly(), star.dim_product)
+
+
+def ledger_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows and outflow per week that reached the weekly fact, and why the others did not."""
+    star = load_star(spark, data_dir)
+    return inv.ledger_audit(star.movements, star.dim_room, star.dim_product, star.dim_lot)
+
+
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality index per medicine and calendar month."""
     return inv.seasonality_index(load_star(spark, data_dir).weekly())

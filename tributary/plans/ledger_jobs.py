@@ -50,7 +50,7 @@ def roll_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.roll_balance(chosen, read_table(spark, data_dir, "pending_flows"), state)
 
 
-def _stored_ledger(spark: SparkSession, data_dir: str) -> str:
+def stored_ledger(spark: SparkSession, data_dir: str) -> str:
     """A copy of the ledger that a job may add to; the input stays as it is."""
     path = session.run_folder(spark, "stock_movements")
     _read(spark, data_dir, "stock_movements").write.parquet(path)
@@ -74,7 +74,7 @@ def post_missing_weeks(spark: SparkSession, data_dir: str, ledger_path: str, as_
 
 def extend_weekly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that bring every room and medicine up to the as-of date, as appended to the ledger."""
-    return post_missing_weeks(spark, data_dir, _stored_ledger(spark, data_dir), AS_OF)
+    return post_missing_weeks(spark, data_dir, stored_ledger(spark, data_dir), AS_OF)
 
 
 def run_week(spark: SparkSession, data_dir: str, ledger_path: str, warehouse: str, as_of: str, now: str) -> DataFrame:
@@ -93,5 +93,5 @@ def run_week(spark: SparkSession, data_dir: str, ledger_path: str, warehouse: st
 
 def weekly_stock_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly run: post missing weeks, refresh dimensions and facts from the grown ledger, publish alerts."""
-    return run_week(spark, data_dir, _stored_ledger(spark, data_dir), session.run_folder(spark, "warehouse"),
+    return run_week(spark, data_dir, stored_ledger(spark, data_dir), session.run_folder(spark, "warehouse"),
                     inventory_jobs.AS_OF, inventory_jobs.NOW)

@@ -12,6 +12,7 @@ one. Late pings are never dropped; they land in their own capture day.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -328,6 +329,14 @@ def route_daily_activity(silver: DataFrame) -> DataFrame:
     )
 
 
+def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """Great-circle distance between two points, whose coordinates the named columns hold in degrees."""
+    lat, other = F.radians(latitude), F.radians(other_latitude)
+    half_chord = (F.pow(F.sin((other - lat) / 2), 2) + F.cos(lat) * F.cos(other)
+                  * F.pow(F.sin(F.radians(F.col(other_longitude) - F.col(longitude)) / 2), 2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+
+
 def route_speed(silver: DataFrame, longest_gap: int = 900) -> DataFrame:
     """Average speed per route and UTC hour, from the legs between consecutive pings of each vehicle.
 
@@ -342,19 +351,50 @@ def route_speed(silver: DataFrame, longest_gap: int = 900) -> DataFrame:
         *ping, following.alias("next"))
     seconds = (F.unix_micros("next.timestamp_captura") - F.unix_micros("timestamp_captura")) / 1e6
     possible = [F.col(f"{at}latitude").between(-90, 90) & F.col(f"{at}longitude").between(-180, 180) for at in ("", "next.")]
-    lat, next_lat = F.radians("latitude"), F.radians("next.latitude")
-    half_chord = (F.pow(F.sin((next_lat - lat) / 2), 2) + F.cos(lat) * F.cos(next_lat)
-                  * F.pow(F.sin(F.radians(F.col("next.longitude") - F.col("longitude")) / 2), 2))
     counted = legs.filter((F.col("codigo_linha") == F.col("next.codigo_linha")) & (seconds <= longest_gap)
                           & possible[0] & possible[1])
     return counted.select(
         "codigo_linha", F.date_trunc("hour", "timestamp_captura").alias("data_hora"), seconds.alias("seconds"),
-        (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))).alias("km"),
+        distance_km("latitude", "longitude", "next.latitude", "next.longitude").alias("km"),
     ).groupBy("codigo_linha", "data_hora").agg(
         F.count(F.lit(1)).alias("qtd_trechos"), F.sum("km").alias("distancia_km"),
         (F.sum("km") / (F.sum("seconds") / 3600)).alias("velocidade_media_kmh"))
 
 
+def bus_bunching(silver: DataFrame, seconds: int = 60, metres: int = 200) -> DataFrame:
+    """Per route, direction and UTC hour, the share of pings with another bus of the route close by.
+
+    Close is at most ``seconds`` earlier or later and ``metres`` away. Pings
+    without a vehicle, route, direction or possible place are left out.
+
+    Pings meet by route, time slot and band of latitude. One side stands in its
+    own slot and band, the other also in the neighbouring ones, so a semi-join
+    finds every close pair and counts a ping once. A group holds what one route
+    reports in three slots, however long the feed is.
+    """
+    route = ["codigo_linha", "sentido"]
+    pings = silver.select(*route, "prefixo_veiculo", "timestamp_captura", "latitude", "longitude").dropna(
+        subset=[*route, "prefixo_veiculo"]).filter(
+        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    band = math.degrees(metres / 1000 / EARTH_RADIUS_KM) * 1.001
+    placed = pings.withColumns({"slot": F.floor(F.unix_micros("timestamp_captura") / F.lit(seconds * 1_000_000)),
+                                "band": F.floor(F.col("latitude") / F.lit(band))})
+    beside = lambda c: F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(f"o_{c}")
+    others = placed.select(*[F.col(c).alias(f"o_{c}") for c in pings.columns], "band", beside("slot")).select(
+        "*", beside("band")).drop("band")
+    apart = F.abs(F.unix_micros("timestamp_captura") - F.unix_micros("o_timestamp_captura"))
+    near = placed.join(others, [
+        *[F.col(c) == F.col(f"o_{c}") for c in (*route, "slot", "band")],
+        F.col("prefixo_veiculo") != F.col("o_prefixo_veiculo"), apart <= seconds * 1_000_000,
+        distance_km("latitude", "longitude", "o_latitude", "o_longitude") * 1000 <= metres], "left_semi")
+    hour = F.date_trunc("hour", "timestamp_captura").alias("data_hora")
+    counted = pings.select(*route, hour, F.lit(1).alias("all"), F.lit(0).alias("near")).unionByName(
+        near.select(*route, hour, F.lit(0).alias("all"), F.lit(1).alias("near")))
+    return counted.groupBy(*route, "data_hora").agg(
+        F.sum("all").alias("qtd_capturas"), F.sum("near").alias("qtd_agrupadas"),
+        (100.0 * F.sum("near") / F.sum("all")).alias("percentual_agrupado"))
+
+
 def daily_gaps(silver: DataFrame) -> DataFrame:
     """Per vehicle, UTC capture day and route: total and number of the gaps within the day, first and last ping.
 

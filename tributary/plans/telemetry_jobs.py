@@ -65,6 +65,12 @@ def route_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.route_speed(silver)
 
 
+def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positions with another bus of the route close by, per route, direction and UTC hour."""
+    _, silver = _written_silver(spark, data_dir)
+    return tl.bus_bunching(silver)
+
+
 def silver_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row audit of a full Silver load, counted while Silver is written."""
     return tl.audited_load(_snapshots(spark, data_dir), session.run_folder(spark, "silver"))
