@@ -36,6 +36,13 @@ def test_a_tiny_source_is_repeated_only_as_often_as_its_weight_asks():
     assert abs(done[-1] - sum(done) * weights[-1] / sum(weights)) < 1 and done[-1] <= 3
 
 
+def test_blocks_grow_so_that_their_number_stays_bounded():
+    assert mixing.rows_per_block(0) == mixing.rows_per_block(16 * mixing.MOST_BLOCKS) == 16
+    for rows in (16 * mixing.MOST_BLOCKS + 1, 50_000_000_000, 10 ** 13 + 7):
+        size = mixing.rows_per_block(rows)
+        assert rows / size <= mixing.MOST_BLOCKS < rows / (size - 1)
+
+
 def test_mixed_sequence_holds_all_rows_at_the_target_weights(spark):
     sizes, weights = {"big": 900, "mid": 200, "small": 30}, {"big": 0.5, "mid": 0.3, "small": 0.2, "absent": 1.0}
     rows = [(f"{s}{i}", s) for s, n in sizes.items() for i in range(n)]

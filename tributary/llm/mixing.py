@@ -9,7 +9,8 @@ The weights are used as they are given, as exact fractions, so no error builds
 up however long the sequence gets. How many blocks of each source went before
 is all that the order of the following slots depends on. The driver walks
 through the sequence once, a step per block, and notes these counts every
-``SPAN`` slots; tasks then lay out the spans side by side.
+``SPAN`` slots; tasks then lay out the spans side by side. Blocks grow with the
+table, so that there are never more than some ``MOST_BLOCKS`` to step over.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 from tributary.llm.shared import number_rows, ship_package, with_row_keys
 
 SPAN = 16_384
+#: Rows of a block, at least, and blocks that a table is cut into, at most (beside one more per source).
+BLOCK_ROWS = 16
+MOST_BLOCKS = 20_000_000
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
@@ -36,6 +40,11 @@ def whole_weights(weights: Sequence[float]) -> list[int]:
     return [int(w * scale) for w in exact]
 
 
+def rows_per_block(rows: int, most_blocks: int = MOST_BLOCKS) -> int:
+    """Rows of a block for a table of so many rows: a block is a 20-millionth of a very large one."""
+    return max(BLOCK_ROWS, -(-rows // most_blocks))
+
+
 def slots_in_order(weights: Sequence[int], done: Sequence[int]) -> Iterator[int]:
     """Earliest deadline first without end: the source of each slot, after ``done`` blocks of each source."""
     total, done = sum(weights), list(done)
@@ -93,7 +102,7 @@ def _lay_out(spark, weights: list[int], starts: list[list[int]], length: int, sp
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc_id: str = "doc_id",
-                source: str = "source", block_rows: int = 16, span: int = SPAN) -> DataFrame:
+                source: str = "source", block_rows: int | None = None, span: int = SPAN) -> DataFrame:
     """The documents in an order, and as often, as the target weights ask.
 
     Returns the columns of ``docs`` as the struct ``row`` and, beside it,
@@ -105,7 +114,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc
     document is left out; sources too small for their share are read again
     from their first block, and the last blocks of a source may end early.
     ``weights`` maps sources to any positive numbers; by default they are
-    tempered by size. A null source counts as the empty name. Every source in
+    tempered by size. ``block_rows`` is by default ``rows_per_block`` of the
+    table. A null source counts as the empty name. Every source in
     the table needs a weight; names without rows are ignored.
     """
     spark = docs.sparkSession
@@ -123,6 +133,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, doc
     if missing := [s for s in sizes if not weights.get(s, 0) > 0]:
         raise ValueError(f"no positive weight for {len(missing)} sources, such as {missing[0]!r}")
     names = sorted(sizes)
+    block_rows = block_rows or rows_per_block(sum(sizes.values()))
     blocks = [-(-sizes[s] // block_rows) for s in names]
     shares = whole_weights([weights[s] for s in names])
     starts, n_slots = walk(shares, blocks, span) if names else ([], [])
