@@ -16,4 +16,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL text. ``{query}`` in a file stands for the text of that query's own file."""
     texts = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    return {name: re.sub(r"\{([a-z_]+)\}", lambda m: texts[m[1]], text) for name, text in texts.items()}
+    fill = lambda text: re.sub(r"\{([a-z_]+)\}", lambda m: fill(texts[m[1]]), text)
+    return {name: fill(text) for name, text in texts.items()}

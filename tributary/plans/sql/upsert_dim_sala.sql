@@ -3,10 +3,10 @@ WITH d1 AS (
 SELECT row_number() OVER (ORDER BY sala_id) AS sala_key, sala_id, nome, regiao, cidade, uf, capacidade_m3,
        TIMESTAMP '2026-07-01 00:00:00' AS createdtm, CAST(NULL AS TIMESTAMP) AS changedtm
 FROM (SELECT * FROM (SELECT DISTINCT sala_id, nome, regiao, cidade, uf, capacidade_m3, createdt FROM stock_rooms WHERE sala_id IS NOT NULL AND createdt < TIMESTAMP '2025-06-01 00:00:00')
-      QUALIFY row_number() OVER (PARTITION BY sala_id ORDER BY createdt DESC NULLS LAST, nome DESC NULLS LAST) = 1)
+      QUALIFY row_number() OVER (PARTITION BY sala_id ORDER BY createdt DESC NULLS LAST, nome DESC NULLS LAST, regiao DESC NULLS LAST, cidade DESC NULLS LAST, uf DESC NULLS LAST, capacidade_m3 DESC NULLS LAST) = 1)
 ), b2 AS (
   SELECT sala_id, nome, regiao, cidade, uf, capacidade_m3 FROM (SELECT DISTINCT sala_id, nome, regiao, cidade, uf, capacidade_m3, createdt FROM stock_rooms WHERE sala_id IS NOT NULL)
-  QUALIFY row_number() OVER (PARTITION BY sala_id ORDER BY createdt DESC NULLS LAST, nome DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY sala_id ORDER BY createdt DESC NULLS LAST, nome DESC NULLS LAST, regiao DESC NULLS LAST, cidade DESC NULLS LAST, uf DESC NULLS LAST, capacidade_m3 DESC NULLS LAST) = 1
 )
 SELECT d1.sala_key, b.sala_id, b.nome, b.regiao, b.cidade, b.uf, b.capacidade_m3, d1.createdtm, TIMESTAMP '2026-07-02 00:00:00' AS changedtm
 FROM b2 b JOIN d1 ON b.sala_id = d1.sala_id
