@@ -67,6 +67,18 @@ def test_holdout_error_is_the_mean_gap_of_the_last_rows(spark):
     assert abs(row["erro"] - 12 / 5) < 1e-6
 
 
+def test_equal_training_rows_are_fitted_as_one(spark):
+    outflows = [10, 20, 30, 40] * 12
+    cells = []
+    for n in (1, 5):
+        features = fc.training_features(fc.history(weekly(spark, {(1, k): outflows for k in range(n)}), "2026-07-01"))
+        training = features.filter("not is_holdout")
+        rows = fc.training_cells(training, fc.demand_levels(training)).collect()
+        assert sum(r["peso"] for r in rows) == training.count()
+        cells.append({tuple(r)[:-1] for r in rows})
+    assert cells[0] == cells[1]
+
+
 def test_no_long_series_gives_no_model_rows(spark):
     hist = fc.history(weekly(spark, {(1, 1): [10, 20, 30, 40, 50]}), "2026-07-01")
     assert fc.model_forecasts(fc.training_features(hist)).count() == 0

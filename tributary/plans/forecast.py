@@ -9,8 +9,10 @@ series get a flat mean forecast.
 
 from __future__ import annotations
 
-from pyspark.ml import Model, Pipeline
-from pyspark.ml.feature import VectorAssembler
+import math
+
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,10 @@ N_LAGS = 4
 HOLDOUT_SHARE = 0.2
 HORIZON = 12
 BAND_WIDTH = 1.5          # bands are forecast +/- 1.5 x holdout error
-FEATURES = ["lag_1", "lag_2", "lag_3", "lag_4", "dia_semana", "mes", "trimestre"]
+LAGS = [f"lag_{k}" for k in range(1, N_LAGS + 1)]
+CALENDAR = ["dia_semana", "mes", "trimestre"]
+FEATURES = [*LAGS, *CALENDAR]
+LEVELS = 32               # a lag counts by its quantile; trees try as many thresholds per feature
 
 PREVISAO_COLUMNS = [
     "id", "sala_key", "medicamento_key", "semana_numero", "data_previsao", "previsao_saidas",
@@ -127,12 +132,33 @@ def mean_forecasts(hist: DataFrame) -> DataFrame:
     )
 
 
+def demand_levels(training: DataFrame) -> Bucketizer:
+    """Sorts each lag into one of at most ``LEVELS`` levels, which hold about equally many outflows."""
+    shares = [k / LEVELS for k in range(1, LEVELS)]
+    bounds = sorted(set(training.approxQuantile("lag_1", shares, 0.001)))
+    return Bucketizer(splitsArray=[[-math.inf, *bounds, math.inf]] * N_LAGS, inputCols=LAGS,
+                      outputCols=[f"nivel_{k}" for k in range(1, N_LAGS + 1)])
+
+
+def training_cells(training: DataFrame, levels: Bucketizer) -> DataFrame:
+    """Rows of equal levels and calendar as one row: their mean outflow, and their number as its weight.
+
+    No tree can tell such rows apart, so a least-squares fit on the cells is
+    the fit on all rows. There are at most as many cells as combinations of
+    levels and months, however long the history is.
+    """
+    return levels.transform(training).groupBy(*levels.getOutputCols(), *CALENDAR).agg(
+        F.avg("saidas").alias("saidas"), F.count(F.lit(1)).cast("double").alias("peso"))
+
+
 def fit_model(features: DataFrame) -> Model:
     """One boosted-tree demand model over the non-holdout rows of all series."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    booster = GBTRegressor(featuresCol="features", labelCol="saidas", predictionCol="previsao", maxIter=100,
+    training = features.filter(~F.col("is_holdout"))
+    levels = demand_levels(training)
+    assembler = VectorAssembler(inputCols=[*levels.getOutputCols(), *CALENDAR], outputCol="features")
+    booster = GBTRegressor(featuresCol="features", labelCol="saidas", predictionCol="previsao", weightCol="peso", maxIter=100,
                            maxDepth=5, stepSize=0.1, seed=42)
-    return Pipeline(stages=[assembler, booster]).fit(features.filter(~F.col("is_holdout")).select("saidas", *FEATURES))
+    return PipelineModel([levels, assembler, booster.fit(assembler.transform(training_cells(training, levels)))])
 
 
 def holdout_errors(model: Model, features: DataFrame) -> DataFrame:
@@ -159,7 +185,7 @@ def model_forecasts(features: DataFrame) -> DataFrame:
     model = fit_model(features)
     last = features.groupBy(*SERIES).agg(F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*")
     for step in range(1, HORIZON + 1):
-        predicted = model.transform(last).drop("features").withColumnRenamed("previsao", f"passo_{step}")
+        predicted = model.transform(last).select(*last.columns, F.col("previsao").alias(f"passo_{step}"))
         shifted = {f"lag_{k}": F.col(f"lag_{k - 1}") for k in range(2, N_LAGS + 1)}
         last = predicted.withColumns({**shifted, "lag_1": F.col(f"passo_{step}")})
     steps = F.posexplode(F.array(*[f"passo_{k}" for k in range(1, HORIZON + 1)])).alias("_at", "previsao")
