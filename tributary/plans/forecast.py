@@ -163,12 +163,12 @@ def fit_model(features: DataFrame) -> Model:
 
 def holdout_errors(model: Model, features: DataFrame) -> DataFrame:
     """Per series: training and holdout rows, and the mean absolute one-step error on the holdout rows."""
-    gap = F.when(F.col("is_holdout"), F.abs(F.col("saidas") - F.col("previsao")))
-    return model.transform(features).groupBy(*SERIES).agg(
-        F.count_if(~F.col("is_holdout")).cast("int").alias("n_treino"),
-        F.count_if("is_holdout").cast("int").alias("n_teste"),
-        F.coalesce(F.avg(gap), F.lit(0.0)).alias("erro"),
-    )
+    held_out = model.transform(features.filter("is_holdout"))
+    errors = held_out.groupBy(*SERIES).agg(F.avg(F.abs(F.col("saidas") - F.col("previsao"))).alias("erro"))
+    counts = features.groupBy(*SERIES).agg(F.count_if(~F.col("is_holdout")).cast("int").alias("n_treino"),
+                                           F.count_if("is_holdout").cast("int").alias("n_teste"))
+    return counts.join(errors, SERIES, "left").select(
+        *SERIES, "n_treino", "n_teste", F.coalesce("erro", F.lit(0.0)).alias("erro"))
 
 
 def model_forecasts(features: DataFrame) -> DataFrame:
@@ -194,9 +194,12 @@ def model_forecasts(features: DataFrame) -> DataFrame:
         *SERIES, (F.col("_at") + 1).alias("semana_numero"), "previsao", "erro", "n_treino", "n_teste")
 
 
-def all_forecasts(hist: DataFrame) -> DataFrame:
-    """Unrounded forecasts of every series: model where possible, else the flat mean."""
-    return model_forecasts(training_features(hist)).unionByName(mean_forecasts(hist))
+def all_forecasts(hist: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """Unrounded forecasts of every series: model where possible, else the flat mean.
+
+    The model reads its rows several times; ``features`` are those rows if they are stored.
+    """
+    return model_forecasts(features or training_features(hist)).unionByName(mean_forecasts(hist))
 
 
 def forecast_rows(forecasts: DataFrame, last) -> DataFrame:
