@@ -244,26 +244,22 @@ def merge_by_day(spark: SparkSession, batch: DataFrame, silver_path: str) -> lis
     vehicles equal, are dropped. Returns the touched days. The list of days
     is bounded by the calendar, not by the data, so it is brought to the
     driver to become a partition filter. The batch is stored first, as both the
-    list and the merge read it.
+    list and the merge read it. The days' rows pass from their old files to the
+    new ones in one job: Spark replaces partitions only when all new files are written.
     """
     batch = batch.select(*SILVER_COLUMNS).withColumn("data_captura", F.to_date("timestamp_captura")).checkpoint(eager=True)
     days = [r["data_captura"] for r in batch.select("data_captura").distinct().collect()]
     if not days:
         return []
+    merged = batch
     try:
         stored = read_silver(spark, silver_path, days)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    if stored is not None:
         cond = [batch[k].eqNullSafe(stored[k]) for k in PING_KEY] + [batch["data_captura"] == stored["data_captura"]]
         fresh = batch.join(stored.select(*PING_KEY, "data_captura"), cond, "left_anti")
         merged = stored.select(*SILVER_COLUMNS, "data_captura").unionByName(fresh)
-    else:
-        merged = batch
-    # The merged days are materialised before the rewrite of their partitions.
-    merged = merged.checkpoint(eager=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     write_by_day(merged.drop("data_captura"), "timestamp_captura", silver_path)
     return days
 
