@@ -182,3 +182,12 @@ def test_raw_json_files_are_read_with_paths_and_corrupt_text(spark, tmp_path):
     assert snaps.filter(F.col("corrupt_record").isNotNull()).count() == 1
     silver = tl.build_silver(snaps).collect()
     assert [(r["prefixo_veiculo"], r["codigo_linha"], r["acessivel"]) for r in silver] == [("1", 1, True)]
+
+
+def test_pings_do_not_carry_the_lists_they_come_from(spark):
+    flat = tl.flatten_positions(frame(spark, [snapshot("a.json", [route("1", "A", [vehicle("v", "2026-07-10T12:00:00Z")])])]))
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert len(generators) == 2
+    # Spark lists the columns that a generator leaves out of its output.
+    assert all("[]" not in line for line in generators), plan

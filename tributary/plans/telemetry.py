@@ -142,20 +142,13 @@ def flatten_positions(snapshots: DataFrame) -> DataFrame:
     Routes with a null or empty vehicle list, and bodies with an empty route
     list, give no rows. Text values are copied unchanged.
     """
-    routes = valid_bodies(snapshots).select(
-        "file_path",
-        "ingestion_timestamp_utc",
-        F.col("data.hr").alias("hr"),
-        F.posexplode("data.l").alias("route_pos", "route"),
-    )
+    bodies = valid_bodies(snapshots).select(
+        "file_path", "ingestion_timestamp_utc", F.col("data.hr").alias("hr"), F.col("data.l").alias("routes"))
+    # Fields are taken out before each explode, so that a row doesn't carry the list it came from.
+    routes = bodies.select("file_path", "ingestion_timestamp_utc", "hr", F.posexplode("routes").alias("route_pos", "route")).select(
+        "file_path", "ingestion_timestamp_utc", "hr", "route_pos", *[F.col(f"route.{c}").alias(c) for c in ("cl", "c", "sl", "qv", "vs")])
     vehicles = routes.select(
-        "file_path", "route_pos", "ingestion_timestamp_utc", "hr",
-        F.col("route.cl").alias("cl"),
-        F.col("route.c").alias("c"),
-        F.col("route.sl").alias("sl"),
-        F.col("route.qv").alias("qv"),
-        F.posexplode("route.vs").alias("vehicle_pos", "v"),
-    )
+        "file_path", "route_pos", "ingestion_timestamp_utc", "hr", "cl", "c", "sl", "qv", F.posexplode("vs").alias("vehicle_pos", "v"))
     return vehicles.select(
         "file_path",
         F.col("route_pos").cast("int").alias("route_pos"),
