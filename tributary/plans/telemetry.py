@@ -356,21 +356,23 @@ def bus_bunching(silver: DataFrame, seconds: int = 60, metres: int = 200) -> Dat
     Close is at most ``seconds`` earlier or later and ``metres`` away. Pings
     without a vehicle, route, direction or possible place are left out.
 
-    Pings meet by route, time slot and band of latitude. One side stands in its
-    own slot and band, the other also in the neighbouring ones, so a semi-join
-    finds every close pair and counts a ping once. A group holds what one route
-    reports in three slots, however long the feed is.
+    Pings meet by route, time slot and band of latitude, each four times as wide
+    as what counts as close. One side stands in its own slot and band, the other
+    also in those it comes close to, so a semi-join finds every close pair and
+    counts a ping once, and only pings near a border are copied. A group holds
+    what one route reports in a slot, however long the feed is.
     """
     route = ["codigo_linha", "sentido"]
     pings = silver.select(*route, "prefixo_veiculo", "timestamp_captura", "latitude", "longitude").dropna(
         subset=[*route, "prefixo_veiculo"]).filter(
         F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    band = math.degrees(metres / 1000 / EARTH_RADIUS_KM) * 1.001
-    placed = pings.withColumns({"slot": F.floor(F.unix_micros("timestamp_captura") / F.lit(seconds * 1_000_000)),
-                                "band": F.floor(F.col("latitude") / F.lit(band))})
-    beside = lambda c: F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(f"o_{c}")
-    others = placed.select(*[F.col(c).alias(f"o_{c}") for c in pings.columns], "band", beside("slot")).select(
-        "*", beside("band")).drop("band")
+    reach = {"slot": seconds * 1_000_000, "band": math.degrees(metres / 1000 / EARTH_RADIUS_KM) * 1.001}
+    place = {"slot": F.unix_micros("timestamp_captura"), "band": F.col("latitude")}
+    cell = lambda c, shift=0: F.floor((place[c] + F.lit(shift * reach[c])) / F.lit(4 * reach[c]))
+    placed = pings.withColumns({c: cell(c) for c in place})
+    close_to = lambda c: F.explode(F.sequence(cell(c, -1), cell(c, 1))).alias(f"o_{c}")
+    others = pings.select("*", close_to("slot")).select("*", close_to("band")).select(
+        *[F.col(c).alias(f"o_{c}") for c in pings.columns], "o_slot", "o_band")
     apart = F.abs(F.unix_micros("timestamp_captura") - F.unix_micros("o_timestamp_captura"))
     near = placed.join(others, [
         *[F.col(c) == F.col(f"o_{c}") for c in (*route, "slot", "band")],
