@@ -184,6 +184,13 @@ def test_raw_json_files_are_read_with_paths_and_corrupt_text(spark, tmp_path):
     assert [(r["prefixo_veiculo"], r["codigo_linha"], r["acessivel"]) for r in silver] == [("1", 1, True)]
 
 
+def test_a_longer_feed_is_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tl, "SNAPSHOTS_PER_TASK", 2)
+    feed = frame(spark, [snapshot(f"bronze/data=2026-07-10/{i:02d}.json", []) for i in range(40)]).coalesce(1)
+    spread = tl.spread(feed)
+    assert spread.rdd.getNumPartitions() == 20 and spread.count() == 40
+
+
 def test_pings_do_not_carry_the_lists_they_come_from(spark):
     flat = tl.flatten_positions(frame(spark, [snapshot("a.json", [route("1", "A", [vehicle("v", "2026-07-10T12:00:00Z")])])]))
     plan = flat._jdf.queryExecution().optimizedPlan().toString()

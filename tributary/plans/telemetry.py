@@ -37,6 +37,7 @@ FLAT_COLUMNS = [
 ]
 
 EARTH_RADIUS_KM = 6371.0
+SNAPSHOTS_PER_TASK = 250
 
 SILVER_COLUMNS = [
     "ingestion_timestamp_utc", "hora_referencia_api", "codigo_linha", "letreiro_linha",
@@ -478,16 +479,18 @@ def read_intervals(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def spread(snapshots: DataFrame) -> DataFrame:
-    """Spread snapshots over the cluster's cores when the scan yields fewer splits.
+    """Spread snapshots over tasks that hold at most some ``SNAPSHOTS_PER_TASK`` each, one per core at least.
 
-    A snapshot row carries a whole polled document, so a few large files can
-    hold all the work; hashing rows by path gives every core documents to
-    flatten. A scan that already has enough splits is left as it is.
+    A snapshot row carries a whole polled document with hundreds of pings, so
+    a few well-compressed files can hold all the work. Hashing rows by path
+    gives every core documents to flatten, and a task sorts no more pings when
+    the feed is longer. A scan that already has enough splits is left as it is.
     """
     cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= cores:
+    tasks = max(cores, math.ceil(snapshots.count() / SNAPSHOTS_PER_TASK))
+    if snapshots.rdd.getNumPartitions() >= tasks:
         return snapshots
-    return snapshots.repartition(cores, "file_path")
+    return snapshots.repartition(tasks, "file_path")
 
 
 def gold_preview(spark: SparkSession, gold_path: str, n: int = 5) -> DataFrame:
