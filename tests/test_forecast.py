@@ -79,6 +79,15 @@ def test_equal_training_rows_are_fitted_as_one(spark):
     assert cells[0] == cells[1]
 
 
+def test_series_are_forecast_in_many_tasks(spark):
+    outflows = [10, 20, 30, 40] * 5
+    features = fc.training_features(fc.history(weekly(spark, {(1, k): outflows for k in range(60)}), "2026-07-01"))
+    per_task = fc.model_forecasts(features).groupBy(fc.F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 60 * fc.HORIZON
+    # Few bytes, but much work: no task may get most of the series.
+    assert max(r["count"] for r in per_task) <= 20 * fc.HORIZON
+
+
 def test_no_long_series_gives_no_model_rows(spark):
     hist = fc.history(weekly(spark, {(1, 1): [10, 20, 30, 40, 50]}), "2026-07-01")
     assert fc.model_forecasts(fc.training_features(hist)).count() == 0

@@ -35,6 +35,7 @@ LAGS = [f"lag_{k}" for k in range(1, N_LAGS + 1)]
 CALENDAR = ["dia_semana", "mes", "trimestre"]
 FEATURES = [*LAGS, *CALENDAR]
 LEVELS = 32               # a lag counts by its quantile; trees try as many thresholds per feature
+TASKS_PER_CORE = 3        # series are dealt out to so many tasks per core to be forecast
 
 PREVISAO_COLUMNS = [
     "id", "sala_key", "medicamento_key", "semana_numero", "data_previsao", "previsao_saidas",
@@ -183,7 +184,10 @@ def model_forecasts(features: DataFrame) -> DataFrame:
             *SERIES, F.lit(0).alias("semana_numero"), F.lit(0.0).alias("previsao"), F.lit(0.0).alias("erro"),
             F.lit(0).alias("n_treino"), F.lit(0).alias("n_teste"))
     model = fit_model(features)
-    last = features.groupBy(*SERIES).agg(F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*")
+    # The newest row of a series is held out. A series is a short row with much work, so rows are dealt out by number, not by size.
+    last = features.filter("is_holdout").groupBy(*SERIES).agg(
+        F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*").repartition(
+        TASKS_PER_CORE * features.sparkSession.sparkContext.defaultParallelism, *SERIES)
     for step in range(1, HORIZON + 1):
         predicted = model.transform(last).select(*last.columns, F.col("previsao").alias(f"passo_{step}"))
         shifted = {f"lag_{k}": F.col(f"lag_{k - 1}") for k in range(2, N_LAGS + 1)}
