@@ -75,6 +75,16 @@ def test_a_spell_without_stock_loses_what_stocked_weeks_sold(spark):
                    (2, week(0)): (week(0), 1, 3, None, None), (3, week(1)): (week(1), 1, 9, 0, None)}
 
 
+def test_only_weeks_around_a_spell_are_kept_for_its_loss(spark):
+    week = lambda n: dt.date(2025, 1, 6) + dt.timedelta(weeks=n)
+    empty = {1: {20, 22, 23}, 2: set(), 3: {0, 59}}
+    rows = [(room, 1, week(n), n, n not in weeks) for room, weeks in empty.items() for n in range(60)]
+    by_week = spark.createDataFrame(rows, "sala_key bigint, medicamento_key bigint, semana_referencia date, saidas bigint, stocked boolean")
+    kept = {(r["sala_key"], r["saidas"]): r["stretch"] for r in inv.weeks_around_spells(by_week, 4).collect()}
+    assert kept == {(1, 16): 17, (1, 17): 18, (1, 18): 19, (1, 19): 20, (1, 20): 20, (1, 21): 21, (1, 22): 21, (1, 23): 21,
+                    (3, 0): 0, (3, 55): 55, (3, 56): 56, (3, 57): 57, (3, 58): 58, (3, 59): 58}
+
+
 def test_every_ledger_row_is_accounted_for(spark):
     day = dt.date(2026, 6, 1)
     rows = [(1, 1, 1, day, 5, 9), (1, 1, 1, day, 5, 9), (1, 1, 1, day, 4, 10), (9, 9, 9, day, 1, 0), (None, 1, 1, None, None, 0),

@@ -407,6 +407,21 @@ def seasonality_index(weekly: DataFrame) -> DataFrame:
     )
 
 
+def weeks_around_spells(by_week: DataFrame, weeks: int) -> DataFrame:
+    """The empty weeks of each pair, and at least the last ``weeks`` stocked ones before each spell, numbered by stretch.
+
+    Every stocked week opens a stretch, which holds the empty weeks up to the
+    next one. A week among the last before a spell has an empty one among the
+    ``weeks`` rows after it; all others are left out, and most stock never runs out.
+    """
+    in_order = Window.partitionBy("sala_key", "medicamento_key").orderBy("semana_referencia")
+    empty = ~F.col("stocked")
+    return by_week.withColumns({
+        "stretch": F.count_if("stocked").over(in_order),
+        "_soon": F.max(empty).over(in_order.rowsBetween(1, weeks)),
+    }).filter(empty | F.col("_soon")).drop("_soon")
+
+
 def stockout_losses(weekly: DataFrame, dim_product: DataFrame, weeks: int = 4) -> DataFrame:
     """Each spell without stock of a medicine in a room, with the units and money of sales lost.
 
@@ -420,10 +435,8 @@ def stockout_losses(weekly: DataFrame, dim_product: DataFrame, weeks: int = 4) -
     by_week = weekly.filter(week.isNotNull()).groupBy(*pair, "semana_referencia").agg(
         F.coalesce(F.sum("saidas"), F.lit(0)).alias("saidas"),
         F.coalesce(F.max("saldo_final") > 0, F.lit(False)).alias("stocked"))
-    # Every stocked week opens a stretch, which holds the empty weeks up to the next one.
-    stretches = by_week.withColumn("stretch", F.count_if("stocked").over(Window.partitionBy(*pair).orderBy("semana_referencia")))
     empty = ~F.col("stocked")
-    spells = stretches.groupBy(*pair, "stretch").agg(
+    spells = weeks_around_spells(by_week, weeks).groupBy(*pair, "stretch").agg(
         F.min(F.when(empty, week)).alias("inicio"), F.max(F.when(empty, week)).alias("fim"), F.count_if(empty).alias("semanas"),
         F.coalesce(F.sum(F.when(empty, F.col("saidas"))), F.lit(0)).alias("saidas"),
         F.sum(F.when(F.col("stocked"), F.col("saidas"))).alias("sold"))
