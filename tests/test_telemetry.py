@@ -191,6 +191,13 @@ def test_a_longer_feed_is_spread_over_more_tasks(spark, monkeypatch):
     assert spread.rdd.getNumPartitions() == 20 and spread.count() == 40
 
 
+def test_a_very_long_feed_is_spread_without_gathering_documents_in_memory(spark):
+    # More than 200 partitions make every reader hold all documents it sends.
+    feed = spark.range(0, 60_000, 1, 1).select(F.format_string("bronze/%05d.json", "id").alias("file_path"))
+    spread = tl.spread(feed)
+    assert spread.rdd.getNumPartitions() == 200 and spread.distinct().count() == 60_000
+
+
 def test_pings_do_not_carry_the_lists_they_come_from(spark):
     flat = tl.flatten_positions(frame(spark, [snapshot("a.json", [route("1", "A", [vehicle("v", "2026-07-10T12:00:00Z")])])]))
     plan = flat._jdf.queryExecution().optimizedPlan().toString()

@@ -38,6 +38,8 @@ FLAT_COLUMNS = [
 
 EARTH_RADIUS_KM = 6371.0
 SNAPSHOTS_PER_TASK = 250
+# Up to so many partitions Spark writes shuffled rows straight to disk; for more, a task gathers all it sends in memory.
+MOST_SPREAD_TASKS = 200
 
 SILVER_COLUMNS = [
     "ingestion_timestamp_utc", "hora_referencia_api", "codigo_linha", "letreiro_linha",
@@ -479,15 +481,17 @@ def read_intervals(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def spread(snapshots: DataFrame) -> DataFrame:
-    """Spread snapshots over tasks that hold at most some ``SNAPSHOTS_PER_TASK`` each, one per core at least.
+    """Spread snapshots over tasks that hold some ``SNAPSHOTS_PER_TASK`` each, one per core at least.
 
     A snapshot row carries a whole polled document with hundreds of pings, so
     a few well-compressed files can hold all the work. Hashing rows by path
     gives every core documents to flatten, and a task sorts no more pings when
-    the feed is longer. A scan that already has enough splits is left as it is.
+    the feed is longer. A long feed is spread over ``MOST_SPREAD_TASKS``, which then
+    hold more snapshots: with more tasks, each reader would keep all documents of its
+    split in memory at once. A scan that already has enough splits is left as it is.
     """
     cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(snapshots.count() / SNAPSHOTS_PER_TASK))
+    tasks = max(cores, min(MOST_SPREAD_TASKS, math.ceil(snapshots.count() / SNAPSHOTS_PER_TASK)))
     if snapshots.rdd.getNumPartitions() >= tasks:
         return snapshots
     return snapshots.repartition(tasks, "file_path")
