@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tributary.plans import telemetry as tl
+from tributary.plans import telemetry_jobs
 from tributary.sources.snapshots import SNAPSHOT_SCHEMA
 
 
@@ -205,3 +207,16 @@ def test_pings_do_not_carry_the_lists_they_come_from(spark):
     assert len(generators) == 2
     # Spark lists the columns that a generator leaves out of its output.
     assert all("[]" not in line for line in generators), plan
+
+
+def test_a_long_feed_is_cut_finer_than_the_session_says(spark, sf0001, capsys):
+    few = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(few)
+    spark.conf.set(few, "3")
+    try:
+        tl.first_pings(telemetry_jobs.flatten_snapshot_pings(spark, sf0001).selectExpr(
+            "*", "p prefixo_veiculo", "ta timestamp_captura")).explain()
+    finally:
+        spark.conf.set(few, before)
+    # The shuffle by vehicle and instant starts from many parts, so what a task sorts doesn't grow with the feed.
+    assert re.search(r"hashpartitioning\(prefixo_veiculo#\d+, timestamp_captura#\d+, 200\)", capsys.readouterr().out)

@@ -21,6 +21,7 @@ PROCESSED_UNTIL = dt.date(2026, 6, 7)
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
+    session.cut_shuffles(spark)
     return tl.snapshots_from(spark, data_dir)
 
 

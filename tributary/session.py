@@ -47,6 +47,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Into so many parts a shuffle is cut at least. Spark joins small neighbours again before it reads them.
+SHUFFLE_PARTS = 200
+
+
+def cut_shuffles(spark: SparkSession) -> None:
+    """Keep the parts of a large shuffle small, also where ``spark.sql.shuffle.partitions`` is.
+
+    With as many parts as cores, what one task sorts grows with the input.
+    Adaptive execution may start from more parts, as only it can join them again.
+    """
+    start = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    chosen = spark.conf.get(start, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(start, str(max(SHUFFLE_PARTS, int(chosen))))
+
+
 def prepare(spark: SparkSession) -> None:
     """Apply the session settings every job relies on."""
     use_utc(spark)
