@@ -173,13 +173,14 @@ def resolve_keys(fact: DataFrame, dim_room: DataFrame, dim_product: DataFrame, d
     return out
 
 
-def attach_monthly_limits(fact: DataFrame, limits: DataFrame, truncate_both: bool) -> DataFrame:
+def attach_monthly_limits(fact: DataFrame, limits: DataFrame, truncate_both: bool, month: Column | None = None) -> DataFrame:
     """Left join of the room and medicine's limits of the row's month.
 
     Without ``truncate_both`` only limits dated the 1st match; with it, any
     limit dated in the month matches, and two limits in a month give two rows.
+    ``month`` is the column that holds the first day of the row's month, if there is one.
     """
-    month = F.trunc(F.col("semana_referencia"), "month")
+    month = F.trunc(F.col("semana_referencia"), "month") if month is None else month
     lim_month = F.trunc(F.col("_lim_mes"), "month") if truncate_both else F.col("_lim_mes")
     measures = [c for c in ("limite_inferior", "limite_superior") if c in limits.columns]
     lim = limits.select(
@@ -207,12 +208,16 @@ def build_weekly_fact(movements: DataFrame, dim_room: DataFrame, dim_product: Da
     limits), the least by the measure columns ascending, nulls last, is kept.
     """
     # A grain lies in one month, so the least ledger row and the least limits make the least candidate:
-    # both sides are reduced before they meet, and no join multiplies rows.
-    ledger = keep_first(movements.select(*LEDGER_GRAIN, *LEDGER_MEASURES).dropna(subset=LEDGER_GRAIN[:3]), LEDGER_GRAIN,
+    # both sides are reduced before they meet, and no join multiplies rows. Rows are dealt out by what the
+    # limits are joined by, which keeps a grain together: one shuffle and one sort serve both steps.
+    pair_month = ["sala_id", "medicamento_id", "_mes"]
+    rows = movements.select(*LEDGER_GRAIN, *LEDGER_MEASURES).dropna(subset=LEDGER_GRAIN[:3])
+    resolved = resolve_keys(rows, dim_room, dim_product, dim_lot).withColumn("_mes", F.trunc("semana_referencia", "month"))
+    ledger = keep_first(resolved.repartition(*pair_month), [*pair_month, "lote_id", "semana_referencia"],
                         [F.asc_nulls_last(c) for c in LEDGER_MEASURES])
     month_limits = keep_first(limits, ["sala_id", "medicamento_id", "mes_referencia"],
                               [F.asc_nulls_last(c) for c in ("limite_inferior", "limite_superior")])
-    one = attach_monthly_limits(resolve_keys(ledger, dim_room, dim_product, dim_lot), month_limits, truncate_both=False)
+    one = attach_monthly_limits(ledger, month_limits, truncate_both=False, month=F.col("_mes"))
     return unique_ids(one, "fact_key").select(
         *WEEKLY_FACT_COLUMNS[:-2],
         now.cast("timestamp_ntz").alias("createdtm"),
