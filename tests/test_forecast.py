@@ -67,6 +67,15 @@ def test_holdout_error_is_the_mean_gap_of_the_last_rows(spark):
     assert abs(row["erro"] - 12 / 5) < 1e-6
 
 
+def test_equal_holdout_rows_are_predicted_once(spark):
+    outflows = [10, 20, 30, 40] * 12
+    features = fc.training_features(fc.history(weekly(spark, {(1, k): outflows for k in range(5)}), "2026-07-01"))
+    model = fc.fit_model(features)
+    by_row = model.transform(features.filter("is_holdout")).select("medicamento_key", "saidas", "previsao").collect()
+    rows = fc.holdout_predictions(model, features)
+    assert sorted(map(tuple, rows.select("medicamento_key", "saidas", "previsao").collect())) == sorted(map(tuple, by_row))
+
+
 def test_equal_training_rows_are_fitted_as_one(spark):
     outflows = [10, 20, 30, 40] * 12
     cells = []

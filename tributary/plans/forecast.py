@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -152,7 +152,7 @@ def training_cells(training: DataFrame, levels: Bucketizer) -> DataFrame:
         F.avg("saidas").alias("saidas"), F.count(F.lit(1)).cast("double").alias("peso"))
 
 
-def fit_model(features: DataFrame) -> Model:
+def fit_model(features: DataFrame) -> PipelineModel:
     """One boosted-tree demand model over the non-holdout rows of all series."""
     training = features.filter(~F.col("is_holdout"))
     levels = demand_levels(training)
@@ -162,10 +162,18 @@ def fit_model(features: DataFrame) -> Model:
     return PipelineModel([levels, assembler, booster.fit(assembler.transform(training_cells(training, levels)))])
 
 
-def holdout_errors(model: Model, features: DataFrame) -> DataFrame:
+def holdout_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """The holdout rows with their one-step prediction, made once for all rows of equal levels and calendar."""
+    levels, *rest = model.stages
+    cell = [*levels.getOutputCols(), *CALENDAR]
+    held_out = levels.transform(features.filter("is_holdout")).select(*SERIES, "saidas", *cell)
+    predicted = PipelineModel(rest).transform(held_out.select(*cell).distinct()).select(*cell, "previsao")
+    return held_out.join(predicted, cell)
+
+
+def holdout_errors(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Per series: training and holdout rows, and the mean absolute one-step error on the holdout rows."""
-    held_out = model.transform(features.filter("is_holdout"))
-    errors = held_out.groupBy(*SERIES).agg(F.avg(F.abs(F.col("saidas") - F.col("previsao"))).alias("erro"))
+    errors = holdout_predictions(model, features).groupBy(*SERIES).agg(F.avg(F.abs(F.col("saidas") - F.col("previsao"))).alias("erro"))
     counts = features.groupBy(*SERIES).agg(F.count_if(~F.col("is_holdout")).cast("int").alias("n_treino"),
                                            F.count_if("is_holdout").cast("int").alias("n_teste"))
     return counts.join(errors, SERIES, "left").select(
@@ -184,17 +192,18 @@ def model_forecasts(features: DataFrame) -> DataFrame:
             *SERIES, F.lit(0).alias("semana_numero"), F.lit(0.0).alias("previsao"), F.lit(0.0).alias("erro"),
             F.lit(0).alias("n_treino"), F.lit(0).alias("n_teste"))
     model = fit_model(features)
-    # The newest row of a series is held out. A series is a short row with much work, so rows are dealt out by number, not by size.
-    last = features.filter("is_holdout").groupBy(*SERIES).agg(
-        F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*").repartition(
+    newest = features.filter("is_holdout").groupBy(*SERIES).agg(
+        F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*")
+    # The newest row of a series is held out. A series is a short row with much work, so rows are dealt out by number, not by size,
+    # and stay where they are until their forecasts are written.
+    last = newest.join(holdout_errors(model, features), SERIES).repartition(
         TASKS_PER_CORE * features.sparkSession.sparkContext.defaultParallelism, *SERIES)
     for step in range(1, HORIZON + 1):
         predicted = model.transform(last).select(*last.columns, F.col("previsao").alias(f"passo_{step}"))
         shifted = {f"lag_{k}": F.col(f"lag_{k - 1}") for k in range(2, N_LAGS + 1)}
         last = predicted.withColumns({**shifted, "lag_1": F.col(f"passo_{step}")})
     steps = F.posexplode(F.array(*[f"passo_{k}" for k in range(1, HORIZON + 1)])).alias("_at", "previsao")
-    return last.join(holdout_errors(model, features), SERIES).select(
-        *SERIES, steps, "erro", "n_treino", "n_teste").select(
+    return last.select(*SERIES, steps, "erro", "n_treino", "n_teste").select(
         *SERIES, (F.col("_at") + 1).alias("semana_numero"), "previsao", "erro", "n_treino", "n_teste")
 
 
@@ -202,8 +211,11 @@ def all_forecasts(hist: DataFrame, features: DataFrame | None = None) -> DataFra
     """Unrounded forecasts of every series: model where possible, else the flat mean.
 
     The model reads its rows several times; ``features`` are those rows if they are stored.
+    Series without model rows are the short ones, and only their history is looked at again.
     """
-    return model_forecasts(features or training_features(hist)).unionByName(mean_forecasts(hist))
+    features = features or training_features(hist)
+    short = hist.join(features.select(*SERIES).distinct(), SERIES, "left_anti")
+    return model_forecasts(features).unionByName(mean_forecasts(short))
 
 
 def forecast_rows(forecasts: DataFrame, last) -> DataFrame:
