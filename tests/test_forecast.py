@@ -134,3 +134,21 @@ def test_second_run_never_revises_stored_forecasts(spark):
     assert len(rows) == 13 and new.count() == 1
     assert {r["previsao_saidas"] for r in rows if r["data_criacao"] == dt.datetime(2026, 7, 1)} == {decimal.Decimal("55.00")}
     assert len({r["id"] for r in rows}) == 13
+
+
+def test_model_rows_take_one_shuffle_and_one_sort(spark, capsys):
+    fact = weekly(spark, {(1, 1): list(range(10, 150, 10)), (1, 2): [10, 20, 30, 40, 50]})
+    fc.numbered_rows(fc.history(fact, "2026-07-01")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count(" Sort [")) == (1, 1), plan
+
+
+def test_gaps_are_left_out_of_lags_and_means(spark):
+    outflows = [10, 20, 30, 40, 50, None, *range(60, 190, 10)]
+    hist = fc.history(weekly(spark, {(1, 1): outflows, (1, 2): outflows[:7]}), "2026-07-01")
+    features = fc.training_features(hist).orderBy("feature_num").collect()
+    # The row without an outflow and the four after it are no model rows.
+    assert [r["saidas"] for r in features] == [50, *range(100, 190, 10)]
+    assert [r["feature_num"] for r in features] == list(range(1, 11))
+    assert [r["is_holdout"] for r in features] == [False] * 8 + [True] * 2
+    assert {(r["medicamento_key"], r["previsao"]) for r in fc.mean_forecasts(hist).collect()} == {(2, 50.0)}

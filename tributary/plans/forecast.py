@@ -74,29 +74,40 @@ def history(weekly: DataFrame, as_of: str, start: str = HISTORY_START, gap_days:
     )
 
 
-def lagged_rows(hist: DataFrame) -> DataFrame:
-    """History rows with lags 1-4 of outflow by row; rows with any null are dropped."""
-    w = Window.partitionBy(*SERIES).orderBy("row_num")
-    lags = {f"lag_{k}": F.lag("saidas", k).over(w) for k in range(1, N_LAGS + 1)}
-    out = hist.withColumns(lags)
+def numbered_rows(hist: DataFrame) -> DataFrame:
+    """History rows with all that a model needs of them, found in the one order that ``history`` sorts them in.
+
+    Adds lags 1-4 of outflow by row; ``completa``, whether these and the outflow
+    are all there; ``n_completas``, how many such rows the series has; and, if
+    they are enough for a model, ``feature_num`` and ``is_holdout`` of each.
+    """
+    series = Window.partitionBy(*SERIES)
+    # The fact has one row per series, week and lot, so this is the order of row_num.
+    ordered = series.orderBy("semana_referencia", "lote_key")
+    rows = hist.withColumns({f"lag_{k}": F.lag("saidas", k).over(ordered) for k in range(1, N_LAGS + 1)})
     complete = F.col("saidas").isNotNull()
-    for name in lags:
+    for name in LAGS:
         complete = complete & F.col(name).isNotNull()
-    return out.filter(complete)
+    rows = rows.withColumn("completa", complete)
+    counted = F.count(F.when(F.col("completa"), 1))
+    rows = rows.withColumns({
+        "_at": counted.over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "n_completas": counted.over(series)})
+    modelled = F.col("completa") & (F.col("n_completas") >= MIN_FEATURE_ROWS)
+    test = F.ceil(F.col("n_completas") * F.lit(HOLDOUT_SHARE))
+    return rows.withColumns({
+        "feature_num": F.when(modelled, F.col("_at").cast("int")),
+        "is_holdout": F.when(modelled, F.col("_at") > F.col("n_completas") - test)}).drop("_at")
+
+
+def model_rows(rows: DataFrame) -> DataFrame:
+    """Those of the ``numbered_rows`` that a model is fitted or tested on."""
+    return rows.filter(F.col("feature_num").isNotNull()).select(
+        *SERIES, "feature_num", "semana_referencia", "saidas", *FEATURES, "is_holdout")
 
 
 def training_features(hist: DataFrame) -> DataFrame:
     """Model rows of series with at least ten lagged rows, the last ceil(20%) flagged holdout."""
-    rows = lagged_rows(hist)
-    series = Window.partitionBy(*SERIES)
-    rows = rows.withColumn("_m", F.count(F.lit(1)).over(series)).filter(F.col("_m") >= MIN_FEATURE_ROWS)
-    rows = rows.withColumn("feature_num", F.row_number().over(series.orderBy("row_num")).cast("int"))
-    test = F.ceil(F.col("_m") * F.lit(HOLDOUT_SHARE))
-    return rows.select(
-        *SERIES, "feature_num", "semana_referencia", "saidas", "lag_1", "lag_2", "lag_3", "lag_4",
-        "dia_semana", "mes", "trimestre",
-        (F.col("feature_num") > F.col("_m") - test).alias("is_holdout"),
-    )
+    return model_rows(numbered_rows(hist))
 
 
 def last_week(hist: DataFrame):
@@ -118,11 +129,13 @@ def mean_forecasts(hist: DataFrame) -> DataFrame:
 
     Returns unrounded values per step, the common shape of every forecast.
     """
-    counts = lagged_rows(hist).groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("_m"), F.avg("saidas").alias("_mean")
-    )
-    series = hist.select(*SERIES).distinct()
-    short = series.join(counts, SERIES, "left").filter(F.coalesce(F.col("_m"), F.lit(0)) < MIN_FEATURE_ROWS)
+    return flat_forecasts(numbered_rows(hist))
+
+
+def flat_forecasts(rows: DataFrame) -> DataFrame:
+    """``mean_forecasts`` from the ``numbered_rows`` of the history."""
+    short = rows.filter(F.col("n_completas") < MIN_FEATURE_ROWS).groupBy(*SERIES).agg(
+        F.avg(F.when(F.col("completa"), F.col("saidas"))).alias("_mean"))
     value = F.greatest(F.lit(0.0), F.coalesce(F.col("_mean"), F.lit(0.0)))
     return short.select(
         *SERIES, _steps(),
@@ -166,18 +179,17 @@ def holdout_predictions(model: PipelineModel, features: DataFrame) -> DataFrame:
     """The holdout rows with their one-step prediction, made once for all rows of equal levels and calendar."""
     levels, *rest = model.stages
     cell = [*levels.getOutputCols(), *CALENDAR]
-    held_out = levels.transform(features.filter("is_holdout")).select(*SERIES, "saidas", *cell)
+    held_out = levels.transform(features.filter("is_holdout")).select(*SERIES, "feature_num", "saidas", *cell)
     predicted = PipelineModel(rest).transform(held_out.select(*cell).distinct()).select(*cell, "previsao")
     return held_out.join(predicted, cell)
 
 
 def holdout_errors(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Per series: training and holdout rows, and the mean absolute one-step error on the holdout rows."""
-    errors = holdout_predictions(model, features).groupBy(*SERIES).agg(F.avg(F.abs(F.col("saidas") - F.col("previsao"))).alias("erro"))
-    counts = features.groupBy(*SERIES).agg(F.count_if(~F.col("is_holdout")).cast("int").alias("n_treino"),
-                                           F.count_if("is_holdout").cast("int").alias("n_teste"))
-    return counts.join(errors, SERIES, "left").select(
-        *SERIES, "n_treino", "n_teste", F.coalesce("erro", F.lit(0.0)).alias("erro"))
+    # The holdout rows are the last of a series, so the first of them tells how many are before.
+    return holdout_predictions(model, features).groupBy(*SERIES).agg(
+        (F.min("feature_num") - 1).alias("n_treino"), F.count(F.lit(1)).cast("int").alias("n_teste"),
+        F.avg(F.abs(F.col("saidas") - F.col("previsao"))).alias("erro"))
 
 
 def model_forecasts(features: DataFrame) -> DataFrame:
@@ -193,7 +205,7 @@ def model_forecasts(features: DataFrame) -> DataFrame:
             F.lit(0).alias("n_treino"), F.lit(0).alias("n_teste"))
     model = fit_model(features)
     newest = features.filter("is_holdout").groupBy(*SERIES).agg(
-        F.max_by(F.struct(*FEATURES), "feature_num").alias("x")).select(*SERIES, "x.*")
+        *[F.max_by(c, "feature_num").alias(c) for c in FEATURES])
     # The newest row of a series is held out. A series is a short row with much work, so rows are dealt out by number, not by size,
     # and stay where they are until their forecasts are written.
     last = newest.join(holdout_errors(model, features), SERIES).repartition(
@@ -207,15 +219,13 @@ def model_forecasts(features: DataFrame) -> DataFrame:
         *SERIES, (F.col("_at") + 1).alias("semana_numero"), "previsao", "erro", "n_treino", "n_teste")
 
 
-def all_forecasts(hist: DataFrame, features: DataFrame | None = None) -> DataFrame:
+def all_forecasts(hist: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Unrounded forecasts of every series: model where possible, else the flat mean.
 
-    The model reads its rows several times; ``features`` are those rows if they are stored.
-    Series without model rows are the short ones, and only their history is looked at again.
+    The model reads its rows several times; ``rows`` are the ``numbered_rows`` of the history if they are stored.
     """
-    features = features or training_features(hist)
-    short = hist.join(features.select(*SERIES).distinct(), SERIES, "left_anti")
-    return model_forecasts(features).unionByName(mean_forecasts(short))
+    rows = numbered_rows(hist) if rows is None else rows
+    return model_forecasts(model_rows(rows)).unionByName(flat_forecasts(rows))
 
 
 def forecast_rows(forecasts: DataFrame, last) -> DataFrame:

@@ -62,9 +62,8 @@ def workspace(spark: SparkSession, data_dir: str) -> Workspace:
 
 def run(spark: SparkSession, ws: Workspace, as_of: str, tag: str, gap_days: int = fc.CUTOFF_DAYS) -> Run:
     """History and fitted forecasts of one run, stored in the workspace."""
-    hist = _stored(spark, fc.history(ws.weekly, as_of, gap_days=gap_days), f"{ws.folder}/{tag}/history")
-    features = _stored(spark, fc.training_features(hist), f"{ws.folder}/{tag}/features")
-    forecasts = _stored(spark, fc.all_forecasts(hist, features), f"{ws.folder}/{tag}/forecasts")
+    hist = _stored(spark, fc.numbered_rows(fc.history(ws.weekly, as_of, gap_days=gap_days)), f"{ws.folder}/{tag}/history")
+    forecasts = _stored(spark, fc.all_forecasts(hist, hist), f"{ws.folder}/{tag}/forecasts")
     return Run(as_of, hist, forecasts, fc.last_week(hist), gap_days)
 
 
