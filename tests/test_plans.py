@@ -56,3 +56,7 @@ def test_ledger_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(lg.latest_state(read_table(spark, sf001, "stock_movements")))
     assert "ReadSchema: struct<sala_id:bigint,medicamento_id:bigint,semana_referencia:date,saldo_final:int,lote_id:bigint>" in plan
     assert "IsNotNull(semana_referencia)" in plan
+
+
+def test_the_ledger_is_not_sorted_to_find_its_lots(builders):
+    assert "ShuffledHashJoin [lote_id" in plan_of(builders["weekly"])

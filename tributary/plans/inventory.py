@@ -212,7 +212,9 @@ def build_weekly_fact(movements: DataFrame, dim_room: DataFrame, dim_product: Da
     # limits are joined by, which keeps a grain together: one shuffle and one sort serve both steps.
     pair_month = ["sala_id", "medicamento_id", "_mes"]
     rows = movements.select(*LEDGER_GRAIN, *LEDGER_MEASURES).dropna(subset=LEDGER_GRAIN[:3])
-    resolved = resolve_keys(rows, dim_room, dim_product, dim_lot).withColumn("_mes", F.trunc("semana_referencia", "month"))
+    # A task's share of the lots' keys is small, so the ledger needs no sort to find them.
+    lots = dim_lot.select("lote_id", "lote_key").hint("shuffle_hash")
+    resolved = resolve_keys(rows, dim_room, dim_product, lots).withColumn("_mes", F.trunc("semana_referencia", "month"))
     ledger = keep_first(resolved.repartition(*pair_month), [*pair_month, "lote_id", "semana_referencia"],
                         [F.asc_nulls_last(c) for c in LEDGER_MEASURES])
     month_limits = keep_first(limits, ["sala_id", "medicamento_id", "mes_referencia"],
